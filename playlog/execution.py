@@ -1,4 +1,4 @@
-"""Reuse of intermediate results, in ways that survive the loss of an executor."""
+"""Storing, reusing and overlapping work, in ways that survive the loss of an executor."""
 
 import tempfile
 import uuid
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from playlog.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FOLDER_SLOTS = 2048
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -48,6 +49,15 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def grouped_for_writing(rows: DataFrame, folder: str) -> DataFrame:
+    """Arrange ``rows`` for a write partitioned by ``folder``: few files each, and even tasks.
+
+    Nearly every folder gets a shuffle partition of its own. Spark then merges the small ones and
+    splits the large ones, without a split cutting up the other folders too.
+    """
+    return rows.hint("rebalance", _FOLDER_SLOTS, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block. Lost blocks are recomputed."""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from playlog.functions.times import format_time
-from playlog.schemas import DATE, TEXT, TIME, record
+from playlog.schemas import DATE, TEXT, TIME, extended, record
 
+_MARK = "_playlog_envelope"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,27 +19,28 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     """Add ``text`` parsed as ``schema``; null unless it is exactly one well-formed JSON object.
 
     ``from_json`` alone ignores whatever follows the first value and cannot tell broken syntax
-    from a field of another type. So the text is parsed inside an envelope whose closing field
-    must be reached. Clean text is parsed once. Other text is read again: if its syntax holds,
+    from a field of another type. So the text is parsed as the first entry of a list whose second
+    must be an end mark. Clean text is parsed once. Other text is read again: if its syntax holds,
     only the values of the wrong type become null.
     """
-    envelope = F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}'))
-    typed = record(_values=ArrayType(schema), _closed=BooleanType(), _unread=TEXT)
-    untyped = record(_values=ArrayType(record()), _closed=BooleanType(), _unread=TEXT)
-    one_object = F.struct(
-        F.array(F.struct()).alias("_values"),
-        F.lit(True).alias("_closed"),
-        F.lit(None).cast(TEXT).alias("_unread"),
-    )
-    only_value = F.when(F.col("_closed") & (F.size("_values") == 1), F.get("_values", 0))
-    parsed = F.when(F.col("_unread").isNull(), only_value).when(
-        F.from_json(envelope, untyped, _STRICT) == one_object, _salvage(text, schema)
+    envelope = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+
+    def parse(fields: StructType) -> Column:
+        entries = ArrayType(extended(fields, **{_MARK: BooleanType()}))
+        return F.from_json(envelope, record(**{_MARK: entries}, _unread=TEXT), _STRICT)
+
+    def is_clean(parsed: Column) -> Column:
+        return parsed["_unread"].isNull() & F.get(parsed[_MARK], 1)[_MARK]
+
+    typed = F.col("_typed")
+    value = F.when(is_clean(typed), typed[_MARK][0].dropFields(_MARK)).when(
+        is_clean(parse(record())), _salvage(text, schema)
     )
     # A generator stops the optimizer from copying the parse into every later filter.
     return (
-        rows.select("*", F.inline(F.array(F.from_json(envelope, typed, _STRICT))))
-        .select("*", F.explode(F.array(parsed)).alias(name))
-        .drop(*typed.names)
+        rows.withColumn("_typed", F.explode(F.array(parse(schema))))
+        .withColumn(name, F.explode(F.array(value)))
+        .drop("_typed")
     )
 
 

@@ -10,10 +10,18 @@ from playlog.operators import artists, libraries, play_log
 from playlog.operators.quality import enforce_key
 from playlog.schemas import PLAY_KEY
 from playlog.sources import csv_folders, extracts
+from playlog.sources.inputs import read_input
 from playlog.sources.responses import library_pages, screen_artists, screen_plays
 from playlog.sources.screening import accepted, rejected
 from playlog.sources.tables import Table
-from playlog.sources.warehouse import GENRES, PLAYS, SAVED_TRACKS, Warehouse
+from playlog.sources.warehouse import (
+    BASE_TABLES,
+    EXCLUDED_PLAYS,
+    GENRES,
+    PLAYS,
+    SAVED_TRACKS,
+    Warehouse,
+)
 
 
 def replace_snapshot(rows: DataFrame, table: Table) -> None:
@@ -22,6 +30,25 @@ def replace_snapshot(rows: DataFrame, table: Table) -> None:
         table.replace(enforce_key(rows, table.spec.key))
 
 
+def import_tables(folder: str, warehouse: Warehouse) -> None:
+    """Create the base tables that the warehouse does not have yet from those in ``folder``."""
+    for spec in BASE_TABLES:
+        table = warehouse.table(spec)
+        if table.version:
+            continue
+        rows = read_input(warehouse.spark, folder, spec.name, missing_ok=True)
+        if spec is EXCLUDED_PLAYS:
+            exclude_plays(rows, warehouse)
+        else:
+            table.replace(enforce_key(rows, spec.key, ["source"] if spec is PLAYS else []))
+
+
+def exclude_plays(flagged: DataFrame, warehouse: Warehouse) -> None:
+    """Hide plays from the models from their next rebuild on. They stay in the play log."""
+    with cached(flagged.select(*PLAY_KEY).dropna().distinct()) as keys:
+        warehouse.table(EXCLUDED_PLAYS).upsert(keys)
+
+
 def merge_plays(batch: DataFrame, table: Table, **notes: Any) -> None:
     """Upsert a batch into the play log.
 

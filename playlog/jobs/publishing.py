@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlog.execution import together
 from playlog.functions.times import LOCAL_ZONE
-from playlog.operators import models, reports, streaks, trends
+from playlog.operators import models, quality, reports, streaks, trends
 from playlog.sources import files
 from playlog.sources.warehouse import Warehouse
 
@@ -31,10 +31,11 @@ def reporting_views(
     fact: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE
 ) -> dict[str, DataFrame]:
     """The five reporting models, by name."""
+    songs, artists = reports.song_stats(fact), reports.artist_stats(fact)
     return {
         "rpt_hour_of_week": reports.hour_of_week(fact),
         "rpt_listening_streaks": streaks.latest_streak(streaks.listening_streaks(fact)),
-        "rpt_most_listened": reports.most_listened(fact),
+        "rpt_most_listened": reports.most_listened(songs, artists),
         "rpt_new_discovers": reports.new_discoveries(fact, as_of, zone),
         "rpt_recently_listened": reports.recently_listened(fact),
     }
@@ -111,6 +112,13 @@ def _register(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.table(table)
 
 
+def check_models(
+    published: Mapping[str, DataFrame], warehouse: Warehouse, as_of: datetime
+) -> DataFrame:
+    """Run all checks, write their report and return it. The models stay, whatever it says."""
+    return warehouse.deliver_rows("quality_report", quality.quality_report(published, as_of))
+
+
 def model_inventory(published: Mapping[str, DataFrame]) -> DataFrame:
     """One row per published model: its layer, whether it is a table or a view, and its size."""
     counts = [

@@ -12,7 +12,7 @@ from playlog.execution import together
 from playlog.functions.times import LOCAL_ZONE, as_local
 from playlog.jobs import loading
 from playlog.jobs.deliveries import deliver_digest_messages
-from playlog.jobs.publishing import FACT, publish_models
+from playlog.jobs.publishing import FACT, check_models, publish_models
 from playlog.operators import models, quality
 from playlog.operators.joins import attach
 from playlog.schemas import PLAY_BATCH
@@ -92,7 +92,7 @@ def _load_side_tables(landing: str, batch: DataFrame, warehouse: Warehouse, as_o
 def _rebuild(batch: DataFrame, warehouse: Warehouse, as_of: datetime, zone: str) -> RefreshResult:
     sources = {spec.name: warehouse.read(spec) for spec in BASE_TABLES}
     published = publish_models(sources, warehouse, as_of, zone)
-    report = warehouse.deliver_rows("quality_report", quality.quality_report(published, as_of))
+    report = check_models(published, warehouse, as_of)
     passed = quality.all_passed(report)
     digest = None
     if not passed:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlog.execution import materialize, materialize_measured
 from playlog.operators.joins import attach
-from playlog.operators.named_queries import named_genres
+from playlog.operators.named_queries import genre_plays
 from playlog.operators.ranking import number_rows
 from playlog.schemas import record
 
@@ -21,10 +21,9 @@ _GENRE_BLOCKS = 64
 
 def genre_profiles(activity: DataFrame, genres: DataFrame) -> DataFrame:
     """Each genre's ``share`` of a listener's plays that have one."""
-    played = attach(activity.dropna(subset="artist_id"), named_genres(genres), ["artist_id"])
-    counts = played.groupBy("listener_id", "genre").count()
-    totals = counts.groupBy("listener_id").agg(F.sum("count").alias("total"))
-    share = (F.col("count") / F.col("total")).alias("share")
+    counts = genre_plays(activity, genres)
+    totals = counts.groupBy("listener_id").agg(F.sum("play_count").alias("total"))
+    share = (F.col("play_count") / F.col("total")).alias("share")
     return attach(counts, totals, ["listener_id"]).select("listener_id", "genre", share)
 
 

@@ -37,10 +37,13 @@ def _ranked(rows: DataFrame, order: list[Column], limit: int) -> DataFrame:
     return top_n(rows, ["listener_id"], order, limit).select("listener_id", "rank", *details)
 
 
-def _chart(plays: DataFrame, name: str, limit: int, *measures: Column) -> DataFrame:
-    entry = CHART_ENTRIES[name]
-    counts = plays.groupBy("listener_id", *entry).agg(F.count("*").alias("play_count"), *measures)
-    return _ranked(counts, most_first("play_count", *entry), limit)
+def _entry_plays(plays: DataFrame, chart: str, *measures: Column) -> DataFrame:
+    entries = plays.groupBy("listener_id", *CHART_ENTRIES[chart])
+    return entries.agg(F.count("*").alias("play_count"), *measures)
+
+
+def _top(counts: DataFrame, chart: str, limit: int) -> DataFrame:
+    return _ranked(counts, most_first("play_count", *CHART_ENTRIES[chart]), limit)
 
 
 def named_genres(genres: DataFrame) -> DataFrame:
@@ -50,6 +53,13 @@ def named_genres(genres: DataFrame) -> DataFrame:
     return named.select("artist_id", genre.alias("genre"))
 
 
+def genre_plays(plays: DataFrame, genres: DataFrame) -> DataFrame:
+    """Plays per listener and named genre. They are counted per artist before genres are joined."""
+    per_artist = plays.where(F.col("artist_id").isNotNull()).groupBy("listener_id", "artist_id")
+    with_genre = attach(per_artist.count(), named_genres(genres), ["artist_id"])
+    return with_genre.groupBy("listener_id", "genre").agg(F.sum("count").alias("play_count"))
+
+
 def plays_between(plays: DataFrame, start_date: date, end_date: date) -> DataFrame:
     """The plays whose stored UTC date lies in the range, both ends included."""
     return plays.where(_in_range(start_date, end_date))
@@ -84,14 +94,16 @@ def top_artists(
 ) -> DataFrame:
     """Each listener's most played artists. One id under two names makes two entries."""
     days = F.count_distinct("played_date_utc").alias("days_played")
-    return _chart(plays_between(plays, start_date, end_date), "top_artists", limit, days)
+    counts = _entry_plays(plays_between(plays, start_date, end_date), "top_artists", days)
+    return _top(counts, "top_artists", limit)
 
 
 def top_songs(
     plays: DataFrame, start_date: date, end_date: date, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """Each listener's most played songs. A retitled track makes two entries."""
-    return _chart(plays_between(plays, start_date, end_date), "top_songs", limit)
+    counts = _entry_plays(plays_between(plays, start_date, end_date), "top_songs")
+    return _top(counts, "top_songs", limit)
 
 
 def top_genres(
@@ -102,8 +114,8 @@ def top_genres(
     limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
     """Each listener's most played genres; plays without a genre are left out."""
-    in_range = plays_between(plays, start_date, end_date).dropna(subset="artist_id")
-    return _chart(attach(in_range, named_genres(genres), ["artist_id"]), "top_genres", limit)
+    counts = genre_plays(plays_between(plays, start_date, end_date), genres)
+    return _top(counts, "top_genres", limit)
 
 
 def recent_tracks(

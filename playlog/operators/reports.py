@@ -64,10 +64,9 @@ def artist_stats(activity: DataFrame) -> DataFrame:
     return activity.groupBy(*_ARTIST).agg(F.count("*").alias("times_artist_listened"))
 
 
-def most_listened(fact: DataFrame) -> DataFrame:
-    """Each song's play count beside its artist's. Songs without any artist id are left out."""
-    songs = song_stats(fact).where(F.col("artist_id").isNotNull())
-    return attach(songs, artist_stats(fact), _ARTIST).select(
+def most_listened(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """:func:`song_stats` beside :func:`artist_stats`. Songs without any artist id are left out."""
+    return attach(songs.where(F.col("artist_id").isNotNull()), artists, _ARTIST).select(
         "listener_id",
         "song_name",
         "artist_name",

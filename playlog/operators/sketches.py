@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlog.execution import materialize_measured
+from playlog.functions.numbers import or_zero
 from playlog.operators.trends import daily_minutes
 
 # 2**13 HyperLogLog registers: about 8 KB, and a standard error of about 1.2% after merging.
@@ -75,25 +77,24 @@ def approx_minutes_quantiles(activity: DataFrame) -> DataFrame:
 def approx_heavy_tracks(plays: DataFrame, one_in: int = HEAVY_ONE_IN) -> DataFrame:
     """The tracks with at least one in ``one_in`` of all plays, found in a single pass.
 
-    Each task keeps a frequent-items sketch of fixed size, and the sketches are merged in two
-    levels. With 16 counters per possible heavy track, a count is off by less than a quarter of
-    the threshold. So reporting from three quarters of it misses no heavy track and admits none
-    below half.
+    Each task keeps a frequent-items sketch of fixed size. The sketches are merged in a fixed
+    number of groups, whose counts are then added. With 16 counters per possible heavy track, a
+    count is off by less than a quarter of the threshold. So reporting from three quarters of it
+    misses no heavy track and admits none below half.
     """
     counters = 16 * one_in
-    return (
+    frequent = F.expr(f"approx_top_k(track_id, {counters}, {counters})")
+    summaries, totals = materialize_measured(
         plays.where(F.col("track_id").isNotNull())
         .select("track_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(track_id, {counters})").alias("sketch"),
-            F.count("*").alias("plays"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-            F.sum("plays").alias("total_plays"),
-        )
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")), "total_plays")
-        .where(F.col("count") >= F.col("total_plays") * 0.75 / one_in)
-        .toDF("track_id", "estimated_plays", "total_plays")
+        .agg(frequent.alias("frequent"), F.count("*").alias("plays")),
+        plays=or_zero(F.sum("plays")),
+    )
+    return (
+        summaries.select(F.inline("frequent"))
+        .groupBy(F.col("item").alias("track_id"))
+        .agg(F.sum("count").alias("estimated_plays"))
+        .where(F.col("estimated_plays") >= 0.75 * totals["plays"] / one_in)
+        .withColumn("total_plays", F.lit(totals["plays"]).cast("long"))
     )

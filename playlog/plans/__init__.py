@@ -3,3 +3,6 @@
 None changes its input: a query that runs a job does so on a copy in the shared scratch folder.
 Most are also stated in plain SQL under ``sql/``; see :mod:`playlog.plans.definitions`.
 """
+
+# The modules of this package that hold no queries.
+SUPPORT = {"common", "definitions"}

@@ -35,7 +35,7 @@ def artist_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_listened(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's all-time plays per song, beside those of its artist."""
-    return reports.most_listened(read_fact(spark, folder))
+    return reports.most_listened(song_stats(spark, folder), artist_stats(spark, folder))
 
 
 def month_artists(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

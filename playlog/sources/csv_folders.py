@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from playlog.execution import grouped_for_writing
 from playlog.functions import csv_text
 from playlog.functions.text import non_empty
 from playlog.schemas import PLAY_BATCH, PLAY_KEY, TEXT, TIME, record
@@ -20,11 +21,12 @@ _WRITE_OPTIONS = _DIALECT | {
     "ignoreTrailingWhiteSpace": "false",
     "maxRecordsPerFile": str(MAX_RECORDS_PER_FILE),
 }
-# With its default null marker, the reader would also turn a quoted empty string into null.
 _READ_OPTIONS = _DIALECT | {
     "multiLine": "true",
     "mode": "FAILFAST",
-    "nullValue": "￿null￿",
+    # By default the reader would drop NUL characters and turn a quoted empty string into null.
+    "charToEscapeQuoteEscaping": '"',
+    "nullValue": "\uffffnull\uffff",
     "recursiveFileLookup": "true",
     "pathGlobFilter": "*.csv",
 }
@@ -72,7 +74,7 @@ def append_archive(plays: DataFrame, root: str) -> None:
     """Add plays to the archive, each under the UTC year, month and date that it began on."""
     day = F.to_date("played_at_utc")
     folders = {"year": F.year(day), "month": F.month(day), "date": day}
-    dated = plays.select(*PLAY_BATCH.names).withColumns(folders).hint("rebalance", "date")
+    dated = grouped_for_writing(plays.select(*PLAY_BATCH.names).withColumns(folders), "date")
     in_order = _as_text(dated).sortWithinPartitions(*folders, *PLAY_KEY)
     in_order.write.mode("append").partitionBy(*folders).options(**_WRITE_OPTIONS).csv(root)
 

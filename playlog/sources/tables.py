@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playlog.execution import grouped_for_writing
 from playlog.schemas import DATE, TIME
 from playlog.sources import files
 from playlog.sources.inputs import no_rows
@@ -120,14 +121,10 @@ class Table:
     def rewrite(self, partitions: Collection[str], rows: DataFrame, **notes: Any) -> None:
         """Drop the given partitions and add ``rows``, in one step."""
         folder = new_folder_name()
-        (
-            rows.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.schema])
-            .withColumn("part", F.expr(self._rule))
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", *self.spec.key)
-            .write.partitionBy("part")
-            .parquet(f"{self.path}/{folder}")
-        )
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.schema])
+        grouped = grouped_for_writing(typed.withColumn("part", F.expr(self._rule)), "part")
+        in_order = grouped.sortWithinPartitions("part", *self.spec.key)
+        in_order.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         folders = {name: kept for name, kept in self.folders.items() if name not in partitions}
         for child in files.child_names(self.spark, f"{self.path}/{folder}"):
             if child.startswith("part="):

@@ -90,19 +90,17 @@ def stream_saved_tracks(
         original.replace(warehouse.read(SAVED_TRACKS))
 
     def handle(landed: DataFrame, _: int) -> None:
-        listeners = landed.select("listener_id").distinct()
+        def of_listeners(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return attach(rows, landed.select("listener_id").distinct(), ["listener_id"], how)
+
         pages = warehouse.table(LIBRARY_PAGES)
         pages.append(landed)
-        history, before = (
-            attach(table.read(table.partitions_of(landed)), listeners, ["listener_id"], "left_semi")
-            for table in (pages, original)
-        )
-
-        def switch(stored: DataFrame) -> DataFrame:
-            others = attach(stored, listeners, ["listener_id"], "left_anti")
-            return others.unionByName(libraries.apply_syncs(before, history, syncs))
-
+        history = of_listeners(pages.read(pages.partitions_of(landed)))
+        before = of_listeners(original.read(original.partitions_of(landed)))
         with cached(libraries.sync_outcomes(history)) as syncs:
-            warehouse.table(SAVED_TRACKS).update(landed, switch)
+            switched = libraries.apply_syncs(before, history, syncs)
+            warehouse.table(SAVED_TRACKS).update(
+                landed, lambda stored: of_listeners(stored, "left_anti").unionByName(switched)
+            )
 
     return start(library_pages(responses), warehouse, SAVED_TRACKS.name, handle, every)

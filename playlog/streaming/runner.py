@@ -7,6 +7,7 @@ twice after a restart, so every handler gives the same table when it is repeated
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,7 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @contextmanager
@@ -66,7 +68,7 @@ def start(
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**trigger)
     )
-    with _stream_defaults(stream.sparkSession):
+    with _STARTING, _stream_defaults(stream.sparkSession):
         return writer.start()
 
 
