@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.execution import materialize_measured
+from playlog.execution import materialize, materialize_measured
 from playlog.graphs.edges import undirected
 from playlog.operators.joins import attach
 from playlog.operators.sessions import transitions
@@ -21,14 +21,15 @@ def artist_scenes(
     most, until all moves together would add less than ``min_gain`` to the modularity. Some sit
     out each sweep, or neighbours would swap places for ever.
     """
-    edges, graph = materialize_measured(
-        undirected(transitions(activity, "artist_id")), weight=F.sum("weight")
-    )
-    members = edges.groupBy("source").agg(
-        F.sum("weight").alias("strength"), F.col("source").alias("scene")
+    edges = materialize(undirected(transitions(activity, "artist_id")))
+    artists = edges.groupBy("target").agg(F.sum("weight").alias("strength"))
+    to_self = artists.withColumns({"source": F.col("target"), "weight": F.lit(0)})
+    links, graph = materialize_measured(
+        attach(edges, artists, ["target"]).unionByName(to_self), weight=F.sum("weight")
     )
+    members = to_self.select("source", "strength", F.col("source").alias("scene"))
     for sweep in range(max_sweeps if graph["weight"] else 0):
-        moved = _sweep(members, edges, graph["weight"], sweep)
+        moved = _sweep(members, links, graph["weight"], sweep)
         members, open_moves = materialize_measured(moved, gain=F.sum("gain"))
         if open_moves["gain"] < min_gain:
             break
@@ -41,29 +42,28 @@ def artist_scenes(
     )
 
 
-def _sweep(members: DataFrame, edges: DataFrame, total_weight: int, sweep: int) -> DataFrame:
-    """Move most artists to their best scene, noting the modularity that each move would gain."""
-    shares = members.groupBy("scene").agg((F.sum("strength") / total_weight).alias("share"))
-    placed = attach(members.select("source", "strength", "scene"), shares, ["scene"])
-    offered = attach(edges, placed, ["source"]).select(
-        F.col("target").alias("source"), "scene", "share", "weight"
-    )
+def _sweep(members: DataFrame, links: DataFrame, total_weight: int, sweep: int) -> DataFrame:
+    """Move most artists to their best scene, noting the modularity that each move would gain.
+
+    Every link offers the scene of its source to its target, whose ``strength`` it carries. An
+    artist's weightless link to itself offers the scene that it is in.
+    """
+    totals = members.groupBy("scene").agg(F.sum("strength").alias("scene_strength"))
+    placed = attach(members.select("source", "scene"), totals, ["scene"])
+    to_self = F.col("source") == F.col("target")
     options = (
-        offered.unionByName(placed.select("source", "scene", "share", F.lit(0).alias("weight")))
-        .groupBy("source", "scene")
-        .agg(F.sum("weight").alias("weight"), F.max("share").alias("share"))
+        attach(links, placed, ["source"])
+        .groupBy("target", "strength", "scene", "scene_strength")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(to_self).alias("is_home"))
     )
-    home = members.select("source", "strength", F.col("scene").alias("home"))
-    is_home, strength = F.col("scene") == F.col("home"), F.col("strength")
-    others_share = F.col("share") - F.when(is_home, strength / total_weight).otherwise(0)
-    fit = F.col("weight") - strength * others_share
-    best = F.max(F.struct(fit.alias("fit"), is_home, "scene"))
-    may_move = F.pmod(F.xxhash64(F.lit(sweep), "source"), F.lit(100)) < max(50, 90 - 3 * sweep)
-    return (
-        attach(options, home, ["source"])
-        .groupBy("source", "strength", "home")
-        .agg(
-            F.when(may_move, best["scene"]).otherwise(F.col("home")).alias("scene"),
-            ((best["fit"] - F.max(F.when(is_home, fit))) * 2 / total_weight).alias("gain"),
-        )
+    is_home, strength = F.col("is_home"), F.col("strength")
+    others = F.col("scene_strength") - F.when(is_home, strength).otherwise(0)
+    fit = F.col("weight") - strength * (others / total_weight)
+    option = F.struct(fit.alias("fit"), is_home, "scene")
+    best, home = F.max(option), F.max(F.when(is_home, option))
+    moving_percent = max(50, 90 - 3 * sweep)
+    may_move = F.pmod(F.xxhash64(F.lit(sweep), "target"), F.lit(100)) < moving_percent
+    return options.groupBy(F.col("target").alias("source"), "strength").agg(
+        F.when(may_move, best["scene"]).otherwise(home["scene"]).alias("scene"),
+        ((best["fit"] - home["fit"]) * 2 / total_weight).alias("gain"),
     )

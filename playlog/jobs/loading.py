@@ -1,6 +1,9 @@
 """Jobs that bring landed responses and CSV files into the warehouse's base tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -24,6 +27,14 @@ from playlog.sources.warehouse import (
 )
 
 
+@contextmanager
+def screening(screened: DataFrame, warehouse: Warehouse, feed: str) -> Iterator[DataFrame]:
+    """Quarantine the bad rows of a screened input and give the good ones, parsed only once."""
+    with cached(screened):
+        warehouse.quarantine(feed, rejected(screened))
+        yield accepted(screened)
+
+
 def replace_snapshot(rows: DataFrame, table: Table) -> None:
     """Make ``rows`` the whole table. A null or repeated key raises and leaves it as it was."""
     with cached(rows):
@@ -55,9 +66,11 @@ def merge_plays(batch: DataFrame, table: Table, **notes: Any) -> None:
     Only partitions that already hold one of its plays are rewritten. The rest of the batch is
     appended, so a batch of new plays costs no more than its own size to write.
     """
-    enforce_key(batch, PLAY_KEY)
-    nearby = table.read(table.partitions_of(batch))
-    overlapping = table.partitions_of(nearby.join(batch, PLAY_KEY, "left_semi"))
+    _, overlapping = together(
+        table.spark,
+        lambda: enforce_key(batch, PLAY_KEY),
+        lambda: table.partitions_of(table.read_near(batch).join(batch, PLAY_KEY, "left_semi")),
+    )
     table.rewrite(overlapping, play_log.upsert_plays(table.read(overlapping), batch), **notes)
 
 
@@ -70,34 +83,32 @@ def extract_recent_plays(
     archive. Returns the batch's folder.
     """
     cursors = play_log.ingest_cursor(plays, responses, as_of)
-    with cached(screen_plays(responses)) as screened:
-        warehouse.quarantine("play_responses", rejected(screened))
-        recent = play_log.plays_after_cursor(accepted(screened), cursors)
-        with cached(play_log.latest_polled(recent)) as batch:
-            csv_folders.append_archive(batch, warehouse.archive_path)
-            return warehouse.deliver(
-                "batch", lambda path: csv_folders.write_batch_csv(batch, path, order_by=PLAY_KEY)
+    with screening(screen_plays(responses), warehouse, "play_responses") as polled:
+        with cached(play_log.latest_polled(play_log.plays_after_cursor(polled, cursors))) as batch:
+            write_batch = partial(csv_folders.write_batch_csv, batch, order_by=PLAY_KEY)
+            folder, _ = together(
+                warehouse.spark,
+                lambda: warehouse.deliver("batch", write_batch),
+                lambda: csv_folders.append_archive(batch, warehouse.archive_path),
             )
+    return folder
 
 
 def load_play_batches(batch_files: DataFrame, warehouse: Warehouse) -> None:
     """Upsert all sound CSV batches in the order they were written; quarantine the others."""
-    with cached(extracts.screen_batches(batch_files)) as screened:
-        warehouse.quarantine("batch_files", rejected(screened))
-        with cached(play_log.collapse_batches(accepted(screened))) as batch:
+    with screening(extracts.screen_batches(batch_files), warehouse, "batch_files") as records:
+        with cached(play_log.collapse_batches(records)) as batch:
             merge_plays(batch, warehouse.table(PLAYS))
 
 
 def _insert_absent(archive: DataFrame, table: Table) -> None:
-    nearby = table.read(table.partitions_of(archive))
-    table.append(play_log.absent_plays(nearby, archive))
+    table.append(play_log.absent_plays(table.read_near(archive), archive))
 
 
 def backfill_files(archive_files: DataFrame, warehouse: Warehouse) -> None:
     """Add the plays of sound archive files that the log lacks; quarantine damaged files."""
-    with cached(extracts.screen_archive(archive_files)) as screened:
-        warehouse.quarantine("archive_files", rejected(screened))
-        _insert_absent(accepted(screened), warehouse.table(PLAYS))
+    with screening(extracts.screen_archive(archive_files), warehouse, "archive_files") as records:
+        _insert_absent(records, warehouse.table(PLAYS))
 
 
 def backfill_folder(folder: str, warehouse: Warehouse) -> None:
@@ -114,9 +125,8 @@ def replay_archive(folder: str, warehouse: Warehouse) -> None:
 def refresh_genres(responses: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
     """Add newly looked-up artists to the artist table."""
     table = warehouse.table(GENRES)
-    with cached(screen_artists(responses)) as screened:
-        warehouse.quarantine("artist_responses", rejected(screened))
-        replace_snapshot(artists.merge_genres(table.read(), accepted(screened), as_of), table)
+    with screening(screen_artists(responses), warehouse, "artist_responses") as lookups:
+        replace_snapshot(artists.merge_genres(table.read(), lookups, as_of), table)
 
 
 def refresh_saved_tracks(responses: DataFrame, warehouse: Warehouse) -> None:

@@ -97,7 +97,8 @@ def attach_models(
     tables = {}
     for name, layer in TABLE_LAYERS.items():
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION ?", [f"{warehouse.root}/{layer}"])
-        tables[name] = _register(spark, f"{layer}.{name}", files.qualified(spark, f"{folder}/{name}"))
+        path = files.qualified(spark, f"{folder}/{name}")
+        tables[name] = _register(spark, f"{layer}.{name}", path)
     views = reporting_views(tables[FACT], as_of, zone)
     for name, view in views.items():
         view.createOrReplaceTempView(name)

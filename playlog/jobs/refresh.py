@@ -77,7 +77,9 @@ def refresh(
     return result
 
 
-def _load_side_tables(landing: str, batch: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
+def _load_side_tables(
+    landing: str, batch: DataFrame, warehouse: Warehouse, as_of: datetime
+) -> None:
     spark = warehouse.spark
     lookups = read_input(spark, landing, "artist_responses", missing_ok=True)
     pages = read_input(spark, landing, "library_responses", missing_ok=True)
@@ -98,7 +100,8 @@ def _rebuild(batch: DataFrame, warehouse: Warehouse, as_of: datetime, zone: str)
     if not passed:
         log.warning("data checks failed; see %s", warehouse.delivered("quality_report"))
     elif is_digest_run(as_of, zone):
-        digest = deliver_digest_messages(sources["plays"], sources["genres"], warehouse, as_of, zone)
+        plays, genres = sources["plays"], sources["genres"]
+        digest = deliver_digest_messages(plays, genres, warehouse, as_of, zone)
     return RefreshResult(batch, published, report, passed, digest)
 
 

@@ -17,8 +17,10 @@ from playlog.schemas import NATIVE, SAVED_TRACK_KEY
 _PRIOR_EXAMPLES = 5
 
 
-def predict_saved_tracks(activity: DataFrame, saved_tracks: DataFrame, cutoff: datetime) -> DataFrame:
-    """Score the tracks that listeners first played from ``cutoff`` on, with a model of earlier ones.
+def predict_saved_tracks(
+    activity: DataFrame, saved_tracks: DataFrame, cutoff: datetime
+) -> DataFrame:
+    """Score the tracks a listener first played from ``cutoff`` on, with a model of earlier ones.
 
     It weighs how often and how fully a track was played, and how readily its listener likes
     tracks and the track is liked. Those two rates come from the earlier examples only.

@@ -15,7 +15,8 @@ TOLERANCE = 1e-4
 
 def _training_set(examples: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
     values = F.array(*[feature.cast("double") for feature in features])
-    return examples.withColumns({"features": array_to_vector(values), "label": label.cast("double")})
+    labelled = examples.withColumn("label", label.cast("double"))
+    return labelled.withColumn("features", array_to_vector(values))
 
 
 def _weighted_sum(features: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:

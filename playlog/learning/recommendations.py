@@ -25,20 +25,21 @@ def recommend_artists(
     """``limit`` artists for each listener that they had not played by ``cutoff``, or all there are.
 
     The model is nearest-neighbour: each artist vouches for those most often played next to them,
-    the more strongly the more the listener plays them. All other artists score zero and follow
-    in order of popularity, so no listener is left short.
+    the more strongly the more the listener plays them and the wider the neighbour's audience. All
+    other artists score zero and follow in order of popularity, so no listener is left short.
     """
     past = activity.where(F.col("played_at_utc") < time_literal(cutoff))
     heard = materialize(past.where(F.col("artist_id").isNotNull()).groupBy(*_PAIR).count())
+    audiences = heard.groupBy("artist_id").agg(F.count("*").alias("audience"))
     scored = (
-        attach(heard, _neighbours(past), ["artist_id"])
+        attach(heard, _neighbours(past, audiences), ["artist_id"])
         .groupBy("listener_id", F.col("target").alias("artist_id"))
         .agg(F.round(F.sum(F.sqrt("count") * F.col("affinity")), 9).alias("score"))
         .join(heard, _PAIR, "left_anti")
     )
     vouched = materialize(top_n(scored, ["listener_id"], most_first("score", "artist_id"), limit))
 
-    held = heard.select(*_PAIR).unionByName(vouched.select(*_PAIR, "rank"), allowMissingColumns=True)
+    held = heard.select(*_PAIR).unionByName(vouched.drop("score"), allowMissingColumns=True)
     short, shortage = materialize_measured(
         held.groupBy("listener_id")
         .agg(F.count("rank").alias("found"), F.count_if(F.col("rank").isNull()).alias("heard"))
@@ -48,28 +49,27 @@ def recommend_artists(
     columns = ["listener_id", "rank", "artist_id", "score"]
     if not shortage["listeners"]:
         return vouched.select(*columns)
-    popular = _popular_unheard(short, heard, held, limit)
+    popular = _popular_unheard(short, audiences, held, limit)
     return vouched.select(*columns).unionByName(popular.select(*columns))
 
 
-def _neighbours(activity: DataFrame) -> DataFrame:
-    """Each artist's nearest artists, with the share of its transitions that they account for."""
-    edges = materialize(undirected(transitions(activity, "artist_id")))
+def _neighbours(activity: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Each artist's nearest artists (``target``), and how strongly it vouches for them."""
+    edges = undirected(transitions(activity, "artist_id"))
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     nearest = top_n(edges, ["source"], most_first("weight", "target"), NEIGHBOURS)
-    return nearest.join(totals, "source").select(
-        F.col("source").alias("artist_id"),
-        "target",
-        (F.col("weight") / F.col("total")).alias("affinity"),
-    )
+    known = attach(nearest.join(totals, "source"), audiences.toDF("target", "audience"), ["target"])
+    affinity = F.col("weight") / F.col("total") * F.sqrt("audience")
+    return known.select(F.col("source").alias("artist_id"), "target", affinity.alias("affinity"))
 
 
-def _popular_unheard(short: DataFrame, heard: DataFrame, held: DataFrame, limit: int) -> DataFrame:
+def _popular_unheard(
+    short: DataFrame, audiences: DataFrame, held: DataFrame, limit: int
+) -> DataFrame:
     """Fill short lists from the chart of all artists.
 
     A listener who has heard ``n`` artists finds enough others in its first ``n + limit`` places.
     """
-    audiences = heard.groupBy("artist_id").agg(F.count("*").alias("audience"))
     spread = F.pmod(F.hash("artist_id"), F.lit(_BLOCKS_PER_AUDIENCE))
     block = spread - F.col("audience") * _BLOCKS_PER_AUDIENCE
     chart = number_rows(audiences, "place", [], block, ["artist_id"])

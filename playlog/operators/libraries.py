@@ -88,5 +88,6 @@ def library_changes(stored: DataFrame, pages: DataFrame) -> DataFrame:
         entries(attach(stored, chosen, ["listener_id"], "left_semi"), "old")
         .join(entries(fetched_libraries(pages, chosen), "new"), SAVED_TRACK_KEY, "full")
         .where(~old.eqNullSafe(new))
-        .select(*SAVED_TRACK_KEY, change.alias("change"), latest("song_name"), latest("added_at_utc"))
+        .withColumn("change", change)
+        .select(*SAVED_TRACK_KEY, "change", latest("song_name"), latest("added_at_utc"))
     )

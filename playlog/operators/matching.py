@@ -46,7 +46,8 @@ def match_imported_plays(plays: DataFrame) -> DataFrame:
     Candidates are all listeners' identified tracks with the same artist name and a title within
     two edits, ignoring case and extra spaces. The closest wins, then the most played.
     """
-    names = [normalize_name("artist_name").alias("artist"), normalize_name("song_name").alias("title")]
+    artist, title = normalize_name("artist_name"), normalize_name("song_name")
+    names = [artist.alias("artist"), title.alias("title")]
     identified = F.col("track_id").isNotNull()
     unmatched = materialize(
         plays.where((F.col("source") == IMPORT) & ~identified).select(*PLAY_KEY, *names)
@@ -90,7 +91,9 @@ def _similar_titles(wanted: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _is_reachable(first: int, second: int, first_shift: int, second_shift: int, growth: int) -> bool:
+def _is_reachable(
+    first: int, second: int, first_shift: int, second_shift: int, growth: int
+) -> bool:
     """Whether two edits in the other segments can shift these two and grow the title this way."""
     changes = [first_shift, second_shift - first_shift, growth - second_shift]
     segments_between = [first, second - first - 1, _SEGMENTS - second - 1]

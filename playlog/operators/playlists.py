@@ -26,7 +26,8 @@ def year_tracks(activity: DataFrame, years: Sequence[int] | None = None) -> Data
         F.max("artist_name").alias("artist_name"),
     )
     first_day = F.to_date("first_played_at")
-    numbered = number_rows(tracks, "position", _PLAYLIST, first_day, ["first_played_at", "track_id"])
+    order = ["first_played_at", "track_id"]
+    numbered = number_rows(tracks, "position", _PLAYLIST, first_day, order)
     return numbered.select(
         *_PLAYLIST,
         "track_id",

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.operators.joins import attach
-
 HEATS = 256
 
 
@@ -56,18 +54,19 @@ def number_rows(
 
     Each block is sorted on its own. Only the blocks' sizes are brought together, to find where
     each block's numbers start, so ``block`` must take a bounded number of values per group.
+    The columns in ``by`` must not be null.
     """
-    blocks = [*by, "_block"]
-    blocked = rows.withColumn("_block", block)
-    rows_so_far = F.sum("count").over(Window.partitionBy(*by).orderBy("_block"))
-    starts = (
-        blocked.groupBy(*blocks)
-        .count()
-        .select(*blocks, (rows_so_far - F.col("count")).alias("_start"))
-    )
+    blocks, size = [*by, "_block"], F.col("_size")
     in_block = F.row_number().over(Window.partitionBy(*blocks).orderBy(*order))
-    return (
-        attach(blocked, starts, blocks)
-        .withColumn(name, F.col("_start") + in_block)
-        .drop("_block", "_start")
+    # Both sides of the join share one shuffle as long as the optimizer leaves them alike. So the
+    # block is a struct, which needs no null filter, and the sizes are read from whole rows.
+    local = rows.withColumn("_block", F.struct(block)).withColumn(name, in_block)
+    last_row = F.max(F.struct(name, *rows.columns))
+    rows_so_far = F.sum(size).over(Window.partitionBy(*by).orderBy("_block"))
+    starts = (
+        local.groupBy(*blocks)
+        .agg(last_row[name].alias("_size"))
+        .select(*blocks, (rows_so_far - size).alias("_start"))
     )
+    number = (F.col("_start") + F.col(name)).alias(name)
+    return local.join(starts, blocks).select(*rows.columns, number)

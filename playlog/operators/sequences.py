@@ -18,6 +18,11 @@ BLOCK = timedelta(hours=6)
 RunRule = Callable[[Column, Column], Column]
 
 
+def _block_of(time: Column) -> Column:
+    """Never null, or a join would filter only one of its sides and they could share no shuffle."""
+    return F.coalesce(time_slot(time, BLOCK), F.lit(-1))
+
+
 def with_next(
     rows: DataFrame, by: Sequence[str], time: str, within: timedelta, columns: Sequence[str] = ()
 ) -> DataFrame:
@@ -26,8 +31,8 @@ def with_next(
     It is null unless that row comes at most ``within`` later.
     """
     moment, reach = F.col(time), interval(within)
-    home = time_slot(moment, BLOCK)
-    seen_from = F.sequence(time_slot(moment - reach, BLOCK), home)
+    home = _block_of(moment)
+    seen_from = F.sequence(_block_of(moment - reach), home)
     timeline = Window.partitionBy(*by, "_block").orderBy(time)
     return (
         rows.withColumn("_block", F.explode(seen_from))
@@ -48,8 +53,8 @@ def with_nearest(
     """
     moment, reach = F.col(time), interval(within)
     details = [name for name in events.columns if name not in (*by, time)]
-    seen_from = F.sequence(time_slot(moment - reach, BLOCK), time_slot(moment + reach, BLOCK))
-    merged = rows.withColumn("_block", time_slot(moment, BLOCK)).unionByName(
+    seen_from = F.sequence(_block_of(moment - reach), _block_of(moment + reach))
+    merged = rows.withColumn("_block", _block_of(moment)).unionByName(
         events.select(
             *by,
             time,
@@ -77,7 +82,7 @@ def with_earlier_max(
 ) -> DataFrame:
     """Add the largest ``value`` among all earlier rows of the group; null if there is none."""
     blocks = [*by, "_block"]
-    blocked = rows.withColumn("_block", time_slot(F.col(time), BLOCK))
+    blocked = rows.withColumn("_block", _block_of(F.col(time)))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     in_earlier_blocks = F.max(value).over(earlier.partitionBy(*by).orderBy("_block"))
     in_this_block = F.max(value).over(earlier.partitionBy(*blocks).orderBy(time))
@@ -119,7 +124,7 @@ def number_runs(
         return (runs - F.col(name)).alias(f"_first_{name}")
 
     local = (
-        rows.withColumn("_block", time_slot(F.col(order[0]), BLOCK))
+        rows.withColumn("_block", _block_of(F.col(order[0])))
         .withColumn("_previous", F.lag(F.struct(*order, *others)).over(in_block))
         .withColumn("_row", F.struct(*order, *others))
         .withColumns({name: inner_breaks(rule) for name, rule in rules.items()})

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playlog.functions.numbers import minutes
 from playlog.functions.times import interval, seconds_between, time_slot
-from playlog.operators.joins import attach
 from playlog.operators.ranking import most_first, top_n
 from playlog.operators.sequences import number_runs, with_next
 from playlog.schemas import NATIVE, PLAY_KEY

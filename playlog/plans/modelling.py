@@ -41,7 +41,7 @@ def dim_genres(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listening_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table: every counted play in local time, with calendar columns, minutes and genre."""
+    """The fact table: each counted play in local time, with calendar, minutes and genre."""
     return models.listening_activity(dim_songs(spark, folder), dim_genres(spark, folder))
 
 

@@ -7,6 +7,10 @@ from pyspark.sql.types import StructType
 from playlog.schemas import INPUTS
 from playlog.sources import files
 
+_DOCUMENT_COLUMNS = {"payload", "content"}
+_MIN_BYTES_PER_TASK = 128 * 2**10
+_SCAN_BYTES_PER_TASK = 4 * 2**20
+
 
 def input_path(folder: str, name: str) -> str:
     """Where the input called ``name`` lies."""
@@ -24,7 +28,7 @@ def read_input(spark: SparkSession, folder: str, name: str, missing_ok: bool = F
     path = input_path(folder, name)
     if missing_ok and not files.exists(spark, path):
         return no_rows(spark, INPUTS[name])
-    return spark.read.schema(INPUTS[name]).parquet(path)
+    return _on_all_cores(spark.read.schema(INPUTS[name]).parquet(path), path)
 
 
 def stream_input(
@@ -35,4 +39,19 @@ def stream_input(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the path may be a single file, a folder, or not there yet.
-    return reader.parquet(input_path(folder, f"{{{name}}}"))
+    landed = reader.parquet(input_path(folder, f"{{{name}}}"))
+    return _on_all_cores(landed, input_path(folder, name))
+
+
+def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Spread out JSON and CSV documents if there are too few bytes for the scan to do so.
+
+    They compress so well that one small file can hold seconds of parsing.
+    """
+    keys = [name for name in rows.columns if name not in _DOCUMENT_COLUMNS]
+    if keys == rows.columns:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = files.size_in_bytes(rows.sparkSession, path)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks, *keys) if tasks > size // _SCAN_BYTES_PER_TASK + 1 else rows

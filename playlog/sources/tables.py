@@ -109,7 +109,8 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
         chosen = self.folders if partitions is None else partitions
-        paths = [f"{self.path}/{folder}" for name in chosen for folder in self.folders.get(name, [])]
+        folders = [folder for name in chosen for folder in self.folders.get(name, [])]
+        paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return no_rows(self.spark, self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(*paths)
@@ -118,6 +119,10 @@ class Table:
         """The partitions that ``rows`` fall in: at most one per date or per bucket."""
         return {name for (name,) in rows.select(F.expr(self._rule)).distinct().collect()}
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a partition with any of ``rows``."""
+        return self.read(self.partitions_of(rows) if self.folders else [])
+
     def rewrite(self, partitions: Collection[str], rows: DataFrame, **notes: Any) -> None:
         """Drop the given partitions and add ``rows``, in one step."""
         folder = new_folder_name()

@@ -1,6 +1,7 @@
 """Streams that keep the three base tables current as responses land, in whatever order."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +40,7 @@ def ingest_stream(
 
     def upsert(polled: DataFrame) -> None:
         table = warehouse.table(PLAYS)
-        if not (partitions := table.partitions_of(polled)):
-            return
-        logged = table.read(partitions).where(F.col("polled_at").isNotNull())
+        logged = table.read_near(polled).where(F.col("polled_at").isNotNull())
         fetched_at = F.col("last_updated_datetime_utc")
         newer = (
             polled.join(logged.select(*PLAY_KEY, "polled_at"), PLAY_KEY, "left")
@@ -52,13 +51,11 @@ def ingest_stream(
             merge_plays(newer, table)
 
     def handle(screened: DataFrame, _: int) -> None:
+        warehouse.quarantine("play_responses", rejected(screened))
         with cached(play_log.latest_polled(accepted(screened))) as polled:
-            together(
-                warehouse.spark,
-                lambda: warehouse.quarantine("play_responses", rejected(screened)),
-                lambda: append_archive(polled, warehouse.archive_path),
-                lambda: upsert(polled),
-            )
+            if polled.count():
+                archive = partial(append_archive, polled, warehouse.archive_path)
+                together(warehouse.spark, archive, partial(upsert, polled))
 
     return start(screen_plays(responses), warehouse, PLAYS.name, handle, every)
 
@@ -66,7 +63,7 @@ def ingest_stream(
 def stream_genres(
     responses: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Grow the artist table from lookups. An artist's earliest lookup wins, even if it lands last."""
+    """Grow the artist table from lookups. An artist's earliest wins, even if it lands last."""
 
     def handle(screened: DataFrame, _: int) -> None:
         warehouse.quarantine("artist_responses", rejected(screened))
@@ -95,8 +92,7 @@ def stream_saved_tracks(
 
         pages = warehouse.table(LIBRARY_PAGES)
         pages.append(landed)
-        history = of_listeners(pages.read(pages.partitions_of(landed)))
-        before = of_listeners(original.read(original.partitions_of(landed)))
+        history, before = (of_listeners(table.read_near(landed)) for table in (pages, original))
         with cached(libraries.sync_outcomes(history)) as syncs:
             switched = libraries.apply_syncs(before, history, syncs)
             warehouse.table(SAVED_TRACKS).update(

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlog.execution import materialize
+from playlog.execution import cached, materialize
 from playlog.functions.times import interval, slot_start, time_slot
 from playlog.operators import sessions, streaks, trends
+from playlog.operators.joins import attach
 from playlog.operators.ranking import most_first, top_n
 from playlog.schemas import DATE, DOUBLE, INT, LONG, PLAY_KEY, TEXT, TIME, record
 from playlog.sources.responses import flatten_plays
-from playlog.sources.tables import TableSpec
+from playlog.sources.tables import Table, TableSpec
 from playlog.sources.warehouse import Warehouse
 from playlog.streaming.runner import keep_current, start
 
@@ -110,17 +111,27 @@ def stream_sessions(
         table = warehouse.table(SESSIONS)
         if number <= table.notes.get("batch", -1):
             return
-        # Only a session that lasts until one gap before a play, or longer, can take it in.
-        reach = F.min("played_at_utc") - interval(sessions.SESSION_GAP)
-        (earliest,) = table.partitions_of(plays.agg(reach.alias("last_played_at")))
-        partitions = [name for name in table.folders if name >= earliest]
-        spans = table.read(partitions).unionByName(sessions.play_spans(plays))
-        table.rewrite(partitions, sessions.merge_spans(spans), batch=number)
+        with cached(_sessions_in_reach(table, plays)) as near:
+            partitions = table.partitions_of(near)
+            kept = table.read(partitions).join(near, SESSIONS.key, "left_anti")
+            merged = sessions.merge_spans(near.unionByName(sessions.play_spans(plays)))
+            table.rewrite(partitions, kept.unionByName(merged), batch=number)
 
     distinct_plays = flatten_plays(responses).select(*PLAY_KEY).distinct()
     return start(distinct_plays, warehouse, SESSIONS.name, handle, every)
 
 
+def _sessions_in_reach(table: Table, plays: DataFrame) -> DataFrame:
+    """The stored sessions that come within one gap of the span of their listener's new plays."""
+    gap = interval(sessions.SESSION_GAP)
+    since, until = F.min("played_at_utc") - gap, F.max("played_at_utc") + gap
+    (earliest,) = table.partitions_of(plays.agg(since.alias("last_played_at")))
+    recent = table.read([name for name in table.folders if name >= earliest])
+    reach = plays.groupBy("listener_id").agg(since.alias("since"), until.alias("until"))
+    overlaps = (F.col("last_played_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
+    return attach(recent, reach, ["listener_id"]).where(overlaps).select(*recent.columns)
+
+
 def stream_first_listens(
     responses: DataFrame, history: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

@@ -74,7 +74,7 @@ def stream_lookup_match(
             new = events.where(~F.col("is_lookup")).select(*_POLLED_ARTIST)
             polled = stored.select(*_POLLED_ARTIST).unionByName(new)
             answer_times = polled.select(F.explode(F.array(at, at + delay)).alias("fetched_at"))
-            return match_lookups(polled.distinct(), landed.read(landed.partitions_of(answer_times)))
+            return match_lookups(polled.distinct(), landed.read_near(answer_times))
 
         poll_times = events.select(F.explode(F.array(at, at - delay)).alias("fetched_at"))
         warehouse.table(LOOKUP_MATCHES).update(poll_times, rematch)

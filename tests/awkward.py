@@ -11,6 +11,7 @@ ARTISTS = [*(f"a{number}" for number in range(12)), "A1", "é", "", None]
 TRACKS = [*(f"t{number}" for number in range(14)), "T1", "", None]
 NAMES = ["Velmo", "VELMO ", " vel  mo", "Vélmo", "El🌙o", "el%o", "a\\b", 'x,"y"\nz', "Ж", "", None]
 TITLES = [*NAMES, "Night drive", "Night drove", "nightdrive", "Nigt driv", "🌙", "ﬁn", "  "]
+CSV_TITLES = ["Plain", "", '""', '"a,""b""\r\nc"', " null "]
 GENRES = ["pop", "Pop", "rock", " ", "", None]
 DURATIONS = [180_000, 60_300, 20_000, 30_000, 0, -1, -180_000, 2**31 - 1, None]
 
@@ -85,12 +86,13 @@ def _plays(chance):
             time, track = at(moment), None
             for _ in range(chance.randint(1, 12)):
                 track = chance.choice([track, *chance.choices(TRACKS, k=2)])
+                dates = [time.date(), at(moment).date(), None]
                 rows[listener, time] = play(
                     time,
                     listener,
                     track,
                     chance.choice(ARTISTS),
-                    played_date_utc=chance.choices([time.date(), at(moment).date(), None], [8, 1, 1])[0],
+                    played_date_utc=chance.choices(dates, [8, 1, 1])[0],
                     song_name=chance.choice(TITLES),
                     artist_name=chance.choice(NAMES),
                     album_name=chance.choice(NAMES),
@@ -106,11 +108,12 @@ def _plays(chance):
 def _polls(chance, plays):
     def entry():
         time = chance.choice(plays[:150])["played_at_utc"] + chance.choice([0, 0, 7]) * timedelta(1)
-        text = chance.choices([f"{time.isoformat()}Z", str(time), "2025-02-30T00:00:00Z", None], [6, 3, 1, 1])
+        forms = [f"{time.isoformat()}Z", str(time), "2025-02-30T00:00:00Z", None]
+        (text,) = chance.choices(forms, [6, 3, 1, 1])
         gaps = chance.choice([{}, {}, {"album": None}, {"album": {"images": [{}]}}, {"name": None}])
         credited = chance.choices(ARTISTS, k=chance.choices([0, 1, 2, 3], [2, 90, 2, 1])[0])
-        whole = item(text[0], chance.choice(TRACKS), credited, **gaps)
-        return chance.choices([whole, {"played_at": text[0]}, None, 7], [40, 2, 1, 1])[0]
+        whole = item(text, chance.choice(TRACKS), credited, **gaps)
+        return chance.choices([whole, {"played_at": text}, None, 7], [40, 2, 1, 1])[0]
 
     return [
         poll(at("2025-04-29 21:55") + timedelta(hours=2 * number), *entries, listener=listener)
@@ -171,7 +174,7 @@ def _extracts(chance):
     def line():
         text = csv_record(
             rarely(f"{chance.choice(MOMENTS)}:{chance.choice(['00', '07.5Z'])}", "", '""', "soon"),
-            title=rarely(chance.choice(["Plain", "", '""', '"a,""b""\r\nc"', " null "]), 'a"b', "a,b"),
+            title=rarely(chance.choice(CSV_TITLES), 'a"b', "a,b"),
             duration=rarely(chance.choice(["1000", "", "-5"]), "2.5", "-2.5", "3m", "2147483648"),
             date=rarely(chance.choice(["", "2024-02-29"]), "2023-02-29"),
             stamp=rarely(chance.choice(["", "2025-01-01 00:00:00"]), "junk"),
@@ -184,7 +187,8 @@ def _extracts(chance):
 
 
 def _requests(chance):
-    searches = ["el", "EL_O", "%", "", "v%o", "el\\%o", "a\\\\b", "\\v", "ж", "a5", "zzz", "_", None]
+    plain = ["el", "", "ж", "a5", "zzz", None]
+    searches = [*plain, "EL_O", "%", "_", "v%o", "el\\%o", "a\\\\b", "\\v"]
 
     def arguments():
         given = {
@@ -194,7 +198,8 @@ def _requests(chance):
             "artist_filter": chance.choice(searches),
             "artist_name_or_id": chance.choice(searches),
         }
-        faults = [{"limit": -1}, {"limit": "3"}, {"limit": 1.5}, {"end_date": "2025-02-30"}, {"start_date": None}]
+        faults = [{"limit": limit} for limit in (-1, "3", 1.5)]
+        faults += [{"end_date": "2025-02-30"}, {"start_date": None}]
         texts = [json.dumps(given), json.dumps(given | chance.choice(faults))]
         return chance.choices([*texts, chance.choice(BROKEN_BODIES)], [12, 3, 1])[0]
 

@@ -79,7 +79,8 @@ def lookup(fetched, artist, *genres, listener=1, name="Name", **changes):
 
 
 def page(started, number, *tracks, last=True, listener=1, title="Liked", **changes):
-    items = [{"added_at": "2025-01-01T00:00:00Z", "track": {"id": t, "name": title}} for t in tracks]
+    liked_at = "2025-01-01T00:00:00Z"
+    items = [{"added_at": liked_at, "track": {"id": track, "name": title}} for track in tracks]
     return {
         "listener_id": listener,
         "sync_started_at": at(started),
@@ -138,6 +139,7 @@ def assert_same_rows(actual, expected):
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names, (actual.schema, expected.schema)
     got, wanted = rows_of(actual), rows_of(expected)
-    if len(got) != len(wanted) or not all(all(map(_same_value, *pair)) for pair in zip(got, wanted)):
+    alike = all(all(map(_same_value, *pair)) for pair in zip(got, wanted))
+    if len(got) != len(wanted) or not alike:
         got, wanted = Counter(map(repr, got)), Counter(map(repr, wanted))
         raise AssertionError(f"extra {[*(got - wanted)][:2]}, missing {[*(wanted - got)][:2]}")

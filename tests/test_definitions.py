@@ -34,7 +34,8 @@ def results(request, spark, folders):
         with catalog if name in USE_THE_CATALOG else nullcontext():
             return QUERIES[name](spark, folders[tables]).toArrow()
 
-    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params for test in tests]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

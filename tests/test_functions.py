@@ -55,7 +55,7 @@ def test_times_show_a_fraction_only_if_they_have_one(evaluate):
 
 
 def test_weeks_begin_on_sunday(evaluate):
-    days = [date(2024, 1, 1), date(2024, 1, 6), date(2024, 1, 7), date(2024, 1, 8), date(2021, 1, 4)]
+    days = [*(date(2024, 1, day) for day in (1, 6, 7, 8)), date(2021, 1, 4)]
     assert evaluate(times.sunday_week_number, "d date", days) == [52, 52, 1, 1, 53]
 
 
@@ -131,7 +131,8 @@ def test_a_value_of_the_wrong_type_costs_only_itself(spark):
     (row,) = with_json_object(rows, "body", F.col("payload"), POLL_PAYLOAD).collect()
     stray, first, second = row.body["items"]
     assert (stray.played_at, stray.track) == (None, None)
-    assert (first.played_at, first.track.duration_ms, first.track.album.id) == ("first", None, "al1")
+    assert (first.played_at, first.track.id, first.track.duration_ms) == ("first", "t1", None)
+    assert first.track.album.id == "al1"
     assert (second.played_at, second.track.id, second.track.album) == ("second", "t1", None)
 
 
@@ -145,7 +146,7 @@ def read_csv_by_hand(body, width):
                 return None
             value, rest = rest[1:end].replace('""', '"'), rest[end + 1 :]
         else:
-            end = min(place for mark in (",", "\n", "\r\n", '"') for place in [(rest + ' ' + mark).find(mark)])
+            end = min(f"{rest} {mark}".find(mark) for mark in (",", "\n", "\r\n", '"'))
             value, rest = rest[:end] or None, rest[end:]
         fields.append(value)
         if rest.startswith(","):
@@ -179,11 +180,13 @@ def test_long_files_and_fields_are_split_whole(evaluate):
 
 
 def test_the_header_is_skipped_whatever_it_holds(evaluate):
-    files = {"a,b\r\nrest": "rest", '"a\nb",c\nrest': "rest", 'a"b\nrest': "rest", "a,b": "", "": ""}
+    files = dict.fromkeys(["a,b\r\nrest", '"a\nb",c\nrest', 'a"b\nrest'], "rest")
+    files |= {"a,b": "", "": ""}
     assert evaluate(csv_text.after_header, "content string", files) == list(files.values())
 
 
 def test_archived_durations_are_rounded_away_from_zero(evaluate):
-    cases = {"161584.0": 161584, "2.5": 3, "-2.5": -3, "2.4" + "9" * 50: 2, "2147483647.4": 2**31 - 1}
+    cases = {"161584.0": 161584, "2.5": 3, "-2.5": -3}
+    cases |= {"2.4" + "9" * 50: 2, "2147483647.4": 2**31 - 1}
     cases |= dict.fromkeys(["2147483647.5", "3m25s", "1e3", " 1", "."])
     assert evaluate(csv_text.parse_rounded_int, "t string", cases) == list(cases.values())

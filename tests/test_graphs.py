@@ -62,10 +62,13 @@ def test_components_follow_long_chains_and_stars(spark):
 def test_distances_run_to_the_end_of_a_chain_of_credits(frame):
     chain = [f"c{number:02}" for number in range(11)]
     credits = [*pairwise(chain), ("c00", "x", "y", None), ("lone",), ("far", "away")]
-    polls = frame("play_responses", poll("2025-01-01", *[item(None, artists=ids) for ids in credits]))
+    items = [item(None, artists=ids) for ids in credits]
+    polls = frame("play_responses", poll("2025-01-01", *items))
     found = {artist: rest for artist, *rest in rows_of(collaboration_distance(polls))}
-    assert [found[artist][1:] for artist in chain] == [list(p) for p in enumerate([None, *chain[:-1]])]
-    assert (found["y"], found["lone"], found["far"]) == ([2, 1, "c00"], [0, None, None], [1, None, None])
+    for distance, (via, artist) in enumerate(pairwise([None, *chain])):
+        assert found[artist][1:] == [distance, via]
+    assert found["y"] == [2, 1, "c00"]
+    assert (found["lone"], found["far"]) == ([0, None, None], [1, None, None])
 
 
 def test_flow_rank_is_within_its_tolerance_of_the_exact_solution(frame):
@@ -77,7 +80,8 @@ def test_flow_rank_is_within_its_tolerance_of_the_exact_solution(frame):
             steps[artists.index(source), artists.index(target)] += 1
     moves = np.where(steps.any(axis=1, keepdims=True), steps, 1)
     moves /= moves.sum(axis=1, keepdims=True)
-    exact = np.linalg.solve(np.eye(len(artists)) - 0.85 * moves.T, np.full(len(artists), 0.15 / len(artists)))
+    jumps = np.full(len(artists), 0.15 / len(artists))
+    exact = np.linalg.solve(np.eye(len(artists)) - 0.85 * moves.T, jumps)
 
     ranked = rows_of(artist_flow_rank(frame("plays", *in_sessions(sessions))))
     assert [row[:3] for row in ranked] == list(zip(artists, steps.sum(axis=0), steps.sum(axis=1)))
@@ -88,23 +92,29 @@ def test_flow_rank_is_within_its_tolerance_of_the_exact_solution(frame):
 def test_planted_scenes_are_recovered(frame):
     chance = random.Random(0)
     scenes = [[f"{name}{number}" for number in range(6)] for name in "abc"]
-    sessions = [*(chance.choices(scene, k=150) for scene in scenes), ["a0", "b0", None, "c0"], ["x", "y"], ["z"]]
-    found = rows_of(artist_scenes(frame("plays", *in_sessions(sessions)), min_gain=1e-9), "artist_id", "scene_id", "scene_size")
-    assert found == [(artist, scene[0], len(scene)) for scene in [*scenes, ["x", "y"]] for artist in scene]
+    sessions = [chance.choices(scene, k=150) for scene in scenes]
+    sessions += [["a0", "b0", None, "c0"], ["x", "y"], ["z"]]
+    found = artist_scenes(frame("plays", *in_sessions(sessions)), min_gain=1e-9)
+    assert rows_of(found, "artist_id", "scene_id", "scene_size") == [
+        (artist, scene[0], len(scene)) for scene in [*scenes, ["x", "y"]] for artist in scene
+    ]
 
 
 def test_scenes_fit_real_listening_better_than_genres(spark):
     folder, weights = data_folder("sf0.01"), Counter()
-    plays = rows_of(run_sql(folder, definition("stg_songs")), "listener_id", "played_at_utc", "artist_id")
+    counted = run_sql(folder, definition("stg_songs"))
+    plays = rows_of(counted, "listener_id", "played_at_utc", "artist_id")
     for (listener, time, artist), (same, later, other) in pairwise(plays):
-        if listener == same and later - time <= timedelta(minutes=30) and artist and other and artist != other:
+        in_session = listener == same and later - time <= timedelta(minutes=30)
+        if in_session and artist and other and artist != other:
             weights.update([(artist, other), (other, artist)])
     strengths = Counter(artist for artist, _ in weights.elements())
 
     def modularity(group_of):
         inside = sum(w for (a, b), w in weights.items() if group_of(a) == group_of(b))
         sizes = Counter(map(group_of, strengths.elements()))
-        return inside / weights.total() - sum((size / weights.total()) ** 2 for size in sizes.values())
+        by_chance = sum((size / weights.total()) ** 2 for size in sizes.values())
+        return inside / weights.total() - by_chance
 
     scenes = behaviour.artist_scenes(spark, folder).toArrow()
     genres = dict(rows_of(run_sql(folder, "FROM genres"), "artist_id", "artist_genre"))
@@ -131,7 +141,8 @@ def test_no_pair_of_similar_listeners_is_missed(frame, monkeypatch, threshold, m
         if min(len(a), len(b)) >= min_artists and len(a & b) >= threshold * len(a | b)
     ]
     assert expected
-    assert rows_of(similar_listeners(frame("plays", *in_sessions(sessions)), threshold, min_artists)) == expected
+    found = similar_listeners(frame("plays", *in_sessions(sessions)), threshold, min_artists)
+    assert rows_of(found) == expected
 
 
 def test_titles_match_within_two_edits_wherever_they_fall(spark, tmp_path):
@@ -140,7 +151,8 @@ def test_titles_match_within_two_edits_wherever_they_fall(spark, tmp_path):
     def misspelt(title):
         for _ in range(chance.randint(0, 3)):
             place = chance.randint(0, len(title))
-            title = title[:place] + chance.choice(["", "a", "🌙"]) + title[place + chance.randint(0, 1) :]
+            added, removed = chance.choice(["", "a", "🌙"]), chance.randint(0, 1)
+            title = title[:place] + added + title[place + removed :]
         return title
 
     titles = ["".join(chance.choices("abcé🌙", k=chance.randint(1, 14))) for _ in range(150)]

@@ -55,7 +55,9 @@ def versions(warehouse):
     return [warehouse.table(spec).version for spec in BASE_TABLES], warehouse.delivered("models")
 
 
-def test_a_refresh_survives_stops_and_a_rerun_changes_nothing(spark, landing, warehouse, monkeypatch):
+def test_a_refresh_survives_stops_and_a_rerun_changes_nothing(
+    spark, landing, warehouse, monkeypatch
+):
     for module, step in [(loading, "merge_plays"), (refresh, "publish_models")]:
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(module, step, stop)
@@ -87,12 +89,14 @@ def test_a_refresh_survives_stops_and_a_rerun_changes_nothing(spark, landing, wa
 
 def test_failed_checks_hold_back_the_digest_but_not_the_models(spark, tmp_path, landing, warehouse):
     faulty = play("2025-04-21", song_duration_ms=0)
-    assert main(["import", write_inputs(tmp_path / "old", plays=[faulty]), warehouse.root], spark) == 0
+    stored = write_inputs(tmp_path / "old", plays=[faulty])
+    assert main(["import", stored, warehouse.root], spark) == 0
     command = ["refresh", landing, warehouse.root, "--as-of", "2025-04-28T09:00-05:00"]
     assert main(command, spark) == CHECKS_FAILED
     assert warehouse.delivered("weekly_digest") is None
     in_new_session = Warehouse(spark.newSession(), warehouse.root)
-    assert publishing.attach_models(in_new_session, MONDAY_AT_NINE)["rpt_recently_listened"].count() == 2
+    published = publishing.attach_models(in_new_session, MONDAY_AT_NINE)
+    assert published["rpt_recently_listened"].count() == 2
 
 
 @pytest.mark.parametrize(
@@ -172,7 +176,8 @@ def test_a_backfill_reads_any_depth_and_only_adds(spark, frame, tmp_path, wareho
     for _ in range(2):
         main(["backfill", str(archive), warehouse.root], spark)
         columns = "song_name", "song_duration_ms", "last_updated_datetime_utc"
-        assert rows_of(warehouse.read(PLAYS), *columns) == [("First", 3, None), ("Song t1", 180_000, None)]
+        logged = rows_of(warehouse.read(PLAYS), *columns)
+        assert logged == [("First", 3, None), ("Song t1", 180_000, None)]
     assert rows_of(warehouse.quarantined("archive_files"), "listener_id", "origin", "reason") == [
         (2, "100% é.csv", "bad_value"),
         (None, "stray.csv", "null_key"),
@@ -186,7 +191,8 @@ def test_an_artists_first_row_wins_for_good(frame, warehouse):
     for responses, run_time in [(first, at("2025-02-01")), (second, at("2025-03-01"))]:
         loading.refresh_genres(frame("artist_responses", *responses), warehouse, run_time)
         columns = "artist_id", "artist_genre", "last_updated_datetime_utc"
-        assert rows_of(warehouse.read(GENRES), *columns) == [("a1", None, run_time), ("a2", "pop", run_time)]
+        stored = rows_of(warehouse.read(GENRES), *columns)
+        assert stored == [("a1", None, run_time), ("a2", "pop", run_time)]
     assert rows_of(warehouse.quarantined("artist_responses"), "reason") == [("missing_id",)]
 
 
@@ -232,7 +238,8 @@ def test_daily_totals_change_only_where_a_step_touches_them(frame, warehouse):
 
 
 def test_the_command_line_passes_parameters_to_a_query(spark, tmp_path):
-    plays = [play("2020-01-01", artist="a2"), play("2020-01-02"), play("2020-01-03"), play("2019-01-01")]
+    plays = [play(day) for day in ("2019-01-01", "2020-01-02", "2020-01-03")]
+    plays.append(play("2020-01-01", artist="a2"))
     folder, output = write_inputs(tmp_path / "in", plays=plays), str(tmp_path / "out")
     options = ["--start-date", "2020-01-01", "--limit", "1", "--output", output]
     assert main(["query", "top_artists", folder, *options], spark) == 0
@@ -242,7 +249,9 @@ def test_the_command_line_passes_parameters_to_a_query(spark, tmp_path):
 def test_excluded_plays_stay_out_of_the_private_playlists(spark, tmp_path, warehouse):
     plays = [play("2020-06-01"), play("2020-06-02", track="t2")]
     main(["import", write_inputs(tmp_path / "in", plays=plays), warehouse.root], spark)
-    main(["exclude", write_inputs(tmp_path / "flags", excluded_plays=plays[:1]), warehouse.root], spark)
+    flags = write_inputs(tmp_path / "flags", excluded_plays=plays[:1])
+    main(["exclude", flags, warehouse.root], spark)
     main(["playlists", warehouse.root, "2020"], spark)
     batches = spark.read.parquet(warehouse.delivered("playlists"))
-    assert rows_of(batches, "playlist_name", "uris", "public") == [("2020", ["music:track:t2"], False)]
+    (batch,) = rows_of(batches, "playlist_name", "uris", "public")
+    assert batch == ("2020", ["music:track:t2"], False)

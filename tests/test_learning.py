@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -51,10 +52,10 @@ def test_flagged_plays_are_told_apart(spark, folder):
 
 def test_later_flags_do_not_move_the_scores(frame):
     tables = awkward.tables()
-    flags = tables["excluded_plays"]
+    plays, flags = frame("plays", *tables["plays"]), tables["excluded_plays"]
     earlier = [flag for flag in flags if flag.get("played_at_utc", CUTOFF) < CUTOFF]
     results = [
-        predict_excluded_plays(frame("plays", *tables["plays"]), frame("excluded_plays", *known), CUTOFF)
+        predict_excluded_plays(plays, frame("excluded_plays", *known), CUTOFF)
         for known in (flags, earlier)
     ]
     assert_same_scores(*results, "listener_id", "played_at_utc", "score")
@@ -73,7 +74,8 @@ def test_likes_of_scored_tracks_do_not_move_the_scores(frame):
     plays, likes = frame("plays", *tables["plays"]), frame("saved_tracks", *tables["saved_tracks"])
     scored = predict_saved_tracks(plays, likes, CUTOFF)
     assert scored.where("is_saved").count()
-    blind = predict_saved_tracks(plays, likes.join(scored, ["listener_id", "track_id"], "anti"), CUTOFF)
+    other_likes = likes.join(scored, ["listener_id", "track_id"], "left_anti")
+    blind = predict_saved_tracks(plays, other_likes, CUTOFF)
     assert_same_scores(scored, blind, "listener_id", "track_id", "score")
 
 
@@ -81,7 +83,8 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, folder):
     monday, activity = date(2025, 4, 21), read_activity(spark, folder)
     forecast = forecast_listening(activity, monday).toArrow()
     weeks = forecast.to_pandas()
-    errors = weeks[["forecast_plays", "previous_plays"]].sub(weeks.actual_plays, axis=0).pow(2).mean()
+    misses = weeks[["forecast_plays", "previous_plays"]].sub(weeks.actual_plays, axis=0)
+    errors = misses.pow(2).mean()
     assert errors.forecast_plays < errors.previous_plays
     blind = forecast_listening(activity.where(activity.played_date < monday), monday)
     assert_same_scores(forecast, blind, "listener_id", "forecast_plays")
@@ -108,33 +111,38 @@ def test_recommendations_beat_the_popularity_chart(spark, folder, fact):
         for artist in [other for other in chart if other not in artists][:10]
     }
     found = rows_of(predictions.recommend_artists(spark, folder))
-    assert [row[:2] for row in found] == [(who, rank) for who in heard.index for rank in range(1, 11)]
+    assert [row[:2] for row in found] == list(product(heard.index, range(1, 11)))
     assert found == sorted(found, key=lambda row: (row[0], -row[3]))
     assert not any(artist in heard[listener] for listener, _, artist, _ in found)
     assert len({(row[0], row[2]) for row in found} & later) > len(popular & later)
 
 
 def test_short_lists_are_filled_up_by_popularity(frame):
+    start = at("2024-01-01")
     heard = {1: "ab", 2: "a", 3: "abcde", 4: "d", 5: "abcd"}
     plays = [
-        play(at("2024-01-01") + timedelta(minutes=n if listener == 1 else 99 * n), listener, artist=artist)
+        play(start + timedelta(minutes=n if listener == 1 else 99 * n), listener, artist=artist)
         for listener, artists in heard.items()
         for n, artist in enumerate(artists)
     ]
-    found = rows_of(recommend_artists(frame("plays", *plays, play("2025-02-01", 6)), CUTOFF, limit=3))
+    too_late = play("2025-02-01", listener=6)
+    found = rows_of(recommend_artists(frame("plays", *plays, too_late), CUTOFF, limit=3))
     lists = {who: "".join(row[2] for row in found if row[0] == who) for who in range(1, 7)}
     assert lists == {1: "dce", 2: "bdc", 3: "", 4: "abc", 5: "e", 6: ""}
 
 
 def test_listeners_are_nearest_to_their_own_cluster(spark, folder, fact):
     counts = fact[fact.artist_genre != ""].groupby(["listener_id", "artist_genre"]).size()
-    profiles = (counts / counts.groupby("listener_id").sum()).unstack(fill_value=0).sort_index(axis=1)
-    found = predictions.taste_clusters(spark, folder).toPandas().set_index("listener_id").sort_index()
+    shares = counts / counts.groupby("listener_id").sum()
+    profiles = shares.unstack(fill_value=0).sort_index(axis=1)
+    clustered = predictions.taste_clusters(spark, folder).toPandas()
+    found = clustered.set_index("listener_id").sort_index()
     centres = profiles.groupby(found.cluster).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert list(centres.index) == list(range(8))
     assert found.top_genre.equals(profiles.idxmax(axis=1))
-    assert list(found.distance) == pytest.approx(distances[range(len(found)), found.cluster], abs=1e-9)
+    to_own_centre = distances[range(len(found)), found.cluster]
+    assert list(found.distance) == pytest.approx(to_own_centre, abs=1e-9)
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.95
 
 
@@ -152,6 +160,7 @@ def test_a_tracks_nearest_neighbour_is_usually_by_the_same_artist(spark, folder,
     assert dict(zip(tracks, counts)) == plays[plays >= 5].to_dict()
     vectors = np.array(vectors)
     assert vectors.shape[1] == 32 and np.linalg.norm(vectors, axis=1) == pytest.approx(1)
-    artists = fact.dropna(subset="artist_id").groupby("track_id").artist_id.max().reindex(tracks).to_numpy()
+    by_track = fact.dropna(subset="artist_id").groupby("track_id")
+    artists = by_track.artist_id.max().reindex(tracks).to_numpy()
     nearest = (vectors @ vectors.T - 2 * np.eye(len(tracks))).argmax(axis=1)
     assert (artists[nearest] == artists).mean() >= 0.5

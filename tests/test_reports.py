@@ -54,8 +54,9 @@ def test_trends_skip_silent_days_and_have_no_percentage_from_zero(activity):
 
 
 def test_the_rolling_mean_spans_seven_listening_days_and_rounds_a_tie_up(activity):
-    plays = [play("2024-01-01 18:00", song_duration_ms=60_300), *on_days({n * 3: n for n in range(2, 9)})]
-    means = rows_of(trends.rolling_average(trends.daily_minutes(activity(*plays))), "rolling_minutes")
+    plays = on_days({number * 3: number for number in range(2, 9)})
+    daily = trends.daily_minutes(activity(play("2024-01-02", song_duration_ms=60_300), *plays))
+    means = rows_of(trends.rolling_average(daily), "rolling_minutes")
     assert (means[0], means[-1]) == ((1.01,), (5.0,))
 
 
@@ -92,7 +93,7 @@ def test_exclusions_apply_to_models_but_not_to_named_queries(activity, frame):
 
 def test_a_session_and_a_repeat_can_last_for_days(activity):
     start, step = at("2024-01-01"), timedelta(minutes=30)
-    plays = [play(start + n * step, track="t1" if n else "t0", artist=f"a{n // 90}") for n in range(200)]
+    plays = [play(start + n * step, 1, "t1" if n else "t0", f"a{n // 90}") for n in range(200)]
     later = play(start + 200 * step + timedelta(microseconds=1))
     columns = "session_no", "play_count", "artist_count", "first_track_id", "longest_repeat"
     sessions = listening_sessions(activity(*plays, later))
@@ -105,7 +106,8 @@ def test_playlists_are_cut_into_hundreds_in_the_order_of_first_plays(activity):
     listed = playlists.year_tracks(activity(*plays, play("2023-02-01")), years=[2021, 2022])
     batches = rows_of(playlists.playlist_batches(listed), "batch_no", "track_count", "uris")
     assert [batch[:2] for batch in batches] == [(1, 100), (2, 100), (3, 5)]
-    assert [uri for *_, uris in batches for uri in uris] == [f"music:track:{t}" for t in tracks[:205]]
+    posted = [uri for *_, uris in batches for uri in uris]
+    assert posted == [f"music:track:{track}" for track in tracks[:205]]
 
 
 @pytest.mark.parametrize(
@@ -131,7 +133,11 @@ def test_a_repeated_key_or_a_missing_value_is_refused(frame, second):
 
 
 def test_every_request_gets_one_json_answer(spark, frame, warehouse):
-    asked = {1: ("date_range_available", "{}"), 2: ("top_songs", "{}"), 3: ("artist_genres", '{"artist_name_or_id": "%"}')}
+    asked = {
+        1: ("date_range_available", "{}"),
+        2: ("top_songs", "{}"),
+        3: ("artist_genres", '{"artist_name_or_id": "%"}'),
+    }
     queue = [
         {"request_id": number, "listener_id": 1, "query_name": name, "arguments": arguments}
         for number, (name, arguments) in asked.items()
@@ -143,11 +149,12 @@ def test_every_request_gets_one_json_answer(spark, frame, warehouse):
         warehouse,
     )
     lines = spark.read.text(warehouse.delivered("answers")).collect()
-    span, bad, found = sorted((json.loads(text) for (text,) in lines), key=lambda d: d["request_id"])
+    span, bad, found = (json.loads(text) for (text,) in sorted(lines))
     assert (span["status"], span["error"]) == ("ok", None)
     assert span["rows"][0]["min_date"] == "2024-03-10 02:30:00.500000"
     assert (bad["status"], bad["error"], bad["rows"]) == ("error", "start_date is required", [])
-    assert [(row["artist_id"], row["artist_genre"]) for row in found["rows"]] == [(a, None) for a in "abc"]
+    assert [row["artist_id"] for row in found["rows"]] == ["a", "b", "c"]
+    assert [row["artist_genre"] for row in found["rows"]] == [None] * 3
 
     pages = answer_documents(answers.where("request_id = 3"), rows_per_page=2)
     assert rows_of(pages.select("page", "rows.artist_id")) == [(1, ["a", "b"]), (2, ["c"])]
@@ -188,7 +195,7 @@ Wednesday  2025-04-23      2
 def test_the_weekly_message_has_aligned_tables_and_trends(frame):
     plays = frame(
         "plays",
-        *[play(f"2025-04-{time}") for time in ("13 12:00", "14 12:00", "20 12:00", "23 01:00", "23 02:00")],
+        *[play(f"2025-04-{time}") for time in ("13", "14", "20", "23 01:00", "23 02:00")],
         play("2025-04-21", artist="a2", artist_name="Two\r\n```lines", song_name=None),
         play("2025-04-28", listener=2),
     )

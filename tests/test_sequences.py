@@ -101,4 +101,5 @@ def test_each_group_keeps_its_own_number_of_rows(events):
 
 def test_null_is_a_key_like_any_other_when_attaching(events):
     sizes = events.groupBy("value").count()
-    assert rows_of(attach(events, sizes, ["value"]).select(*sizes.columns).distinct()) == rows_of(sizes)
+    attached = attach(events, sizes, ["value"])
+    assert rows_of(attached.select(*sizes.columns).distinct()) == rows_of(sizes)

@@ -50,7 +50,8 @@ def test_artist_audiences_are_close_and_plays_exact(activity, exact):
     }
     found = rows_of(sketches.approx_artist_audience(activity))
     assert {row[:2]: row[2] for row in found} == {key: len(plays) for key, plays in groups.items()}
-    assert_close([row[3] for row in found], [groups[row[:2]].listener_id.nunique() for row in found])
+    audiences = [groups[row[:2]].listener_id.nunique() for row in found]
+    assert_close([row[3] for row in found], audiences)
 
 
 def test_active_listeners_count_once_per_range(activity, exact):
@@ -80,6 +81,7 @@ def test_heavy_tracks_are_all_found_in_any_order(activity, exact, in_track_order
     plays = activity.orderBy("track_id").coalesce(1) if in_track_order else activity
     found = rows_of(sketches.approx_heavy_tracks(plays))
     reported = {track for track, _, _ in found}
-    assert set(counts.index[counts >= total / 1000]) <= reported <= set(counts.index[counts >= total / 2000])
+    assert set(counts.index[counts >= total / 1000]) <= reported
+    assert reported <= set(counts.index[counts >= total / 2000])
     for track, estimate, total_plays in found:
         assert total_plays == total and abs(estimate - counts[track]) <= total / 2000

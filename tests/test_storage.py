@@ -23,7 +23,7 @@ from tests.support import CSV_HEADER, assert_same_rows, at, csv_record, play, ro
 
 ODD_NAMES = [
     *(None, "", " ", '"', '""', "null", "\\", '\\"', "a,b", " padded ", "#note", "\t", "\0"),
-    *("a\nb", "a\r\nb", "a\rb", "\r", "\n", " ", "﻿", "🌙Ж", "long " * 10_000),
+    *("a\nb", "a\r\nb", "a\rb", "\r", "\n", "\u2028", "\ufeff", "🌙Ж", "long " * 10_000),
 ]
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
@@ -117,7 +117,8 @@ def test_a_batch_is_written_oldest_first_and_always_has_a_header(frame, tmp_path
 
 @given(st.lists(st.none() | st.text('a,"\\\r\n #\0🌙', max_size=4), min_size=30, max_size=50))
 def test_any_text_survives_the_archive(spark, frame, tmp_path_factory, names):
-    plays, root = frame("plays", *plays_named(names + ODD_NAMES)), tmp_path_factory.mktemp("archive")
+    plays = frame("plays", *plays_named(names + ODD_NAMES))
+    root = tmp_path_factory.mktemp("archive")
     csv_folders.append_archive(plays, str(root))
     replayed = csv_folders.read_archive(spark, str(root))
     kept = [name for name in schemas.PLAY_BATCH.names if name != "last_updated_datetime_utc"]

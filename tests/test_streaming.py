@@ -78,7 +78,8 @@ def outcomes(spark, tmp_path_factory, dying_once):
         warehouse = Warehouse(spark, str(root / name / "warehouse"), Layout("day", buckets=2))
         if spec in (PLAYS, GENRES, SAVED_TRACKS, listening.FIRST_LISTENS) or "plays" in feeds:
             import_tables(whole, warehouse)
-        shuffled = {feed: random.Random(2).sample(tables[feed], len(tables[feed])) for feed in feeds}
+        chance = random.Random(2)
+        shuffled = {feed: chance.sample(tables[feed], len(tables[feed])) for feed in feeds}
         command = ["stream", landing, warehouse.root, spec.name, "--buckets", "2"]
         for delivery in range(DELIVERIES):
             for feed, rows in shuffled.items():
@@ -101,7 +102,8 @@ def test_order_splits_restarts_and_replays_do_not_change_the_table(outcomes, nam
 
 
 def test_a_library_switches_only_while_its_sync_is_whole(spark, frame, tmp_path, warehouse):
-    warehouse.table(SAVED_TRACKS).replace(frame("saved_tracks", {"listener_id": 1, "track_id": "old"}))
+    stored = frame("saved_tracks", {"listener_id": 1, "track_id": "old"})
+    warehouse.table(SAVED_TRACKS).replace(stored)
     for landed, expected in [
         (page("2025-01-01", 2, "t2"), ["old"]),
         (page("2025-01-01", 1, "t1", last=False), ["t1", "t2"]),
@@ -130,6 +132,7 @@ def test_a_running_stream_merges_two_sessions_when_a_late_play_lands(spark, tmp_
 
 def test_a_batch_without_plays_is_only_quarantined(spark, tmp_path, warehouse):
     land(tmp_path, "play_responses", [poll("2025-01-01"), poll("2025-01-02", payload="<html>")])
-    ingest.ingest_stream(stream_input(spark, tmp_path, "play_responses"), warehouse).awaitTermination()
+    polls = stream_input(spark, tmp_path, "play_responses")
+    ingest.ingest_stream(polls, warehouse).awaitTermination()
     assert warehouse.table(PLAYS).version == 0
     assert rows_of(warehouse.quarantined("play_responses"), "evidence") == [("<html>",)]
