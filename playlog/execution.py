@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from playlog.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_FOLDER_SLOTS = 2048
+# Above 2,000 partitions Spark keeps only average block sizes, and would miss a large folder.
+_FOLDER_SLOTS = 1999
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.execution import together
+from playlog.execution import cached, together
 from playlog.functions.times import LOCAL_ZONE, as_local
 from playlog.jobs import loading
 from playlog.jobs.deliveries import deliver_digest_messages
@@ -64,8 +64,9 @@ def refresh(
     batch_path = loading.extract_recent_plays(polls, warehouse.read(PLAYS), warehouse, as_of)
     batch = read_typed_csv(spark, batch_path, PLAY_BATCH)
     if has_new_rows(spark, batch_path):
-        _load_side_tables(landing, batch, warehouse, as_of)
-        loading.merge_plays(batch, warehouse.table(PLAYS), last_batch=batch_path)
+        with cached(batch):
+            _load_side_tables(landing, batch, warehouse, as_of)
+            loading.merge_plays(batch, warehouse.table(PLAYS), last_batch=batch_path)
 
     loaded = warehouse.table(PLAYS).notes.get("last_batch")
     finished = Pointer(spark, f"{warehouse.root}/refresh")

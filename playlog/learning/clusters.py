@@ -15,7 +15,7 @@ CLUSTERS = 8
 # K-means broadcasts its centres. Beyond this many genres, some share a coordinate while fitting.
 MAX_COORDINATES = 2**16
 MAX_ITERATIONS = 40
-_SEEDS = range(5)
+_ATTEMPTS = 5
 _GENRE_BLOCKS = 64
 
 
@@ -55,7 +55,7 @@ def taste_clusters(activity: DataFrame, genres: DataFrame, clusters: int = CLUST
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """``listener_id`` and ``cluster``. A fit that leaves a cluster empty is tried again."""
+    """``listener_id`` and ``cluster``. A fit that needlessly leaves a cluster empty is redone."""
     block = F.pmod(F.hash("genre"), F.lit(_GENRE_BLOCKS))
     numbered, vocabulary = materialize_measured(
         number_rows(profiles.select("genre").distinct(), "number", [], block, ["genre"]),
@@ -72,10 +72,11 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         .groupBy("listener_id")
         .agg(_sparse_vector(size, entries["index"], entries["share"]).alias("features"))
     )
-    for seed in _SEEDS:
-        estimator = KMeans(k=clusters, maxIter=MAX_ITERATIONS, seed=seed, predictionCol="cluster")
-        model = estimator.fit(vectors)
-        if sum(map(bool, model.summary.clusterSizes)) == len(model.clusterCenters()):
+    for attempt in range(1, _ATTEMPTS + 1):
+        estimator = KMeans(k=clusters, maxIter=MAX_ITERATIONS, seed=attempt, initSteps=2 * attempt)
+        model = estimator.setPredictionCol("cluster").fit(vectors)
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        if used == clusters or used == vectors.select("features").distinct().count():
             break
     return materialize(model.transform(vectors).drop("features"))
 

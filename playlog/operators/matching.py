@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playlog.execution import materialize
 from playlog.functions.text import normalize_name
-from playlog.functions.times import seconds_between
+from playlog.functions.times import interval, seconds_between, time_slot
 from playlog.operators.joins import attach
 from playlog.operators.ranking import first_per_key, most_first
 from playlog.operators.sequences import with_nearest
@@ -16,6 +16,7 @@ from playlog.schemas import IMPORT, NATIVE, PLAY_KEY
 
 DUPLICATE_WITHIN = timedelta(seconds=30)
 
+_DAY = timedelta(days=1)
 _EDITS = 2
 _SEGMENTS = _EDITS + 2
 _NAMES = ["artist", "title"]
@@ -23,13 +24,16 @@ _NAMES = ["artist", "title"]
 
 def cross_source_duplicates(plays: DataFrame, within: timedelta = DUPLICATE_WITHIN) -> DataFrame:
     """Imported plays that repeat a polled play of the same title, each with the nearest one."""
-    titled = plays.select(*PLAY_KEY, "source", normalize_name("song_name").alias("title"))
-
-    def of(source: str) -> DataFrame:
-        return titled.where(F.col("source") == source).drop("source")
-
-    nearby = with_nearest(of(IMPORT), of(NATIVE), ["listener_id", "title"], "played_at_utc", within)
-    at = F.col("played_at_utc")
+    at, day = F.col("played_at_utc"), ["listener_id", "day"]
+    imported, polled = (plays.where(F.col("source") == source) for source in (IMPORT, NATIVE))
+    # Imported history mostly predates polling, so this spares most plays the sorting.
+    days_in_reach = F.sequence(*(time_slot(at + interval(by), _DAY) for by in (-within, within)))
+    import_days = imported.select("listener_id", F.explode(days_in_reach).alias("day")).distinct()
+    polled = polled.withColumn("day", time_slot(at, _DAY)).join(import_days, day, "left_semi")
+
+    title = normalize_name("song_name").alias("title")
+    titled = (side.select(*PLAY_KEY, title) for side in (imported, polled))
+    nearby = with_nearest(*titled, ["listener_id", "title"], "played_at_utc", within)
     before, after = F.col("before.played_at_utc"), F.col("after.played_at_utc")
     nearest = F.when(before.isNull() | (after - at < at - before), after).otherwise(before)
     return (

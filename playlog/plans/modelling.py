@@ -54,7 +54,8 @@ def publish_models(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
 
 def quality_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Rebuild the models without publishing them and count the failures of all 24 checks."""
-    fact = materialize(listening_activity(spark, folder))
+    unchecked = "album_art_link", "album_id", "track_id"
+    fact = materialize(listening_activity(spark, folder).drop(*unchecked))
     rebuilt = {
         "dim_songs": dim_songs(spark, folder),
         "dim_genres": dim_genres(spark, folder),

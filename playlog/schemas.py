@@ -89,16 +89,18 @@ INPUTS = {
 
 # Payloads name only the fields that are used; the JSON reader skips the rest.
 _NAMED = record(name=TEXT)
+_CREDITS = ArrayType(record(id=TEXT))
 _PLAYED_TRACK = record(
     id=TEXT,
     name=TEXT,
     duration_ms=INT,
     external_urls=record(web=TEXT),
-    artists=ArrayType(record(id=TEXT)),
+    artists=_CREDITS,
     album=record(id=TEXT, name=TEXT, artists=ArrayType(_NAMED), images=ArrayType(record(url=TEXT))),
 )
 _LIKED_TRACK = record(id=TEXT, name=TEXT, artists=ArrayType(_NAMED), album=_NAMED)
 
 POLL_PAYLOAD = record(items=ArrayType(record(played_at=TEXT, track=_PLAYED_TRACK)))
+POLL_OUTLINE = record(items=ArrayType(record(played_at=TEXT, track=record(artists=_CREDITS))))
 ARTIST_PAYLOAD = record(id=TEXT, name=TEXT, genres=ArrayType(TEXT))
 LIBRARY_PAYLOAD = record(items=ArrayType(record(added_at=TEXT, track=_LIKED_TRACK)), next=TEXT)

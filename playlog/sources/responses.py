@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from playlog.functions.json_text import json_object, with_json_object
 from playlog.functions.times import parse_time
-from playlog.schemas import ARTIST_PAYLOAD, LIBRARY_PAYLOAD, POLL_PAYLOAD
+from playlog.schemas import ARTIST_PAYLOAD, LIBRARY_PAYLOAD, POLL_OUTLINE, POLL_PAYLOAD
 from playlog.sources.screening import accepted, rejection
 
 HTTP_OK = 200
@@ -20,9 +20,9 @@ def parse_responses(responses: DataFrame, schema: StructType) -> DataFrame:
 
 
 def usable_polls(responses: DataFrame) -> DataFrame:
-    """``listener_id``, ``fetched_at`` and ``items`` (never null) of every usable poll."""
+    """Every usable poll with its ``items``, of which only times and credits are read."""
     return (
-        parse_responses(responses, POLL_PAYLOAD)
+        parse_responses(responses, POLL_OUTLINE)
         .where(F.col("body").isNotNull())
         .select("listener_id", "fetched_at", F.coalesce("body.items", F.array()).alias("items"))
     )
@@ -90,6 +90,21 @@ def flatten_plays(responses: DataFrame) -> DataFrame:
     return accepted(screen_plays(responses))
 
 
+def outline_plays(responses: DataFrame) -> DataFrame:
+    """Only the listener, time and artist of :func:`flatten_plays`, which is cheaper to parse."""
+    item = F.col("item")
+    return (
+        usable_polls(responses)
+        .select("listener_id", F.explode("items").alias("item"))
+        .select(
+            "listener_id",
+            parse_time(item["played_at"]).alias("played_at_utc"),
+            lead_artist_id(item).alias("artist_id"),
+        )
+        .where(F.col("played_at_utc").isNotNull())
+    )
+
+
 def polled_artists(responses: DataFrame) -> DataFrame:
     """The distinct lead artists of each usable poll, whether or not their plays are readable."""
     artists = F.array_distinct(F.transform("items", lead_artist_id))

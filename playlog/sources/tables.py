@@ -21,7 +21,7 @@ from playlog.schemas import DATE, TIME
 from playlog.sources import files
 from playlog.sources.inputs import no_rows
 
-_PARTITION_BYTES = 256 * 2**20
+_SMALLEST_PARTITION_BYTES = 16 * 2**20
 _ISO_DATE_CHARACTERS = {"year": 4, "month": 7, "day": 10}
 
 
@@ -57,8 +57,8 @@ class Layout:
     @classmethod
     def for_size(cls, size_in_bytes: int) -> "Layout":
         """A layout that gives a play log of this size neither tiny files nor huge partitions."""
-        parts = size_in_bytes // _PARTITION_BYTES
-        grain = "year" if parts < 1 else "month" if parts < 256 else "day"
+        parts = size_in_bytes // _SMALLEST_PARTITION_BYTES
+        grain = "year" if parts < 1 else "month" if parts < cls.buckets else "day"
         return cls(grain, min(max(parts, 4), cls.buckets))
 
 

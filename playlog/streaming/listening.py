@@ -12,7 +12,7 @@ from playlog.operators import sessions, streaks, trends
 from playlog.operators.joins import attach
 from playlog.operators.ranking import most_first, top_n
 from playlog.schemas import DATE, DOUBLE, INT, LONG, PLAY_KEY, TEXT, TIME, record
-from playlog.sources.responses import flatten_plays
+from playlog.sources.responses import outline_plays
 from playlog.sources.tables import Table, TableSpec
 from playlog.sources.warehouse import Warehouse
 from playlog.streaming.runner import keep_current, start
@@ -66,10 +66,6 @@ TRENDING_ARTISTS = TableSpec(
 )
 
 
-def _artist_plays(responses: DataFrame) -> DataFrame:
-    return flatten_plays(responses).select(*PLAY_KEY, "artist_id").dropna()
-
-
 def stream_daily_minutes(
     activity: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -117,7 +113,7 @@ def stream_sessions(
             merged = sessions.merge_spans(near.unionByName(sessions.play_spans(plays)))
             table.rewrite(partitions, kept.unionByName(merged), batch=number)
 
-    distinct_plays = flatten_plays(responses).select(*PLAY_KEY).distinct()
+    distinct_plays = outline_plays(responses).select(*PLAY_KEY).distinct()
     return start(distinct_plays, warehouse, SESSIONS.name, handle, every)
 
 
@@ -138,7 +134,8 @@ def stream_first_listens(
     """Keep the polled artists of each listener that their ``history`` of plays does not have."""
     known = materialize(history.select(*FIRST_LISTENS.key).dropna().distinct())
     discoveries = (
-        _artist_plays(responses)
+        outline_plays(responses)
+        .dropna()
         .distinct()
         .join(known, FIRST_LISTENS.key, "left_anti")
         .groupBy(*FIRST_LISTENS.key)
@@ -171,7 +168,8 @@ def stream_trending_artists(
     latest = time_slot(F.col("played_at_utc"), TRENDING_STEP)
     periods = F.sequence(latest - (TRENDING_PERIOD // TRENDING_STEP - 1), latest)
     counts = (
-        _artist_plays(responses)
+        outline_plays(responses)
+        .dropna()
         .distinct()
         .withColumn("period", F.explode(periods))
         .withColumn("period_start", slot_start(F.col("period"), TRENDING_STEP))

@@ -53,7 +53,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_larger_logs_are_partitioned_more_finely():
-    layouts = [Layout.for_size(size) for size in (2**20, 2**33, 2**46)]
+    layouts = [Layout.for_size(size) for size in (2**20, 2**29, 2**46)]
     assert layouts == [Layout("year", 4), Layout("month", 32), Layout("day", 1024)]
 
 
