@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlog.execution import materialize, materialize_measured
 from playlog.functions.numbers import or_zero
-from playlog.operators.joins import attach
+from playlog.operators.joins import attach, stack
 from playlog.operators.sessions import transitions
 
 DAMPING = 0.85
@@ -50,8 +50,7 @@ def _artists(activity: DataFrame, edges: DataFrame) -> DataFrame:
     arriving = edges.select(F.col("target").alias("source"), F.col("weight").alias("in"), "chance")
     leaving = edges.select("source", F.col("weight").alias("out"))
     return (
-        played.unionByName(arriving, allowMissingColumns=True)
-        .unionByName(leaving, allowMissingColumns=True)
+        stack(played, arriving, leaving)
         .groupBy("source")
         .agg(
             or_zero(F.sum("in")).alias("transitions_in"),

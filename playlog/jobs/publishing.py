@@ -75,12 +75,12 @@ def _build_tables(
         lambda: store("stg_saved_tracks", models.stg_saved_tracks(sources["saved_tracks"])),
     )
     local_songs, local_genres = models.dim_songs(songs, zone), models.dim_genres(genres, zone)
-    fact = models.listening_activity(local_songs, local_genres)
     together(
         spark,
         lambda: store("dim_songs", local_songs),
         lambda: store("dim_genres", local_genres),
-        lambda: store(TRENDS, trends.listening_trends(store(FACT, fact))),
+        lambda: store(FACT, models.listening_activity(local_songs, local_genres)),
+        lambda: store(TRENDS, trends.listening_trends(models.with_calendar(local_songs))),
     )
 
 

@@ -3,7 +3,6 @@
 import logging
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from playlog.jobs import loading
 from playlog.jobs.deliveries import deliver_digest_messages
 from playlog.jobs.publishing import FACT, check_models, publish_models
 from playlog.operators import models, quality
-from playlog.operators.joins import attach
+from playlog.operators.joins import attach, stack
 from playlog.schemas import PLAY_BATCH
 from playlog.sources.csv_folders import has_new_rows, read_typed_csv
 from playlog.sources.inputs import read_input
@@ -113,22 +112,18 @@ def refresh_summary(result: RefreshResult, warehouse: Warehouse) -> DataFrame:
     if fact is None:
         counted = models.counted_plays(plays, warehouse.read(EXCLUDED_PLAYS))
         fact = models.with_genre(counted, warehouse.read(GENRES))
-    marked = [
+    marked = stack(
         result.batch.select("listener_id", F.lit(True).alias("is_new")),
         plays.select("listener_id", "played_at_utc"),
         fact.select("listener_id", F.col("artist_genre").isNotNull().alias("has_genre")),
         warehouse.read(SAVED_TRACKS).select("listener_id", F.lit(True).alias("is_saved")),
-    ]
-    return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked)
-        .groupBy("listener_id")
-        .agg(
-            F.count("is_new").alias("new_plays"),
-            F.count("played_at_utc").alias("stored_plays"),
-            F.max("played_at_utc").alias("cursor_at"),
-            F.count("has_genre").alias("fact_rows"),
-            F.count_if("has_genre").alias("rows_with_genre"),
-            F.count("is_saved").alias("saved_count"),
-        )
-        .where(F.col("stored_plays") > 0)
     )
+    counts = marked.groupBy("listener_id").agg(
+        F.count("is_new").alias("new_plays"),
+        F.count("played_at_utc").alias("stored_plays"),
+        F.max("played_at_utc").alias("cursor_at"),
+        F.count("has_genre").alias("fact_rows"),
+        F.count_if("has_genre").alias("rows_with_genre"),
+        F.count("is_saved").alias("saved_count"),
+    )
+    return counts.where(F.col("stored_plays") > 0)

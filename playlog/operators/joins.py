@@ -1,6 +1,7 @@
-"""Joins on keys that may hold a large share of all rows."""
+"""Bringing tables together on keys that may hold a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,3 +18,11 @@ def attach(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inn
     renamed = {name: f"_other_{name}" for name in on}
     same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, matched by column name, with nulls where a table lacks a column.
+
+    Aggregating a stack does the work of several outer joins in one shuffle of partial results.
+    """
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

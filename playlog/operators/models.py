@@ -68,7 +68,7 @@ def with_genre(rows: DataFrame, genres: DataFrame) -> DataFrame:
 
 def listening_activity(songs: DataFrame, genres: DataFrame) -> DataFrame:
     """The fact table: each row of :func:`dim_songs` with calendar columns, minutes and genre."""
-    activity = _with_calendar(songs)
+    activity = with_calendar(songs)
     columns = list(activity.columns)
     columns.insert(columns.index("artist_name") + 1, "artist_genre")
     return with_genre(activity, genres).select(*columns)
@@ -76,10 +76,11 @@ def listening_activity(songs: DataFrame, genres: DataFrame) -> DataFrame:
 
 def counted_plays(plays: DataFrame, excluded_plays: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The fact table without its genre, straight from the play log."""
-    return _with_calendar(dim_songs(stg_songs(plays, excluded_plays), zone))
+    return with_calendar(dim_songs(stg_songs(plays, excluded_plays), zone))
 
 
-def _with_calendar(songs: DataFrame) -> DataFrame:
+def with_calendar(songs: DataFrame) -> DataFrame:
+    """The rows of :func:`dim_songs` under the fact table's names, with calendar and minutes."""
     day = F.col("played_date_ct")
     return songs.select(
         *PLAY_KEY,

@@ -21,6 +21,8 @@ from playlog.schemas import DATE, TIME
 from playlog.sources import files
 from playlog.sources.inputs import no_rows
 
+MAX_FOLDERS = 16
+
 _SMALLEST_PARTITION_BYTES = 16 * 2**20
 _ISO_DATE_CHARACTERS = {"year": 4, "month": 7, "day": 10}
 
@@ -124,27 +126,26 @@ class Table:
         return self.read(self.partitions_of(rows) if self.folders else [])
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame, **notes: Any) -> None:
-        """Drop the given partitions and add ``rows``, in one step."""
-        folder = new_folder_name()
-        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.schema])
-        grouped = grouped_for_writing(typed.withColumn("part", F.expr(self._rule)), "part")
-        in_order = grouped.sortWithinPartitions("part", *self.spec.key)
-        in_order.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        folders = {name: kept for name, kept in self.folders.items() if name not in partitions}
-        for child in files.child_names(self.spark, f"{self.path}/{folder}"):
-            if child.startswith("part="):
-                name = child.removeprefix("part=")
-                folders[name] = [*folders.get(name, []), f"{folder}/{child}"]
+        """Drop the given partitions and add ``rows``, in one step. Missing columns are null.
+
+        Partitions that appends have scattered over many folders are gathered into one as well.
+        """
+        scattered = {name for name, held in self.folders.items() if len(held) >= MAX_FOLDERS}
+        carried = self.read(scattered.difference(partitions))
+        written = self._write(carried.unionByName(rows, allowMissingColumns=True))
+        dropped = scattered.union(partitions)
+        folders = {name: held for name, held in self.folders.items() if name not in dropped}
+        for name, folder in written.items():
+            folders[name] = [*folders.get(name, []), folder]
         self._pointer.advance(partition_rule=self._rule, folders=folders, notes=self.notes | notes)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows`` the whole table. Columns that they lack are null."""
-        whole = self.read([]).unionByName(rows, allowMissingColumns=True)
-        self.rewrite(self.folders, whole, **notes)
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self.rewrite(self.folders, rows)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows without rewriting any. Columns that they lack are null."""
-        self.rewrite([], self.read([]).unionByName(rows, allowMissingColumns=True), **notes)
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` and keep all that are stored."""
+        self.rewrite([], rows)
 
     def update(
         self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], **notes: Any
@@ -157,3 +158,16 @@ class Table:
         """Add ``rows``, in place of the stored rows with the same key."""
         key = self.spec.key
         self.update(rows, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write ``rows`` to a new folder and return the subfolder of each partition."""
+        folder = new_folder_name()
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.schema])
+        grouped = grouped_for_writing(typed.withColumn("part", F.expr(self._rule)), "part")
+        in_order = grouped.sortWithinPartitions("part", *self.spec.key)
+        in_order.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        return {
+            child.removeprefix("part="): f"{folder}/{child}"
+            for child in files.child_names(self.spark, f"{self.path}/{folder}")
+            if child.startswith("part=")
+        }

@@ -75,6 +75,15 @@ def test_a_table_keeps_the_layout_it_was_created_with(spark, frame, warehouse):
     assert sorted(reopened.folders) == ["2024-01-01", "2024-01-02"]
 
 
+def test_a_partition_is_gathered_once_appends_have_scattered_it(frame, warehouse, monkeypatch):
+    monkeypatch.setattr("playlog.sources.tables.MAX_FOLDERS", 2)
+    table, plays = warehouse.table(PLAYS), [play(f"2024-01-01 0{hour}:00") for hour in range(3)]
+    for row, folders in zip(plays, [1, 2, 1]):
+        table.append(frame("plays", row))
+        assert len(table.folders["2024-01-01"]) == folders
+    assert_same_rows(warehouse.read(PLAYS), frame("plays", *plays))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(frame, warehouse):
     stored = frame("plays", play("2024-01-01"))
     warehouse.table(PLAYS).replace(stored)
