@@ -72,9 +72,10 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         .groupBy("listener_id")
         .agg(_sparse_vector(size, entries["index"], entries["share"]).alias("features"))
     )
+    # The block solver fails if there are fewer distinct profiles than clusters.
+    estimator = KMeans(k=clusters, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster")
     for attempt in range(1, _ATTEMPTS + 1):
-        estimator = KMeans(k=clusters, maxIter=MAX_ITERATIONS, seed=attempt, initSteps=2 * attempt)
-        model = estimator.setPredictionCol("cluster").fit(vectors)
+        model = estimator.setSeed(attempt).setInitSteps(2 * attempt).fit(vectors)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == clusters or used == vectors.select("features").distinct().count():
             break

@@ -154,6 +154,12 @@ def test_fewer_profiles_than_clusters_each_get_their_own(frame):
     assert (first[3], other[3]) == (0, 0)
 
 
+def test_a_few_listeners_who_all_play_most_genres_each_get_their_own_cluster(spark):
+    clustered = predictions.taste_clusters(spark, data_folder("sf0.001"))
+    found = rows_of(clustered, "cluster", "distance")
+    assert found and found == [(cluster, 0) for cluster in range(len(found))]
+
+
 def test_a_tracks_nearest_neighbour_is_usually_by_the_same_artist(spark, folder, fact):
     tracks, counts, vectors = zip(*rows_of(predictions.track_embeddings(spark, folder)))
     plays = fact.groupby("track_id").size()
