@@ -2,8 +2,9 @@
 
 The overlaps are the product of the listener-by-artist matrix with itself. Artists are hashed into
 blocks, and each task multiplies one *tile* of two blocks and sends on only each artist's best few
-partners. So the pairs of artists within a listener's taste are never shuffled, and a listener or
-an artist who touches everything is spread over many tiles.
+partners. Pairs of artists are only ever counted inside a task. What is shuffled is each artist of
+a listener once per block that the listener touches, and a listener or an artist who touches
+everything is spread over many tiles.
 """
 
 import math

@@ -1,10 +1,12 @@
 """Ranking within groups without sorting a whole group in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+EARLY_LIMIT = 1000
 HEATS = 256
 
 
@@ -18,11 +20,12 @@ def top_n(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered in a ``rank`` column.
 
-    Spark applies a constant limit of up to 1,000 in every task before the shuffle, so a hot
-    group sends on no more than ``limit`` rows per task.
+    Spark applies a constant limit of up to ``EARLY_LIMIT`` in every task before the shuffle, so
+    a hot group sends on no more than ``limit`` rows per task. Larger limits are ranked in heats.
     """
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+    if limit > EARLY_LIMIT:
+        return top_up_to(rows, by, order, F.lit(limit))
+    return _winners(rows, by, order, limit)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -31,20 +34,29 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def top_up_to(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: Column
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    limit: Column,
+    largest_limit: float = math.inf,
 ) -> DataFrame:
     """Like :func:`top_n`, where each group brings its own limit.
 
-    Spark cannot apply such a limit early, so each group is first ranked in separate heats and
-    only their winners meet.
+    Unless all limits are known to be small, Spark cannot apply them early. Each group is then
+    ranked in separate heats first, and only their winners meet.
     """
-
-    def winners(field: DataFrame, *group: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return field.withColumn("rank", rank).where(F.col("rank") <= limit)
+    if largest_limit <= EARLY_LIMIT:
+        return top_n(rows, by, order, int(largest_limit)).where(F.col("rank") <= limit)
 
     heat = F.pmod(F.xxhash64(*rows.columns), F.lit(HEATS))
-    return winners(winners(rows, *by, heat), *by)
+    return _winners(_winners(rows, [*by, heat], order, limit), by, order, limit)
+
+
+def _winners(
+    rows: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], limit: Column | int
+) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
 def number_rows(

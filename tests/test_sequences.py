@@ -90,8 +90,9 @@ def test_rows_are_numbered_without_gaps(events):
     ]
 
 
-def test_each_group_keeps_its_own_number_of_rows(events):
-    top = top_up_to(events, ["owner"], ["time"], F.col("owner") * 3)
+@pytest.mark.parametrize("largest_limit", [6, 10**6])
+def test_each_group_keeps_its_own_number_of_rows(events, largest_limit):
+    top = top_up_to(events, ["owner"], ["time"], F.col("owner") * 3, largest_limit)
     assert rows_of(top, "owner", "time", "rank") == [
         (owner, time, rank)
         for owner, line in TIMELINES.items()
