@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.execution import materialize
+from playlog.functions.numbers import or_zero
 from playlog.graphs import overlap_tile
 from playlog.operators.joins import attach
 from playlog.operators.ranking import most_first, top_n
@@ -46,11 +47,8 @@ def similar_artists(
     do not change the result.
     """
     heard = materialize(tastes(activity).where(F.col("audience") >= min_shared))
-    width = F.col("count").cast("double")
-    listeners, terms = (
-        heard.groupBy("listener_id").count().agg(F.count("*"), F.sum(width * width)).first()
-    )
-    blocks = max(_MIN_BLOCKS, math.ceil(math.sqrt((terms or 0) / terms_per_tile)))
+    listeners, terms = _workload(heard, set_aside=min_shared - 1)
+    blocks = max(_MIN_BLOCKS, math.ceil(math.sqrt(terms / terms_per_tile)))
     tiles = _tiles(heard, blocks, max(listeners, 1) * listeners_per_tile)
 
     def multiply(tile: pd.DataFrame) -> pd.DataFrame:
@@ -58,10 +56,13 @@ def similar_artists(
             return overlap_tile.shared_listeners(tile, min_shared=1, limit=None)
         return overlap_tile.shared_listeners(tile, min_shared, limit)
 
-    task, shared = ["row", "column", "shard"], F.col("shared_listeners")
+    # Tiles are dealt out to tasks in turn; hashing so few would give some tasks several.
+    tile_number = F.shiftright(F.col("column") * (F.col("column") + 1), 1) + F.col("row")
+    shared = F.col("shared_listeners")
     overlaps = (
-        tiles.repartition(blocks * (blocks + 1) // 2, *task)
-        .groupBy(*task)
+        tiles.withColumn("task", tile_number + F.col("shard"))
+        .repartitionById(blocks * (blocks + 1) // 2, "task")
+        .groupBy("task", "shard")
         .applyInPandas(multiply, overlap_tile.SCHEMA)
         .groupBy("artist_id", "similar_artist_id", "both_audiences")
         .agg(F.sum(shared).alias("shared_listeners"))
@@ -72,6 +73,14 @@ def similar_artists(
     return closest.select("artist_id", "rank", "similar_artist_id", shared, "similarity")
 
 
+def _workload(heard: DataFrame, set_aside: int) -> tuple[int, float]:
+    """The number of listeners, and of terms in the product without the widest few of them."""
+    squares = heard.groupBy("listener_id").agg(F.pow(F.count("*"), 2).alias("terms"))
+    listeners, terms = squares.agg(F.count("*"), or_zero(F.sum("terms"))).first()
+    widest = squares.orderBy(F.desc("terms")).take(set_aside)
+    return listeners, max(terms - sum(row["terms"] for row in widest), 0)
+
+
 def _tiles(heard: DataFrame, blocks: int, reach_per_shard: int) -> DataFrame:
     """Send each listener's artists to the tiles in which that listener has both blocks.
 

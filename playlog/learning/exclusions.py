@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playlog.execution import materialize
 from playlog.functions.times import LOCAL_ZONE, epoch_seconds, interval, time_literal, to_local
 from playlog.learning.linear import fit_probability
+from playlog.operators.models import exclusions
 from playlog.operators.sessions import SESSION_GAP
 from playlog.schemas import NATIVE, PLAY_KEY
 
@@ -21,10 +22,9 @@ def predict_excluded_plays(
 
     Autoplay shows in the hour of the night and in long stretches of tracks that run to their end.
     """
-    flags = excluded_plays.select(*PLAY_KEY, F.lit(True).alias("is_excluded")).distinct()
     examples = materialize(
         _describe(plays.where(F.col("source") == NATIVE), zone)
-        .join(flags, PLAY_KEY, "left")
+        .join(exclusions(excluded_plays), PLAY_KEY, "left")
         .fillna({"is_excluded": False})
     )
     features = [

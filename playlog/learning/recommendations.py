@@ -13,7 +13,7 @@ from playlog.operators.ranking import most_first, number_rows, top_n
 from playlog.operators.sessions import transitions
 
 RECOMMENDATIONS = 10
-NEIGHBOURS = 50
+NEIGHBOURS = 15
 
 _PAIR = ["listener_id", "artist_id"]
 _BLOCKS_PER_AUDIENCE = 64
@@ -57,10 +57,11 @@ def _neighbours(activity: DataFrame, audiences: DataFrame) -> DataFrame:
     """Each artist's nearest artists (``target``), and how strongly it vouches for them."""
     edges = undirected(transitions(activity, "artist_id"))
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    nearest = top_n(edges, ["source"], most_first("weight", "target"), NEIGHBOURS)
-    known = attach(nearest.join(totals, "source"), audiences.toDF("target", "audience"), ["target"])
-    affinity = F.col("weight") / F.col("total") * F.sqrt("audience")
-    return known.select(F.col("source").alias("artist_id"), "target", affinity.alias("affinity"))
+    weighed = attach(edges, totals, ["source"])
+    weighed = attach(weighed, audiences.toDF("target", "audience"), ["target"])
+    affinity = (F.col("weight") / F.col("total") * F.sqrt("audience")).alias("affinity")
+    affinities = weighed.select(F.col("source").alias("artist_id"), "target", affinity)
+    return top_n(affinities, ["artist_id"], most_first("affinity", "target"), NEIGHBOURS)
 
 
 def _popular_unheard(

@@ -100,7 +100,7 @@ def artist_genre_history(lookups: DataFrame, genres: DataFrame) -> DataFrame:
 def match_lookups(polled: DataFrame, lookups: DataFrame) -> DataFrame:
     """Each artist of each poll with the listener's first lookup of them soon after, if any."""
     same = ["listener_id", "artist_id"]
-    matched = with_nearest(polled, lookups, same, "fetched_at", LOOKUP_DELAY)
+    matched = with_nearest(polled, lookups.distinct(), same, "fetched_at", LOOKUP_DELAY)
     return matched.select(
         *polled.columns, F.col("after.fetched_at").alias("looked_up_at"), "after.artist_genre"
     )

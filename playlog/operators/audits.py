@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playlog.execution import materialize
 from playlog.functions.numbers import or_zero
 from playlog.functions.times import LOCAL_ZONE, parse_time, to_local
+from playlog.operators.models import exclusions
 from playlog.operators.sequences import with_earlier_max
 from playlog.schemas import PLAY_KEY, POLL_PAYLOAD
 from playlog.sources.responses import HTTP_OK, album_artist_name, parse_responses, usable_polls
@@ -51,7 +52,6 @@ def reconcile_totals(
 
     In every row, ``raw_plays - excluded - moved_out + moved_in = fact_plays``.
     """
-    exclusions = excluded_plays.select(*PLAY_KEY, F.lit(True).alias("is_excluded")).distinct()
     months = {
         "raw_month": F.trunc("played_date_utc", "month"),
         "local_month": F.trunc(F.to_date(to_local("played_at_utc", zone)), "month"),
@@ -64,7 +64,7 @@ def reconcile_totals(
         return or_zero(F.sum(F.when(condition, F.col("count"))))
 
     return (
-        plays.join(exclusions, PLAY_KEY, "left")
+        plays.join(exclusions(excluded_plays), PLAY_KEY, "left")
         .withColumns(months)
         .groupBy("listener_id", *months, "is_excluded")
         .count()

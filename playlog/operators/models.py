@@ -24,9 +24,14 @@ from playlog.schemas import GENRES, PLAY_KEY, PLAYS, SAVED_TRACKS
 _LINKS_AND_IDS = ["song_link", "album_art_link", "album_name", "album_id", "artist_id", "track_id"]
 
 
+def exclusions(excluded_plays: DataFrame) -> DataFrame:
+    """Each flagged play once, marked ``is_excluded``. The list itself may repeat one endlessly."""
+    return excluded_plays.select(*PLAY_KEY).distinct().withColumn("is_excluded", F.lit(True))
+
+
 def stg_songs(plays: DataFrame, excluded_plays: DataFrame) -> DataFrame:
     """The plays that count. Excluded ones stay in the log, so that no cursor moves back."""
-    return plays.join(excluded_plays, PLAY_KEY, "left_anti").select(*PLAYS.names)
+    return plays.join(exclusions(excluded_plays), PLAY_KEY, "left_anti").select(*PLAYS.names)
 
 
 def stg_genres(genres: DataFrame) -> DataFrame:

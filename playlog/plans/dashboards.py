@@ -89,7 +89,7 @@ def incremental_daily_minutes(
     """Daily totals as built at ``built_at``, then amended for later loads and for exclusions."""
     plays, excluded = (read_input(spark, folder, name) for name in ("plays", "excluded_plays"))
     was_loaded = (F.col("last_updated_datetime_utc") < time_literal(built_at)).eqNullSafe(True)
-    withdrawn = plays.join(excluded, PLAY_KEY, "left_semi")
+    withdrawn = plays.join(models.exclusions(excluded), PLAY_KEY, "left_semi")
     warehouse = scratch_warehouse(spark, folder)
     refresh_days(warehouse, 1, changed=plays.where(was_loaded), plays=plays.where(was_loaded))
     refresh_days(warehouse, 2, changed=plays.where(~was_loaded), plays=plays)

@@ -114,7 +114,7 @@ def test_recommendations_beat_the_popularity_chart(spark, folder, fact):
     assert [row[:2] for row in found] == list(product(heard.index, range(1, 11)))
     assert found == sorted(found, key=lambda row: (row[0], -row[3]))
     assert not any(artist in heard[listener] for listener, _, artist, _ in found)
-    assert len({(row[0], row[2]) for row in found} & later) > len(popular & later)
+    assert len({(row[0], row[2]) for row in found} & later) > 1.2 * len(popular & later)
 
 
 def test_short_lists_are_filled_up_by_popularity(frame):
