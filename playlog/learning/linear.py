@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REGULARIZATION = 1e-3
-MAX_ITERATIONS = 30
-TOLERANCE = 1e-4
+MAX_ITERATIONS = 15
+TOLERANCE = 1e-2
 
 
 def _training_set(examples: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
@@ -32,7 +31,10 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
     total, positive = examples.agg(F.count("*"), F.count_if(label)).first()
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
-    estimator = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    # With so few features, reweighted least squares needs far fewer passes than a gradient method.
+    estimator = GeneralizedLinearRegression(
+        family="binomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    )
     model = estimator.fit(_training_set(examples, features, label))
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
