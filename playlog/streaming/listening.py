@@ -133,7 +133,12 @@ def stream_first_listens(
 ) -> StreamingQuery:
     """Keep the polled artists of each listener that their ``history`` of plays does not have."""
     known = materialize(history.select(*FIRST_LISTENS.key).dropna().distinct())
-    discoveries = (
+
+    def handle(updated: DataFrame, _: int) -> None:
+        with cached(updated.join(known, FIRST_LISTENS.key, "left_anti")) as discoveries:
+            warehouse.table(FIRST_LISTENS).upsert(discoveries)
+
+    listens = (
         outline_plays(responses)
         .dropna()
         .distinct()
@@ -143,9 +148,8 @@ def stream_first_listens(
             F.max("played_at_utc").alias("last_played_at"),
             F.count("*").alias("times_listened"),
         )
-        .join(known, FIRST_LISTENS.key, "left_anti")
     )
-    return keep_current(discoveries, warehouse, FIRST_LISTENS, every)
+    return start(listens, warehouse, FIRST_LISTENS.name, handle, every)
 
 
 def stream_trending_artists(

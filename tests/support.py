@@ -4,6 +4,7 @@ import json
 import math
 import os
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -15,9 +16,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from playlog.schemas import INPUTS, PLAY_RECORD
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 CSV_HEADER = ",".join(PLAY_RECORD.names) + "\n"
 
 
+@contextmanager
+def settings(spark, values):
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def data_folder(name):
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 

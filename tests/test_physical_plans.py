@@ -1,28 +1,15 @@
 """The properties of Spark's plans that the jobs rely on when the data is large or skewed."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from playlog.operators.joins import attach
 from playlog.plans import behaviour, dashboards, ingest, modelling, questions, transfers, upkeep
-from tests.support import data_folder
+from tests.support import NO_BROADCAST, data_folder, settings
 
 FUNNELS = "SinglePartition|Broadcast|Cartesian|Python|Pandas"
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-@contextmanager
-def settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
 
 
 @pytest.fixture

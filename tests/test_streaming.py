@@ -17,6 +17,7 @@ from playlog.sources.warehouse import GENRES, PLAYS, SAVED_TRACKS, Warehouse
 from playlog.streaming import ingest, listening, monitoring, runner
 from tests import awkward
 from tests.support import (
+    NO_BROADCAST,
     arrow_table,
     assert_same_rows,
     item,
@@ -24,6 +25,7 @@ from tests.support import (
     poll,
     rows_of,
     run_sql,
+    settings,
     write_inputs,
 )
 
@@ -92,7 +94,7 @@ def outcomes(spark, tmp_path_factory, dying_once):
         expected = run_sql(whole, definition(name))
         return warehouse.table(spec).read().select(*expected.column_names), expected
 
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with settings(spark, NO_BROADCAST), ThreadPoolExecutor(max_workers=5) as pool:
         return {name: pool.submit(run, name) for name in STREAMS}
 
 
