@@ -1,21 +1,31 @@
 """Storing, reusing and overlapping work, in ways that survive the loss of an executor."""
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from playlog.session import is_single_process
+from playlog.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Above 2,000 partitions Spark keeps only average block sizes, and would miss a large folder.
 _FOLDER_SLOTS = 1999
 
+_shipped_to: weakref.WeakSet = weakref.WeakSet()
+_shipping = threading.Lock()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -26,11 +36,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not is_single_process(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="playlog-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = _single_process_folder()
     return f"{shared.rstrip('/')}/playlog/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_process_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="playlog-")).resolve().as_uri()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in tasks, unless it was already submitted as an archive."""
+    package = Path(__file__).parent
+    with _shipping:
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = scratch_folder(spark, "library") + ".zip"
+        files.create_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(files.qualified(spark, path))
+        _shipped_to.add(spark.sparkContext)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
@@ -43,7 +73,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and compute the named aggregates over them in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]

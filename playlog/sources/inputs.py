@@ -49,8 +49,11 @@ def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
     They compress so well that one small file can hold seconds of parsing.
     """
     keys = [name for name in rows.columns if name not in _DOCUMENT_COLUMNS]
-    if keys == rows.columns:
-        return rows
+    return rows if keys == rows.columns else spread_if_small(rows, path, *keys)
+
+
+def spread_if_small(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Deal out the rows read from ``path`` by ``keys`` if the scan would leave cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = files.size_in_bytes(rows.sparkSession, path)
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)

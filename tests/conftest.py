@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.ui.showConsoleProgress": "false",
             # Neither UTC nor the listeners' zone, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
