@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.execution import materialize, materialize_measured
-from playlog.operators.joins import attach
+from playlog.operators.joins import attach, join_in_slices
 from playlog.operators.named_queries import named_genres
 from playlog.operators.ranking import most_first
 from playlog.sources.responses import usable_polls
@@ -17,18 +17,20 @@ _STEPS_PER_WRITE = 3
 def credit_links(responses: DataFrame) -> DataFrame:
     """An edge from every credited artist to themselves and to each artist they share a track with.
 
-    A track's credits are unfolded once, however often it was polled.
+    A track's credits are unfolded once, however often it was polled, and a very long list of them
+    in several tasks.
     """
     credited = F.array_sort(F.array_distinct(F.array_compact("item.track.artists.id")))
-    return (
+    members = materialize(
         usable_polls(responses)
         .select(F.explode("items").alias("item"))
         .select(credited.alias("credited"))
         .distinct()
-        .select(F.explode("credited").alias("source"), "credited")
-        .select("source", F.explode("credited").alias("target"))
-        .distinct()
+        .withColumn("credits", F.sha2(F.to_json("credited"), 256))
+        .select("credits", F.explode("credited").alias("source"))
     )
+    pairs = join_in_slices(members, members.toDF("credits", "target"), ["credits"])
+    return pairs.select("source", "target").distinct()
 
 
 def spread(links: DataFrame, seeds: DataFrame, message: Column) -> DataFrame:

@@ -1,69 +1,150 @@
-"""Scenes: groups of artists that are played back to back more often than chance would have it."""
+"""Scenes: groups of artists that are played back to back more often than chance would have it.
+
+They are found by the Louvain method (Blondel et al., 2008). Nodes move between scenes while that
+raises the weighted modularity. Then each scene becomes one node, and the same is done again.
+"""
+
+import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.execution import materialize, materialize_measured
+from playlog.functions.numbers import or_zero
 from playlog.graphs.edges import undirected
 from playlog.operators.joins import attach
+from playlog.operators.named_queries import named_genres
 from playlog.operators.sessions import transitions
 
-MAX_SWEEPS = 20
-MIN_GAIN = 0.02
+log = logging.getLogger(__name__)
+
+# A level has converged when all moves together would add less than this to the modularity.
+TOLERANCE = 0.002
+LEAD_OVER_GENRES = 0.05
+
+_MOVING_SHARE = 0.8
 
 
-def artist_scenes(
-    activity: DataFrame, min_gain: float = MIN_GAIN, max_sweeps: int = MAX_SWEEPS
-) -> DataFrame:
+def artist_scenes(activity: DataFrame, genres: DataFrame, min_gain: float = TOLERANCE) -> DataFrame:
     """Divide the artists that have transitions into scenes of high weighted modularity.
 
-    Every artist starts alone. In each sweep artists move to the neighbouring scene that gains
-    most, until all moves together would add less than ``min_gain`` to the modularity. Some sit
-    out each sweep, or neighbours would swap places for ever.
+    The result is measured against the grouping by genre. If it is not clearly better, the search
+    is repeated from that grouping, and a warning says if even that leaves no clear lead.
     """
     edges = materialize(undirected(transitions(activity, "artist_id")))
-    artists = edges.groupBy("target").agg(F.sum("weight").alias("strength"))
-    to_self = artists.withColumns({"source": F.col("target"), "weight": F.lit(0)})
-    links, graph = materialize_measured(
-        attach(edges, artists, ["target"]).unionByName(to_self), weight=F.sum("weight")
-    )
-    members = to_self.select("source", "strength", F.col("source").alias("scene"))
-    for sweep in range(max_sweeps if graph["weight"] else 0):
-        moved = _sweep(members, links, graph["weight"], sweep)
-        members, open_moves = materialize_measured(moved, gain=F.sum("gain"))
-        if open_moves["gain"] < min_gain:
-            break
+    artists = edges.groupBy("source").agg(F.sum("weight").alias("strength"))
+    members, modularity = find_scenes(edges, min_gain)
+
+    known = artists.join(named_genres(genres).toDF("source", "genre"), "source", "left")
+    group = F.coalesce(F.concat(F.lit("genre "), "genre"), F.concat(F.lit("artist "), "source"))
+    by_genre = known.select("source", group.alias("scene"))
+    between_genres = _contract(edges, by_genre)
+    wanted = _modularity_of_singletons(between_genres) + LEAD_OVER_GENRES
+    if modularity < wanted:
+        merged, from_genres = find_scenes(materialize(between_genres), min_gain)
+        if from_genres > modularity:
+            members, modularity = _compose(by_genre, merged), from_genres
+        if modularity < wanted:
+            log.warning("the scenes, at modularity %.3f, add little to the genres", modularity)
 
     scenes = members.groupBy("scene").agg(
         F.min("source").alias("scene_id"), F.count("*").alias("scene_size")
     )
-    return attach(members, scenes, ["scene"]).select(
+    return attach(members.join(artists, "source"), scenes, ["scene"]).select(
         F.col("source").alias("artist_id"), "strength", "scene_id", "scene_size"
     )
 
 
-def _sweep(members: DataFrame, links: DataFrame, total_weight: int, sweep: int) -> DataFrame:
-    """Move most artists to their best scene, noting the modularity that each move would gain.
+def find_scenes(edges: DataFrame, min_gain: float = TOLERANCE) -> tuple[DataFrame, float]:
+    """The ``scene`` of each ``source`` in stored, symmetric edges, and the modularity reached."""
+    members, modularity, has_merged = _move_nodes(edges, min_gain)
+    if not has_merged:
+        return members, modularity
+    merged, modularity = find_scenes(materialize(_contract(edges, members)), min_gain)
+    return materialize(_compose(members, merged)), modularity
+
+
+def _move_nodes(edges: DataFrame, min_gain: float) -> tuple[DataFrame, float, bool]:
+    """One level: every node starts alone, and nodes move until next to nothing is left to gain.
 
-    Every link offers the scene of its source to its target, whose ``strength`` it carries. An
-    artist's weightless link to itself offers the scene that it is in.
+    Moves made at the same time can undo each other, so some nodes sit out each sweep. A sweep
+    counts only if the modularity is measured to rise; otherwise it is redone with fewer moves.
+    """
+    is_loop = F.col("source") == F.col("target")
+    nodes = edges.groupBy("target").agg(
+        F.sum("weight").alias("strength"),
+        or_zero(F.sum(F.when(is_loop, F.col("weight")))).alias("weight"),
+    )
+    loops = nodes.withColumn("source", F.col("target"))
+    links, graph = materialize_measured(
+        attach(edges.where(~is_loop), nodes.drop("weight"), ["target"]).unionByName(loops),
+        weight=F.coalesce(F.sum("weight"), F.lit(1)),
+    )
+    alone = links.where(is_loop).withColumn("scene", F.col("source"))
+    members, state = _weigh_moves(alone, links, graph["weight"])
+
+    share, at_start = _MOVING_SHARE, state["modularity"]
+    for sweep in count():
+        if state["gain"] < min_gain or share * state["movers"] < 0.1:
+            break
+        draw = F.pmod(F.xxhash64(F.lit(sweep), "source"), F.lit(2**32)) / 2**32
+        scene = F.when(draw < share, F.col("best_scene")).otherwise(F.col("scene"))
+        moved, reached = _weigh_moves(members.withColumn("scene", scene), links, graph["weight"])
+        if reached["modularity"] > state["modularity"]:
+            members, state = moved, reached
+        else:
+            share *= _MOVING_SHARE
+    return members.select("source", "scene"), state["modularity"], state["modularity"] > at_start
+
+
+def _weigh_moves(members: DataFrame, links: DataFrame, total: int) -> tuple[DataFrame, dict]:
+    """Add each node's ``best_scene``, and measure the ``modularity`` and the open ``gain``.
+
+    Every link offers the scene of its source to its target, whose ``strength`` it carries. A
+    node's link to itself offers the scene that it is in, and holds the weight inside the node.
     """
     totals = members.groupBy("scene").agg(F.sum("strength").alias("scene_strength"))
     placed = attach(members.select("source", "scene"), totals, ["scene"])
-    to_self = F.col("source") == F.col("target")
+    is_loop = F.col("source") == F.col("target")
     options = (
         attach(links, placed, ["source"])
         .groupBy("target", "strength", "scene", "scene_strength")
-        .agg(F.sum("weight").alias("weight"), F.bool_or(to_self).alias("is_home"))
+        .agg(F.sum("weight").alias("weight"), F.sum(F.when(is_loop, F.col("weight"))).alias("loop"))
     )
-    is_home, strength = F.col("is_home"), F.col("strength")
-    others = F.col("scene_strength") - F.when(is_home, strength).otherwise(0)
-    fit = F.col("weight") - strength * (others / total_weight)
-    option = F.struct(fit.alias("fit"), is_home, "scene")
+    is_home, strength = F.col("loop").isNotNull(), F.col("strength")
+    excess = F.col("weight") - strength * (F.col("scene_strength") / total)
+    fit = excess - or_zero(F.col("loop") - strength * (strength / total))
+    option = F.struct(fit.alias("fit"), is_home.alias("is_home"), "scene")
     best, home = F.max(option), F.max(F.when(is_home, option))
-    moving_percent = max(50, 90 - 3 * sweep)
-    may_move = F.pmod(F.xxhash64(F.lit(sweep), "target"), F.lit(100)) < moving_percent
-    return options.groupBy(F.col("target").alias("source"), "strength").agg(
-        F.when(may_move, best["scene"]).otherwise(home["scene"]).alias("scene"),
-        ((best["fit"] - home["fit"]) * 2 / total_weight).alias("gain"),
+    weighed = options.groupBy(F.col("target").alias("source"), "strength").agg(
+        home["scene"].alias("scene"),
+        best["scene"].alias("best_scene"),
+        ((best["fit"] - home["fit"]) * 2 / total).alias("gain"),
+        (F.sum(F.when(is_home, excess)) / total).alias("modularity"),
     )
+    sums = {name: or_zero(F.sum(name)) for name in ("gain", "modularity")}
+    return materialize_measured(weighed, movers=F.count_if(F.col("gain") > 0), **sums)
+
+
+def _contract(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The edges between scenes. Those within a scene become a loop."""
+    for end in ("source", "target"):
+        scenes = members.select(F.col("source").alias(end), "scene")
+        edges = attach(edges, scenes, [end]).drop(end).withColumnRenamed("scene", end)
+    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+
+def _compose(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """Give each member the scene that its own scene was merged into."""
+    larger = attach(members, merged.toDF("scene", "larger"), ["scene"])
+    return larger.select("source", F.col("larger").alias("scene"))
+
+
+def _modularity_of_singletons(edges: DataFrame) -> float:
+    inside = F.when(F.col("source") == F.col("target"), F.col("weight"))
+    nodes = edges.groupBy("source").agg(F.sum("weight").alias("all"), F.sum(inside).alias("inside"))
+    total, within, squares = nodes.agg(
+        F.sum("all"), or_zero(F.sum("inside")), F.sum(F.pow("all", 2))
+    ).first()
+    return within / total - squares / total**2 if total else 0.0

@@ -1,16 +1,19 @@
 """Each artist's closest artists by the overlap of their audiences, computed exactly.
 
-The overlaps are the product of the listener-by-artist matrix with itself. Artists are hashed into
-blocks, and each task multiplies one *tile* of two blocks and sends on only each artist's best few
-partners. Pairs of artists are only ever counted inside a task. What is shuffled is each artist of
-a listener once per block that the listener touches, and a listener or an artist who touches
-everything is spread over many tiles.
+The overlaps are the product of the listener-by-artist matrix with itself. Artists are put into
+blocks by the size of their audience, and each task multiplies one *tile* of two blocks and sends on
+only each artist's best few partners. Pairs of artists are only ever counted inside a task.
+
+Neighbouring blocks go first, which gives every artist a score to beat. No similarity exceeds the
+ratio of the two audiences, so an artist joins a distant tile only if that ratio could still matter
+to them or to someone in the other block.
 """
 
 import math
+from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.execution import materialize
@@ -49,8 +52,27 @@ def similar_artists(
     heard = materialize(tastes(activity).where(F.col("audience") >= min_shared))
     listeners, terms = _workload(heard, set_aside=min_shared - 1)
     blocks = max(_MIN_BLOCKS, math.ceil(math.sqrt(terms / terms_per_tile)))
-    tiles = _tiles(heard, blocks, max(listeners, 1) * listeners_per_tile)
+    placed = _in_blocks(heard, blocks)
+    distance = F.abs(F.col("block") - F.col("other"))
+
+    def overlaps(artists: DataFrame, wanted: Column) -> DataFrame:
+        tiles = _tiles(artists, wanted, max(listeners, 1) * listeners_per_tile)
+        return _overlaps(tiles, blocks, min_shared, limit)
+
+    def closest(pairs: DataFrame) -> DataFrame:
+        return top_n(pairs, ["artist_id"], most_first("similarity", "similar_artist_id"), limit)
+
+    nearby = materialize(closest(overlaps(placed.withColumn("to_beat", F.lit(0.0)), distance <= 1)))
+    last = nearby.where(F.col("rank") == limit).select("artist_id", "similarity")
+    informed = attach(placed, last.toDF("artist_id", "to_beat"), ["artist_id"], "left").fillna(0.0)
+    at_best = F.least("audience", "other_largest") / F.greatest("audience", "other_smallest")
+    distant = overlaps(informed, (distance > 1) & (at_best >= F.least("to_beat", "other_to_beat")))
+    return closest(nearby.drop("rank").unionByName(distant)).select(
+        "artist_id", "rank", "similar_artist_id", "shared_listeners", "similarity"
+    )
 
+
+def _overlaps(tiles: DataFrame, blocks: int, min_shared: int, limit: int) -> DataFrame:
     def multiply(tile: pd.DataFrame) -> pd.DataFrame:
         if tile["shards"].iat[0] > 1:
             return overlap_tile.shared_listeners(tile, min_shared=1, limit=None)
@@ -59,7 +81,7 @@ def similar_artists(
     # Tiles are dealt out to tasks in turn; hashing so few would give some tasks several.
     tile_number = F.shiftright(F.col("column") * (F.col("column") + 1), 1) + F.col("row")
     shared = F.col("shared_listeners")
-    overlaps = (
+    return (
         tiles.withColumn("task", tile_number + F.col("shard"))
         .repartitionById(blocks * (blocks + 1) // 2, "task")
         .groupBy("task", "shard")
@@ -69,8 +91,6 @@ def similar_artists(
         .where(shared >= min_shared)
         .withColumn("similarity", shared / (F.col("both_audiences") - shared))
     )
-    closest = top_n(overlaps, ["artist_id"], most_first("similarity", "similar_artist_id"), limit)
-    return closest.select("artist_id", "rank", "similar_artist_id", shared, "similarity")
 
 
 def _workload(heard: DataFrame, set_aside: int) -> tuple[int, float]:
@@ -81,19 +101,41 @@ def _workload(heard: DataFrame, set_aside: int) -> tuple[int, float]:
     return listeners, max(terms - sum(row["terms"] for row in widest), 0)
 
 
-def _tiles(heard: DataFrame, blocks: int, reach_per_shard: int) -> DataFrame:
-    """Send each listener's artists to the tiles in which that listener has both blocks.
+def _in_blocks(heard: DataFrame, blocks: int) -> DataFrame:
+    """Add a ``block`` that rises with the audience, such that all blocks have about as many rows.
+
+    Audiences fall into at most 128 classes by size, and a class is spread over its blocks by hash.
+    """
+    size_class = F.floor(2 * F.log2("audience")).cast("int")
+    counts = dict(heard.groupBy(size_class).count().collect())
+    rows = [counts.get(number, 0) for number in range(max(counts, default=0) + 1)]
+    starts = F.lit([blocks * before / max(sum(rows), 1) for before in accumulate(rows, initial=0)])
+    within = F.pmod(F.hash("artist_id"), F.lit(2**20)) / 2**20
+    place = starts[size_class] + within * (starts[size_class + 1] - starts[size_class])
+    return heard.withColumn("block", F.floor(place).cast("int"))
+
+
+def _tiles(placed: DataFrame, wanted: Column, reach_per_shard: int) -> DataFrame:
+    """Send each listener's artists to the ``wanted`` tiles in which that listener has both blocks.
 
     A tile of two widely played blocks is split into shards by listener, whose counts are added up
     afterwards. Its size is estimated from how many listeners each of its blocks reaches.
     """
-    placed = heard.withColumn("block", F.pmod(F.hash("artist_id"), F.lit(blocks)))
-    touched = placed.select("listener_id", "block").distinct()
-    reach = touched.groupBy("block").agg(F.count("*").cast("double").alias("reach"))
-    partners = attach(touched, reach, ["block"]).toDF("listener_id", "other", "other_reach")
+    others = materialize(
+        placed.groupBy(F.col("block").alias("other")).agg(
+            F.count_distinct("listener_id").cast("double").alias("other_reach"),
+            F.min("audience").alias("other_smallest"),
+            F.max("audience").alias("other_largest"),
+            F.min("to_beat").alias("other_to_beat"),
+        )
+    )
+    touched = placed.select("listener_id", F.col("block").alias("other")).distinct()
+    reach = others.select("other", "other_reach").toDF("block", "reach")
+    partners = attach(touched, others, ["other"])
     shards = F.ceil(F.col("reach") * F.col("other_reach") / reach_per_shard)
-    return attach(attach(placed, reach, ["block"]), partners, ["listener_id"]).select(
-        *placed.columns,
+    copies = attach(attach(placed, reach, ["block"]), partners, ["listener_id"]).where(wanted)
+    return copies.select(
+        *placed.drop("to_beat").columns,
         F.least("block", "other").alias("row"),
         F.greatest("block", "other").alias("column"),
         shards.cast("int").alias("shards"),

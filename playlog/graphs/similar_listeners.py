@@ -1,8 +1,9 @@
 """Pairs of listeners with much the same artists, found by prefix filtering.
 
 Every taste is ordered from its rarest artist to its most popular. Two tastes can only overlap
-enough if their first shared artists come early in both, with enough artists left after them. So
-listeners meet through their rare artists only, and the stars that everyone plays link nobody.
+enough if their first two shared artists come early in both, with enough artists left after them.
+Listeners meet through a single artist only if that artist's audience is small for their taste.
+Through a popular artist they meet only together with a second one. No pair is missed.
 """
 
 from fractions import Fraction
@@ -10,15 +11,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.execution import materialize
+from playlog.execution import materialize, together
 from playlog.graphs.similar_artists import tastes
-from playlog.operators.joins import attach
+from playlog.operators.joins import attach, join_in_slices, stack
 from playlog.operators.ranking import number_rows
 
 MIN_SIMILARITY = Fraction(1, 5)
 MIN_ARTISTS = 10
 
-_LISTENERS_PER_SLICE = 200
+# An artist is popular for a taste if their audience is more than this many times its size.
+_POPULAR = 2
 _BLOCKS_PER_AUDIENCE = 16
 _PAIR = ["listener_id", "other_id", "both_sizes"]
 
@@ -79,33 +81,65 @@ def _candidates(ordered: DataFrame, similarity: Fraction, min_artists: int) -> D
     """
     # Two early matches are demanded wherever a single shared artist could not be enough.
     early = 2 if Fraction(1, 2 * min_artists - 1) < similarity else 1
-    size, at_most = F.col("size"), F.col("rest") + early
-    slices = F.ceil(F.col("audience") / _LISTENERS_PER_SLICE)
-    smaller = ordered.where(_is_enough(at_most, size * 2, similarity)).withColumn(
-        "slice", F.pmod(F.xxhash64("listener_id"), slices)
-    )
-    smallest_partner = F.greatest(F.least(at_most, size), F.lit(min_artists))
-    larger = ordered.where(_is_enough(at_most, size + smallest_partner, similarity)).select(
-        "artist_id",
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-        F.col("listener_id").alias("other_id"),
-        size.alias("other_size"),
-        F.col("rest").alias("other_rest"),
+    size, audience = F.col("size"), F.col("audience")
+
+    def leaves_enough(taken: int, as_smaller: bool) -> Column:
+        """Whether an artist can be the ``taken``-th that a taste shares with any partner."""
+        at_most = F.col("rest") + taken
+        partner = size if as_smaller else F.greatest(F.least(at_most, size), F.lit(min_artists))
+        return _is_enough(at_most, size + partner, similarity)
+
+    def with_later_artists(rows: DataFrame, as_smaller: bool) -> DataFrame:
+        later = rows.select("listener_id", "artist_id", "rest").toDF("listener_id", "next", "after")
+        pairs = attach(rows.where(leaves_enough(1, as_smaller)), later, ["listener_id"])
+        return materialize(pairs.where(F.col("after") < F.col("rest")))
+
+    def meet(smaller: DataFrame, larger: DataFrame, *on: str) -> DataFrame:
+        renamed = {"listener_id": "other_id", "size": "other_size", "rest": "other_rest"}
+        others = larger.select(*on, *renamed).withColumnsRenamed(renamed)
+        return join_in_slices(smaller, others, on)
+
+    # The smaller taste decides what is popular. The larger must be ready for any partner's view.
+    is_popular = (audience > _POPULAR * size) & (early == 2)
+    smallest_partner = F.floor(size * similarity.numerator / similarity.denominator)
+    may_be_popular = (audience > _POPULAR * smallest_partner) & (early == 2)
+    smaller, larger = (ordered.where(leaves_enough(early, side)) for side in (True, False))
+    by_one, by_two = together(
+        ordered.sparkSession,
+        lambda: meet(smaller.where(~is_popular), larger.where(~is_popular), "artist_id"),
+        lambda: meet(
+            with_later_artists(smaller.where(is_popular), as_smaller=True),
+            with_later_artists(larger.where(may_be_popular), as_smaller=False),
+            "artist_id",
+            "next",
+        ),
     )
+
     in_order = (size < F.col("other_size")) | (
         (size == F.col("other_size")) & (F.col("listener_id") < F.col("other_id"))
     )
     room, both_sizes = F.least("rest", "other_rest"), F.col("both_sizes")
-    return (
-        smaller.join(larger.hint("merge"), ["artist_id", "slice"])
+    is_single = F.col("next").isNull()
+
+    def after_counted(value: Column) -> Column:
+        """Only matches of single artists are counted here; the popular ones follow them."""
+        return F.coalesce(F.min(F.when(is_single, value)), F.max(value) + 1)
+
+    has_popular = smaller.where(is_popular).select("listener_id", F.lit(1).alias("hope")).distinct()
+    pairs = (
+        stack(by_one, by_two)
         .withColumn("both_sizes", size + F.col("other_size"))
         .where(in_order & _is_enough(room + early, both_sizes, similarity))
         .groupBy(*_PAIR)
         .agg(
-            F.count("*").alias("matches"),
-            F.min(room).alias("room"),
-            F.min("rest").alias("unchecked"),
+            F.count_if(is_single).alias("matches"),
+            after_counted(room).alias("room"),
+            after_counted(F.col("rest")).alias("unchecked"),
         )
-        .where(F.col("matches") >= early)
         .where(_is_enough(F.col("matches") + F.col("room"), both_sizes, similarity))
     )
+    return (
+        attach(pairs, has_popular, ["listener_id"], "left")
+        .where((F.col("matches") >= early) | F.col("hope").isNotNull())
+        .drop("hope")
+    )

@@ -1,22 +1,23 @@
-"""Grouping listeners by their mix of genres."""
+"""Grouping listeners by their mix of genres.
+
+This is k-means on the sparse table of (listener, genre) shares. The centres are a table too, with
+one row per genre, so no number of genres is too large and no profile is ever made dense.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.execution import materialize, materialize_measured
+from playlog.functions.numbers import or_zero
 from playlog.operators.joins import attach
 from playlog.operators.named_queries import genre_plays
-from playlog.operators.ranking import number_rows
-from playlog.schemas import record
+from playlog.operators.ranking import top_n
 
 CLUSTERS = 8
-# K-means broadcasts its centres. Beyond this many genres, some share a coordinate while fitting.
-MAX_COORDINATES = 2**16
-MAX_ITERATIONS = 40
-_ATTEMPTS = 5
-_GENRE_BLOCKS = 64
+# The fit ends once at most this share of the listeners is nearer to another centre.
+MAX_MISPLACED = 0.02
+
+_ROUNDING = 1e-12
 
 
 def genre_profiles(activity: DataFrame, genres: DataFrame) -> DataFrame:
@@ -28,67 +29,92 @@ def genre_profiles(activity: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def taste_clusters(activity: DataFrame, genres: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Each listener's k-means cluster, top genre and distance from their cluster's mean profile."""
-    profiles = materialize(genre_profiles(activity, genres))
-    assigned = _assign(profiles, clusters)
-    members = attach(profiles, assigned, ["listener_id"])
+    """Each listener's cluster, top genre and distance from their cluster's mean profile.
 
-    sums = members.groupBy("cluster", "genre").agg(F.sum("share").alias("sum"))
-    centres = attach(sums, assigned.groupBy("cluster").count(), ["cluster"]).select(
-        "cluster", "genre", (F.col("sum") / F.col("count")).alias("centre")
-    )
-    share, centre = F.col("share"), F.col("centre")
-    # Start from the distance of an empty profile, and correct it for the genres that were played.
-    from_empty = centres.groupBy("cluster").agg(F.sum(centre * centre).alias("from_empty"))
-    listeners = (
-        attach(members, centres, ["cluster", "genre"])
-        .groupBy("listener_id", "cluster")
-        .agg(
-            F.min(F.struct(-share, "genre"))["genre"].alias("top_genre"),
-            F.sum(share * (share - 2 * centre)).alias("correction"),
+    The fit goes on until it has measured that few listeners are misplaced, and that a cluster is
+    empty only for lack of distinct profiles. Every step lowers the sum of squares, so it ends.
+    """
+    profiles = materialize(genre_profiles(activity, genres))
+    listeners = materialize(
+        profiles.groupBy("listener_id").agg(
+            F.min(F.struct(-F.col("share"), "genre"))["genre"].alias("top_genre"),
+            F.sum(F.pow("share", 2)).alias("norm"),
+            F.bit_xor(F.xxhash64("genre", "share")).alias("profile"),
         )
     )
-    squared = F.greatest(F.round(F.col("from_empty") + F.col("correction"), 14), F.lit(0.0))
-    return attach(listeners, from_empty, ["cluster"]).select(
-        "listener_id", "top_genre", "cluster", F.sqrt(squared).alias("distance")
-    )
+    profiles = materialize(attach(profiles, listeners, ["listener_id"]))
+    seeds = _seeds(listeners, clusters)
+    seed_number = F.array_position(F.lit(seeds).cast("array<long>"), F.col("listener_id")) - 1
+    members = listeners.select("listener_id", seed_number.cast("int").alias("cluster"))
+    sizes = [1] * max(len(seeds), 1)
+
+    while True:
+        placed, sizes_next, misplaced = _place(attach(profiles, members, ["listener_id"]), sizes)
+        if not all(sizes):
+            stray = placed.orderBy(F.desc("squared"), "listener_id").first()
+            if stray.squared > _ROUNDING:
+                members, sizes = _restart_empty_cluster(placed, sizes, stray.profile, stray.cluster)
+                continue
+        if misplaced <= MAX_MISPLACED * sum(sizes) and sum(sizes) >= sum(sizes_next):
+            distance = F.sqrt(F.greatest(F.round("squared", 14), F.lit(0.0))).alias("distance")
+            return placed.select("listener_id", "top_genre", "cluster", distance)
+        members, sizes = placed.select("listener_id", F.col("nearest").alias("cluster")), sizes_next
+
 
+def _seeds(listeners: DataFrame, clusters: int) -> list[int]:
+    """Listeners with distinct profiles, and as far as possible different, popular top genres."""
+    distinct = listeners.groupBy("top_genre", "profile").agg(F.min("listener_id").alias("seed"))
+    leading = top_n(distinct, ["top_genre"], ["profile"], clusters)
+    ranked = attach(leading, listeners.groupBy("top_genre").count(), ["top_genre"])
+    return [row.seed for row in ranked.orderBy("rank", F.desc("count"), "seed").take(clusters)]
 
-def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """``listener_id`` and ``cluster``. A fit that needlessly leaves a cluster empty is redone."""
-    block = F.pmod(F.hash("genre"), F.lit(_GENRE_BLOCKS))
-    numbered, vocabulary = materialize_measured(
-        number_rows(profiles.select("genre").distinct(), "number", [], block, ["genre"]),
-        size=F.count("*"),
+
+def _place(shares: DataFrame, sizes: list[int]) -> tuple[DataFrame, list[int], int]:
+    """Find each listener's ``nearest`` centre and ``squared`` distance from their own.
+
+    Also returns how many listeners each centre is nearest to, and how many would have to move.
+    """
+    share, cluster, numbers = F.col("share"), F.col("cluster"), range(len(sizes))
+    names = [f"centre_{number}" for number in numbers]
+
+    def mean(number: int) -> Column:
+        return or_zero(F.sum(F.when(cluster == number, share))) / max(sizes[number], 1)
+
+    centres, norms = materialize_measured(
+        shares.groupBy("genre").agg(*[mean(number).alias(names[number]) for number in numbers]),
+        **{name: or_zero(F.sum(F.pow(name, 2))) for name in names},
     )
-    if not vocabulary["size"]:
-        return profiles.select("listener_id", F.lit(0).alias("cluster"))
-    size = min(vocabulary["size"], MAX_COORDINATES)
-    entries = F.sort_array(F.collect_list(F.struct("index", "share")))
-    vectors = materialize(
-        attach(profiles, numbered, ["genre"])
-        .groupBy("listener_id", (F.col("number") % size).alias("index"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("listener_id")
-        .agg(_sparse_vector(size, entries["index"], entries["share"]).alias("features"))
+    products = [F.sum(share * F.col(name)).alias(name) for name in names]
+    squares = F.array(
+        *[
+            F.when(F.lit(size > 0), F.col("norm") - 2 * F.col(name) + norms[name])
+            for name, size in zip(names, sizes)
+        ]
     )
-    # The block solver fails if there are fewer distinct profiles than clusters.
-    estimator = KMeans(k=clusters, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster")
-    for attempt in range(1, _ATTEMPTS + 1):
-        model = estimator.setSeed(attempt).setInitSteps(2 * attempt).fit(vectors)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == clusters or used == vectors.select("features").distinct().count():
-            break
-    return materialize(model.transform(vectors).drop("features"))
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Spark has no function that builds a sparse vector, but its JSON reader can."""
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        indices.alias("indices"),
-        values.alias("values"),
+    own, least = F.get("squares", cluster), F.array_min("squares")
+    nearest = F.when(own <= least + _ROUNDING, cluster).otherwise(
+        (F.array_position("squares", least) - 1).cast("int")
     )
-    text = F.to_json(F.struct(stored.alias("vector")))
-    return F.from_json(text, record(vector=VectorUDT()))["vector"]
+    listener = ["listener_id", "top_genre", "profile", "cluster"]
+    placed, counts = materialize_measured(
+        attach(shares, centres, ["genre"])
+        .groupBy(*listener, "norm")
+        .agg(*products)
+        .withColumn("squares", squares)
+        .select(*listener, nearest.alias("nearest"), own.alias("squared")),
+        misplaced=F.count_if(F.col("nearest") != cluster),
+        **{names[number]: F.count_if(F.col("nearest") == number) for number in numbers},
+    )
+    return placed, [counts[name] for name in names], counts["misplaced"]
+
+
+def _restart_empty_cluster(
+    placed: DataFrame, sizes: list[int], profile: int, cluster: int
+) -> tuple[DataFrame, list[int]]:
+    """Move the listeners with one ``profile`` from their ``cluster`` to the first empty one."""
+    moves = (F.col("profile") == profile) & (F.col("cluster") == cluster)
+    empty, sizes = sizes.index(0), list(sizes)
+    sizes[empty] = placed.where(moves).count()
+    sizes[cluster] -= sizes[empty]
+    moved = F.when(moves, empty).otherwise(F.col("cluster")).alias("cluster")
+    return placed.select("listener_id", moved), sizes

@@ -2,55 +2,55 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.execution import materialize_measured
-from playlog.learning.linear import fit_amount
-from playlog.operators.models import on_local_dates
+from playlog.functions.numbers import or_zero
+from playlog.learning.linear import REGULARIZATION, fit_amount
 
 HISTORY_WEEKS = 8
-TRAINING_WEEKS = 26
-MIN_EXAMPLES = 50
+# The pull towards the plain mean is worth this many examples.
+PRIOR_EXAMPLES = 50
 
 
 def forecast_listening(activity: DataFrame, week_start: date) -> DataFrame:
     """Forecast the seven days from ``week_start`` for everyone who listened in the weeks before.
 
-    One regression, shared by all listeners, learns from earlier weeks how a week follows from the
-    eight before it. With too few of those to learn from, the forecast is their mean.
+    One ridge regression, shared by all listeners, learns from all earlier weeks how a week departs
+    from the mean of the eight before it. The fewer such weeks there are, the closer the forecast
+    stays to that mean.
     """
-    weeks = HISTORY_WEEKS + TRAINING_WEEKS
-    span = week_start - timedelta(weeks=weeks), week_start + timedelta(days=6)
-    weeks_ago = F.floor(F.datediff(F.lit(span[1]), "played_date") / 7)
-    series = F.array(*[F.count_if(F.col("weeks_ago") == ago) for ago in range(weeks + 1)])
+    week_end = week_start + timedelta(days=6)
+    weeks_ago = F.floor(F.datediff(F.lit(week_end), "played_date") / 7).alias("weeks_ago")
+    lags = F.sequence(F.lit(0), F.least("weeks_ago", F.lit(HISTORY_WEEKS)))
+    is_past = F.col("weeks_ago") > 0
+
+    def plays_at(lag: int) -> Column:
+        return or_zero(F.sum(F.when(F.col("lag") == lag, F.col("count")))).alias(f"lag_{lag}")
 
-    history, is_past = F.col("history"), F.col("weeks_ago") > 0
-    earlier_weeks = [history[index] for index in range(HISTORY_WEEKS)]
     examples, counts = materialize_measured(
-        on_local_dates(activity, *span)
-        .withColumn("weeks_ago", weeks_ago)
-        .groupBy("listener_id")
-        .agg(series.alias("series"))
-        .select("*", F.posexplode(F.slice("series", 1, TRAINING_WEEKS + 1)))
-        .select(
-            "listener_id",
-            F.col("pos").alias("weeks_ago"),
-            F.col("col").alias("actual_plays"),
-            F.slice("series", F.col("pos") + 2, HISTORY_WEEKS).alias("history"),
-        )
-        .where(F.array_max(history) > 0),
+        activity.where(F.col("played_date") <= week_end)
+        .groupBy("listener_id", weeks_ago)
+        .count()
+        .withColumn("lag", F.explode(lags))
+        .groupBy("listener_id", (F.col("weeks_ago") - F.col("lag")).alias("weeks_ago"))
+        .agg(*map(plays_at, range(HISTORY_WEEKS + 1)), F.max("lag").alias("longest_lag"))
+        .where(F.col("longest_lag") > 0),
         past=F.count_if(is_past),
     )
 
+    actual, *earlier_weeks = (F.col(f"lag_{lag}") for lag in range(HISTORY_WEEKS + 1))
     forecast = mean = sum(earlier_weeks) / HISTORY_WEEKS
-    if counts["past"] >= MIN_EXAMPLES:
+    if counts["past"]:
         # Busy listeners vary more; unweighted, a few of them would decide the whole fit.
         weight = 1 / (1 + mean)
-        forecast = fit_amount(examples.where(is_past), earlier_weeks, F.col("actual_plays"), weight)
+        penalty = REGULARIZATION + PRIOR_EXAMPLES / counts["past"]
+        past = examples.where(is_past)
+        forecast += fit_amount(past, earlier_weeks, actual - mean, weight, penalty)
     return examples.where(~is_past).select(
         "listener_id",
-        history[0].alias("previous_plays"),
-        "actual_plays",
+        earlier_weeks[0].alias("previous_plays"),
+        actual.alias("actual_plays"),
         F.greatest(forecast, F.lit(0.0)).alias("forecast_plays"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REGULARIZATION = 1e-3
-MAX_ITERATIONS = 15
+MAX_ITERATIONS = 100
 TOLERANCE = 1e-2
 
 
@@ -27,6 +27,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
     """The chance of ``label`` as an expression of ``features``, by logistic regression.
 
     Without examples of both labels there is nothing to tell apart, and the chance is a constant.
+    A fit that does not converge raises an error.
     """
     total, positive = examples.agg(F.count("*"), F.count_if(label)).first()
     if positive in (0, total):
@@ -36,13 +37,15 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
         family="binomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
     model = estimator.fit(_training_set(examples, features, label))
+    if model.summary.numIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the regression did not converge in {MAX_ITERATIONS} iterations")
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
 
 def fit_amount(
-    examples: DataFrame, features: Sequence[Column], label: Column, weight: Column
+    examples: DataFrame, features: Sequence[Column], label: Column, weight: Column, penalty: float
 ) -> Column:
-    """``label`` as an expression of ``features``, by weighted least squares in a single pass."""
-    estimator = LinearRegression(regParam=REGULARIZATION, solver="normal", weightCol="weight")
+    """``label`` as a weighted sum of ``features``, by ridge regression in a single pass."""
+    estimator = LinearRegression(regParam=penalty, solver="normal", weightCol="weight")
     model = estimator.fit(_training_set(examples.withColumn("weight", weight), features, label))
     return _weighted_sum(features, model.coefficients, model.intercept)

@@ -1,22 +1,23 @@
-"""Recommending unheard artists from what listeners play next to the artists one already has."""
+"""Recommending unheard artists from the scenes in which a listener is at home."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.execution import materialize, materialize_measured
+from playlog.execution import materialize, materialize_measured, together
 from playlog.functions.times import time_literal
 from playlog.graphs.edges import undirected
+from playlog.graphs.scenes import find_scenes
 from playlog.operators.joins import attach
-from playlog.operators.ranking import most_first, number_rows, top_n
+from playlog.operators.ranking import most_first, number_in_order, top_n
 from playlog.operators.sessions import transitions
 
 RECOMMENDATIONS = 10
-NEIGHBOURS = 15
 
 _PAIR = ["listener_id", "artist_id"]
-_BLOCKS_PER_AUDIENCE = 64
+_PLACES_PER_ROW = 1024
 
 
 def recommend_artists(
@@ -24,62 +25,55 @@ def recommend_artists(
 ) -> DataFrame:
     """``limit`` artists for each listener that they had not played by ``cutoff``, or all there are.
 
-    The model is nearest-neighbour: each artist vouches for those most often played next to them,
-    the more strongly the more the listener plays them and the wider the neighbour's audience. All
-    other artists score zero and follow in order of popularity, so no listener is left short.
+    Scenes are learned from all transitions between artists. The score is the chance that a listener
+    picks an artist next: half of the time they pick by audience from one of their own scenes, and
+    otherwise by audience from all artists.
+
+    Within a scene, all listeners rank the artists alike. So the best ones are found exactly at the
+    top of their scenes' charts and the overall one, without scoring the whole catalogue.
     """
     past = activity.where(F.col("played_at_utc") < time_literal(cutoff))
-    heard = materialize(past.where(F.col("artist_id").isNotNull()).groupBy(*_PAIR).count())
+    (heard, size), (scenes, _) = together(
+        activity.sparkSession,
+        lambda: materialize_measured(past.select(*_PAIR).dropna().distinct(), rows=F.count("*")),
+        lambda: find_scenes(materialize(undirected(transitions(past, "artist_id")))),
+    )
     audiences = heard.groupBy("artist_id").agg(F.count("*").alias("audience"))
-    scored = (
-        attach(heard, _neighbours(past, audiences), ["artist_id"])
-        .groupBy("listener_id", F.col("target").alias("artist_id"))
-        .agg(F.round(F.sum(F.sqrt("count") * F.col("affinity")), 9).alias("score"))
-        .join(heard, _PAIR, "left_anti")
+    in_scenes = audiences.join(scenes.toDF("artist_id", "scene"), "artist_id")
+    totals = in_scenes.groupBy("scene").agg(F.sum("audience").alias("scene_audience"))
+    in_scenes = attach(in_scenes, totals, ["scene"])
+    by_scene, overall = together(
+        activity.sparkSession,
+        lambda: _best_unheard(heard, in_scenes, ["scene"], limit),
+        lambda: _best_unheard(heard, audiences, [], limit),
     )
-    vouched = materialize(top_n(scored, ["listener_id"], most_first("score", "artist_id"), limit))
 
-    held = heard.select(*_PAIR).unionByName(vouched.drop("score"), allowMissingColumns=True)
-    short, shortage = materialize_measured(
-        held.groupBy("listener_id")
-        .agg(F.count("rank").alias("found"), F.count_if(F.col("rank").isNull()).alias("heard"))
-        .where(F.col("found") < limit),
-        listeners=F.count("*"),
+    anywhere = F.col("audience") / max(size["rows"], 1)
+    at_home = F.col("heard") / F.col("count") * F.col("audience") / F.col("scene_audience")
+    candidates = (
+        attach(by_scene, heard.groupBy("listener_id").count(), ["listener_id"])
+        .select(*_PAIR, (anywhere + at_home).alias("score"))
+        .unionByName(overall.select(*_PAIR, anywhere.alias("score")))
+        .groupBy(*_PAIR)
+        .agg((F.max("score") / 2).alias("score"))
     )
-    columns = ["listener_id", "rank", "artist_id", "score"]
-    if not shortage["listeners"]:
-        return vouched.select(*columns)
-    popular = _popular_unheard(short, audiences, held, limit)
-    return vouched.select(*columns).unionByName(popular.select(*columns))
-
+    best = top_n(candidates, ["listener_id"], most_first("score", "artist_id"), limit)
+    return best.select("listener_id", "rank", "artist_id", "score")
 
-def _neighbours(activity: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Each artist's nearest artists (``target``), and how strongly it vouches for them."""
-    edges = undirected(transitions(activity, "artist_id"))
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    weighed = attach(edges, totals, ["source"])
-    weighed = attach(weighed, audiences.toDF("target", "audience"), ["target"])
-    affinity = (F.col("weight") / F.col("total") * F.sqrt("audience")).alias("affinity")
-    affinities = weighed.select(F.col("source").alias("artist_id"), "target", affinity)
-    return top_n(affinities, ["artist_id"], most_first("affinity", "target"), NEIGHBOURS)
 
+def _best_unheard(heard: DataFrame, artists: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+    """The unheard artists at the top of each chart in which a listener has heard any.
 
-def _popular_unheard(
-    short: DataFrame, audiences: DataFrame, held: DataFrame, limit: int
-) -> DataFrame:
-    """Fill short lists from the chart of all artists.
-
-    A listener who has heard ``n`` artists finds enough others in its first ``n + limit`` places.
+    Someone who has ``heard`` n of a chart finds enough others in its first n + ``limit`` places.
     """
-    spread = F.pmod(F.hash("artist_id"), F.lit(_BLOCKS_PER_AUDIENCE))
-    block = spread - F.col("audience") * _BLOCKS_PER_AUDIENCE
-    chart = number_rows(audiences, "place", [], block, ["artist_id"])
-    places = F.explode(F.sequence(F.lit(1), F.col("heard") + limit))
-    unheard = attach(short.withColumn("place", places), chart, ["place"]).join(
-        held, _PAIR, "left_anti"
-    )
-    return (
-        top_n(unheard, ["listener_id"], ["place"], limit)
-        .withColumns({"rank": (F.col("rank") + F.col("found")).cast("int"), "score": F.lit(0.0)})
-        .where(F.col("rank") <= limit)
+    charts = materialize(number_in_order(artists, "place", by, most_first("audience", "artist_id")))
+    reach = (
+        attach(heard, charts, ["artist_id"])
+        .groupBy("listener_id", *by)
+        .agg(F.count("*").alias("heard"))
     )
+    first, depth = F.col("first"), F.col("heard") + limit
+    places = reach.withColumn(
+        "first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW)))
+    ).withColumn("place", F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, depth))))
+    return attach(places, charts, [*by, "place"]).join(heard, _PAIR, "left_anti")

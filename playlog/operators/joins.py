@@ -3,9 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlog.execution import materialize_measured
+
+PAIRS_PER_SLICE = 2_000_000
+
+_MAX_TASKS = 100_000
+
 
 def attach(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on like-named columns, so that Spark can split a hot key over many tasks.
@@ -20,6 +26,38 @@ def attach(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def join_in_slices(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join on keys that can be frequent on both sides. Null keys do not match.
+
+    Adaptive execution sizes tasks by what they read, and so cannot see such a product coming. Here
+    it is measured: the ``rows`` of a heavy key are dealt into slices, each with a copy of its
+    ``others``. Both sides are read twice, so they should be stored or cheap.
+    """
+    one = F.lit(1)
+    sides = stack(rows.select(*on, one.alias("_row")), others.select(*on, one.alias("_other")))
+    pairs = F.count("_row").cast("double") * F.count("_other")
+    heavy, total = materialize_measured(
+        sides.groupBy(*on)
+        .agg(F.least(F.ceil(pairs / PAIRS_PER_SLICE), F.count("_row")).alias("_slices"))
+        .where(F.col("_slices") > 1),
+        slices=F.sum("_slices"),
+    )
+    if not total["slices"]:
+        return rows.join(others, list(on))
+
+    slices, key = F.coalesce("_slices", F.lit(1)), [*on, "_slice"]
+    usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = usual_tasks + min(total["slices"], _MAX_TASKS)
+
+    def dealt(side: DataFrame, slice_number: Column) -> DataFrame:
+        numbered = attach(side, heavy, on, "left").withColumn("_slice", slice_number)
+        return numbered.drop("_slices").repartition(tasks, *key)
+
+    one_slice = dealt(rows, F.pmod(F.xxhash64(*rows.columns), slices))
+    every_slice = dealt(others, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return one_slice.join(every_slice, key).drop("_slice")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, matched by column name, with nulls where a table lacks a column.
 

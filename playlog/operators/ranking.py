@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlog.execution import materialize
+
 EARLY_LIMIT = 1000
 HEATS = 256
 
@@ -82,3 +84,15 @@ def number_rows(
     )
     number = (F.col("_start") + F.col(name)).alias(name)
     return local.join(starts, blocks).select(*rows.columns, number)
+
+
+def number_in_order(
+    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Like :func:`number_rows`, where the order has no natural blocks.
+
+    The blocks are ranges that Spark chooses to be even, so there is at most one per task. They are
+    stored first, because they could come out differently if they were chosen again.
+    """
+    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    return number_rows(materialize(ranged), name, by, F.col("_range"), order).drop("_range")

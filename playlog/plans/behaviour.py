@@ -50,7 +50,7 @@ def artist_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def artist_scenes(spark: SparkSession, folder: str) -> DataFrame:
     """Scenes of artists that people play back to back."""
-    return scenes.artist_scenes(read_activity(spark, folder))
+    return scenes.artist_scenes(read_activity(spark, folder), read_input(spark, folder, "genres"))
 
 
 def propagate_genres(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     at,
     data_folder,
+    genre,
     item,
     play,
     poll,
@@ -48,6 +49,13 @@ def skewed_tastes(seed):
     return [artists] * 3 + [chance.choices(artists, weights, k=size) for size in sizes]
 
 
+def modularity(weights, group_of):
+    inside = sum(w for (a, b), w in weights.items() if group_of(a) == group_of(b))
+    sizes = Counter(group_of(artist) for artist, _ in weights.elements())
+    by_chance = sum((size / weights.total()) ** 2 for size in sizes.values())
+    return inside / weights.total() - by_chance
+
+
 def test_components_follow_long_chains_and_stars(spark):
     nodes = [f"n{number}" for number in random.Random(0).sample(range(1000), 700)]
     chain, star, pair = nodes[:500], nodes[500:698], nodes[698:]
@@ -94,12 +102,27 @@ def test_planted_scenes_are_recovered(frame):
     scenes = [[f"{name}{number}" for number in range(6)] for name in "abc"]
     sessions = [chance.choices(scene, k=150) for scene in scenes]
     sessions += [["a0", "b0", None, "c0"], ["x", "y"], ["z"]]
-    found = artist_scenes(frame("plays", *in_sessions(sessions)), min_gain=1e-9)
+    found = artist_scenes(frame("plays", *in_sessions(sessions)), frame("genres"), min_gain=1e-9)
     assert rows_of(found, "artist_id", "scene_id", "scene_size") == [
         (artist, scene[0], len(scene)) for scene in [*scenes, ["x", "y"]] for artist in scene
     ]
 
 
+@pytest.mark.parametrize("shape", ["chain", "ring of cliques"])
+def test_small_scenes_are_merged_until_they_beat_the_genres(frame, shape):
+    artists = [f"a{number:03}" for number in range(400)]
+    sessions = [artists]
+    if shape == "ring of cliques":
+        cliques = (artists[first : first + 4] for first in range(0, 400, 4))
+        sessions = [artists + artists[:1], *[p for c in cliques for p in combinations(c, 2)]]
+    steps = [pair for session in sessions for pair in pairwise(session)]
+    weights = Counter(steps + [pair[::-1] for pair in steps])
+    genres = frame("genres", *[genre(artist, artist[:2]) for artist in artists])
+    found = artist_scenes(frame("plays", *in_sessions(sessions)), genres)
+    by_scene = modularity(weights, dict(rows_of(found, "artist_id", "scene_id")).get)
+    assert by_scene >= modularity(weights, lambda artist: artist[:2]) + 0.1
+
+
 def test_scenes_fit_real_listening_better_than_genres(spark):
     folder, weights = data_folder("sf0.01"), Counter()
     counted = run_sql(folder, definition("stg_songs"))
@@ -110,17 +133,11 @@ def test_scenes_fit_real_listening_better_than_genres(spark):
             weights.update([(artist, other), (other, artist)])
     strengths = Counter(artist for artist, _ in weights.elements())
 
-    def modularity(group_of):
-        inside = sum(w for (a, b), w in weights.items() if group_of(a) == group_of(b))
-        sizes = Counter(map(group_of, strengths.elements()))
-        by_chance = sum((size / weights.total()) ** 2 for size in sizes.values())
-        return inside / weights.total() - by_chance
-
     scenes = behaviour.artist_scenes(spark, folder).toArrow()
     genres = dict(rows_of(run_sql(folder, "FROM genres"), "artist_id", "artist_genre"))
     assert dict(rows_of(scenes, "artist_id", "strength")) == strengths
-    by_scene = modularity(dict(rows_of(scenes, "artist_id", "scene_id")).get)
-    assert by_scene >= modularity(lambda artist: genres.get(artist) or artist) + 0.15
+    by_scene = modularity(weights, dict(rows_of(scenes, "artist_id", "scene_id")).get)
+    assert by_scene >= modularity(weights, lambda artist: genres.get(artist) or artist) + 0.15
 
 
 @pytest.mark.parametrize("sizing", [{}, {"terms_per_tile": 500}, {"listeners_per_tile": 20}])
@@ -131,8 +148,10 @@ def test_similar_artists_are_exact_however_the_work_is_tiled(spark, tmp_path, si
 
 
 @pytest.mark.parametrize(("threshold", "min_artists"), [(Fraction(1, 5), 10), (Fraction(1, 2), 1)])
-def test_no_pair_of_similar_listeners_is_missed(frame, monkeypatch, threshold, min_artists):
-    monkeypatch.setattr("playlog.graphs.similar_listeners._LISTENERS_PER_SLICE", 7)
+@pytest.mark.parametrize("popular", [0, 1, 2])
+def test_no_pair_of_listeners_is_missed(frame, monkeypatch, threshold, min_artists, popular):
+    monkeypatch.setattr("playlog.operators.joins.PAIRS_PER_SLICE", 500)
+    monkeypatch.setattr("playlog.graphs.similar_listeners._POPULAR", popular)
     sessions = skewed_tastes(2)
     tastes = [(n, set(session) - {None}) for n, session in enumerate(sessions)]
     expected = [

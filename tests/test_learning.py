@@ -6,7 +6,9 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from playlog.learning import clusters, linear
 from playlog.learning.clusters import taste_clusters
 from playlog.learning.exclusions import predict_excluded_plays
 from playlog.learning.forecast import forecast_listening
@@ -90,12 +92,30 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, folder):
     assert_same_scores(forecast, blind, "listener_id", "forecast_plays")
 
 
-def test_with_little_history_the_forecast_is_the_mean(frame):
-    days_before = {1: [57], 2: [56, 8, 7, 1, 0, -6, -7], 3: [0]}
+def forecast_from(frame, days_before):
     noon = at("2025-04-21 17:00")
     plays = [play(noon - timedelta(days=n), who) for who, days in days_before.items() for n in days]
     activity = counted_plays(frame("plays", *plays), frame("excluded_plays"))
-    assert rows_of(forecast_listening(activity, noon.date())) == [(2, 2, 2, 0.5)]
+    return rows_of(forecast_listening(activity, noon.date()))
+
+
+def test_with_nothing_to_learn_from_the_forecast_is_the_mean(frame):
+    assert forecast_from(frame, {2: [7, 3, 2, 1, 0, -6, -7], 3: [0]}) == [(2, 4, 2, 0.5)]
+
+
+def test_the_forecast_learns_from_few_examples_and_from_years_ago(frame):
+    recent = {1: [57], 2: [56, 8, 7, 1, 0, -6, -7], 3: [0]}
+    ((*counts, forecast),) = forecast_from(frame, recent)
+    assert counts == [2, 2, 2] and 0 < forecast < 2
+    ((*_, with_old_plays),) = forecast_from(frame, recent | {4: range(700, 900, 2)})
+    assert with_old_plays != pytest.approx(forecast)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
+    examples = spark.range(100)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        linear.fit_probability(examples, [examples.id], examples.id > 30)
 
 
 def test_recommendations_beat_the_popularity_chart(spark, folder, fact):
@@ -146,6 +166,29 @@ def test_listeners_are_nearest_to_their_own_cluster(spark, folder, fact):
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.95
 
 
+def test_any_number_of_genres_is_kept_apart(spark):
+    listener, slot = F.col("id") % 80, F.floor(F.col("id") / 80)
+    artist = F.when(slot < 100, listener % 8).otherwise(F.col("id")).cast("string")
+    plays = spark.range(80_000).select(listener.alias("listener_id"), artist.alias("artist_id"))
+    genres = plays.select("artist_id", F.col("artist_id").alias("artist_genre")).distinct()
+    assert genres.count() > 2**16
+    found = rows_of(taste_clusters(plays, genres))
+    assert len({row[1:3] for row in found}) == len({row[2] for row in found}) == 8
+    assert [row[3] for row in found] == pytest.approx([(0.9 * 900) ** 0.5 / 1000] * 80)
+
+
+def test_a_cluster_that_runs_empty_is_started_again(frame, monkeypatch):
+    monkeypatch.setattr(clusters, "_seeds", lambda *_: [2, -1, -2])
+    plays = [
+        play(f"2024-01-0{day}", listener, artist="a" if day > 1 else "b")
+        for listener in (2, 3, 4)
+        for day in range(1, listener + 1)
+    ]
+    genres = frame("genres", *[genre(artist, artist) for artist in "abc"])
+    found = rows_of(taste_clusters(frame("plays", *plays), genres, clusters=3))
+    assert {row[2:] for row in found} == {(0, 0), (1, 0), (2, 0)}
+
+
 def test_fewer_profiles_than_clusters_each_get_their_own(frame):
     plays = [play("2024-01-01", listener, artist=artist) for listener, artist in enumerate("aabc")]
     genres = frame("genres", genre("a", "pop"), genre("b", "rock"), genre("c", ""))
