@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlog.execution import cached
 from playlog.functions.times import LOCAL_ZONE, to_local
-from playlog.operators.models import on_local_dates
+from playlog.operators.models import near_local_dates
 from playlog.operators.trends import DAY_KEY, daily_minutes
 from playlog.schemas import DATE, DOUBLE, INT, LONG, record
 from playlog.sources.tables import TableSpec
@@ -34,9 +34,9 @@ def refresh_days(
     with cached(changed.select("listener_id", local_date).distinct()) as days:
 
         def recompute(stored: DataFrame) -> DataFrame:
-            first, last = days.agg(F.min("played_date"), F.max("played_date")).first()
-            in_span = on_local_dates(plays.select("*", local_date), first, last)
-            totals = daily_minutes(in_span.join(days, DAY_KEY, "left_semi"))
+            dates = days.select("played_date").distinct().collect()
+            nearby = plays.where(near_local_dates((day, day) for (day,) in dates))
+            totals = daily_minutes(nearby.select("*", local_date).join(days, DAY_KEY, "left_semi"))
             fresh = totals.withColumn("last_step", F.lit(step)).select(*stored.columns)
             return stored.join(days, DAY_KEY, "left_anti").unionByName(fresh)
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlog.execution import materialize
 from playlog.functions.numbers import or_zero
 from playlog.functions.text import non_empty
 from playlog.functions.times import LOCAL_ZONE, as_local, monday_of, weekday_name
@@ -34,6 +35,8 @@ def weekly_digest(
     Like the named queries that it is made of, it goes by UTC date and includes excluded plays.
     """
     week = previous_week(as_of, zone)
+    used = ["listener_id", "played_date_utc", "song_name", "artist_name", "artist_id", "track_id"]
+    plays = materialize(named_queries.plays_between(plays, *week).select(*used))
 
     def line(section: str, rank: Column, label: Column, value: str = "play_count") -> Column:
         return F.struct(
@@ -52,7 +55,7 @@ def weekly_digest(
 
     sections = [
         lines(
-            named_queries.total_listens(named_queries.plays_between(plays, *week), *week),
+            named_queries.total_listens(plays, *week),
             line("total", F.lit(1), F.lit("total_plays"), "total_plays"),
             line("total", F.lit(2), F.lit("days_listened"), "days_listened"),
         ),

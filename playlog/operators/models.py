@@ -5,9 +5,14 @@ table from :func:`listening_activity` or, where no genre is needed, :func:`count
 has the same columns without paying for the genre join.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
+from functools import reduce
+from heapq import nlargest
+from itertools import accumulate, chain
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.numbers import minutes
@@ -21,6 +26,7 @@ from playlog.functions.times import (
 from playlog.operators.joins import attach
 from playlog.schemas import GENRES, PLAY_KEY, PLAYS, SAVED_TRACKS
 
+_MAX_TIME_RANGES = 32
 _LINKS_AND_IDS = ["song_link", "album_art_link", "album_name", "album_id", "artist_id", "track_id"]
 
 
@@ -108,13 +114,28 @@ def with_calendar(songs: DataFrame) -> DataFrame:
 
 
 def on_local_dates(activity: DataFrame, first: date, last: date) -> DataFrame:
-    """The activity from local date ``first`` to ``last``, both included.
+    """The activity from local date ``first`` to ``last``, both included."""
+    in_range = F.col("played_date").between(first, last)
+    return activity.where(near_local_dates([(first, last)]) & in_range)
 
-    The range is repeated, a day wider, on the stored UTC time. That cheap test runs before any
-    zone conversion and also narrows the exclusions that the plays are joined with.
+
+def near_local_dates(spans: Iterable[tuple[date, date]]) -> Column:
+    """A test of the stored UTC time that every play in the given spans of local dates passes.
+
+    Unlike a test of the local date, it reaches the scan, runs before any zone conversion, and also
+    narrows the exclusions. Spans are joined across all but the widest gaps, to keep it short.
     """
-    earliest = time_literal(datetime.combine(first - timedelta(days=1), time.min))
-    latest = time_literal(datetime.combine(last + timedelta(days=1), time.max))
-    return activity.where(
-        F.col("played_at_utc").between(earliest, latest) & F.col("played_date").between(first, last)
-    )
+    day = timedelta(days=1)
+    spans = sorted((first - day, last + day) for first, last in spans)
+    if not spans:
+        return F.lit(False)
+    reached = list(accumulate((last for _, last in spans), max))
+    gaps = [(end, start) for end, (start, _) in zip(reached, spans[1:]) if start - end > day]
+    gaps = sorted(nlargest(_MAX_TIME_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [spans[0][0], *chain.from_iterable(gaps), reached[-1]]
+
+    def within(first: date, last: date) -> Column:
+        limits = datetime.combine(first, time.min), datetime.combine(last, time.max)
+        return F.col("played_at_utc").between(*map(time_literal, limits))
+
+    return reduce(or_, map(within, ends[::2], ends[1::2]))

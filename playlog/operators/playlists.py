@@ -1,10 +1,12 @@
 """Yearly playlists: every track of a listener's year once, in the order it was first played."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.models import near_local_dates
 from playlog.operators.ranking import number_rows
 
 # What the music service is sent: the most tracks per call, the URI form and the playlist's blurb.
@@ -17,29 +19,29 @@ _PLAYLIST = ["listener_id", "year"]
 
 def year_tracks(activity: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """The distinct tracks of each listener's local years (all by default), by first play."""
+    names = [F.max(name).alias(name) for name in ("song_name", "artist_name")]
+    return track_order(activity, years, *names)
+
+
+def track_order(
+    activity: DataFrame, years: Sequence[int] | None = None, *more: Column
+) -> DataFrame:
+    """:func:`year_tracks` with ``more`` aggregates in place of the names."""
     played = activity.where(F.col("track_id").isNotNull())
     if years is not None:
-        played = played.where(F.col("played_at_year").isin(list(years)))
+        spans = [(date(year, 1, 1), date(year, 12, 31)) for year in years]
+        played = played.where(near_local_dates(spans) & F.col("played_at_year").isin(list(years)))
     tracks = played.groupBy("listener_id", F.col("played_at_year").alias("year"), "track_id").agg(
-        F.min("played_at").alias("first_played_at"),
-        F.max("song_name").alias("song_name"),
-        F.max("artist_name").alias("artist_name"),
+        F.min("played_at").alias("first_played_at"), *more
     )
     first_day = F.to_date("first_played_at")
     order = ["first_played_at", "track_id"]
     numbered = number_rows(tracks, "position", _PLAYLIST, first_day, order)
-    return numbered.select(
-        *_PLAYLIST,
-        "track_id",
-        F.col("position").cast("int"),
-        "first_played_at",
-        "song_name",
-        "artist_name",
-    )
+    return numbered.select(*tracks.columns[:3], F.col("position").cast("int"), *tracks.columns[3:])
 
 
 def playlist_batches(tracks: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Cut the result of :func:`year_tracks` into ordered lists of at most ``size`` track URIs."""
+    """Cut the result of :func:`track_order` into ordered lists of at most ``size`` track URIs."""
     batch_no = F.ceil(F.col("position") / size).cast("int").alias("batch_no")
     entry = F.struct("position", F.concat(F.lit(TRACK_URI_PREFIX), "track_id").alias("uri"))
     name = F.col("year").cast("string")

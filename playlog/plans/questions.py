@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlog.jobs import deliveries
 from playlog.operators import named_queries, playlists
 from playlog.operators.named_queries import DEFAULT_LIMIT
+from playlog.operators.requests import PERIODS
 from playlog.plans.common import AS_OF, END_DATE, START_DATE, read_activity, scratch_warehouse
 from playlog.sources.inputs import read_input
 
@@ -124,6 +125,17 @@ def answer_requests(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.deliver_answers(*inputs, scratch_warehouse(spark, folder)).drop("error")
 
 
+def answer_relative_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer each ranged request for this month, last week, month and year, and the last 30 days.
+
+    The periods are counted from the local date on which the request was asked.
+    """
+    queue, *tables = (read_input(spark, folder, n) for n in ("query_requests", "plays", "genres"))
+    warehouse = scratch_warehouse(spark, folder)
+    answers = deliveries.deliver_period_answers(queue, PERIODS, *tables, warehouse)
+    return answers.drop("min_date", "max_date", "artist_genre", "error")
+
+
 def weekly_digest(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each listener's previous week: totals, plays per day, and top artists, songs and genres."""
     plays, genres = (read_input(spark, folder, name) for name in ("plays", "genres"))
@@ -144,7 +156,7 @@ def year_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 def playlist_batches(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of the playlist batches of all years, without delivering them."""
-    return playlists.playlist_batches(year_tracks(spark, folder))
+    return playlists.playlist_batches(playlists.track_order(read_activity(spark, folder)))
 
 
 def year_playlists(

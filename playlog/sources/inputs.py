@@ -1,5 +1,8 @@
 """Reading a folder of input tables, each a Parquet file or folder called ``<name>.parquet``."""
 
+import re
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,6 +11,7 @@ from playlog.schemas import INPUTS
 from playlog.sources import files
 
 _DOCUMENT_COLUMNS = {"payload", "content"}
+_GLOB_MARK = re.compile(r"[*?\[\]{}\\]")
 _MIN_BYTES_PER_TASK = 128 * 2**10
 _SCAN_BYTES_PER_TASK = 4 * 2**20
 
@@ -31,6 +35,25 @@ def read_input(spark: SparkSession, folder: str, name: str, missing_ok: bool = F
     return _on_all_cores(spark.read.schema(INPUTS[name]).parquet(path), path)
 
 
+def read_new_input(
+    spark: SparkSession, folder: str, name: str, done: Collection[str]
+) -> tuple[DataFrame, list[str]]:
+    """The rows of an input's files that are not ``done``, and what is done once these are.
+
+    A file is known by its path, size and time, so one that was replaced is new again.
+    """
+    path = input_path(folder, name)
+    if not files.exists(spark, path):
+        return no_rows(spark, INPUTS[name]), []
+    version = F.concat_ws(" ", "path", "length", F.unix_millis("modificationTime"))
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    landed = dict(listing.select(version, "path").collect())
+    patterns = [_GLOB_MARK.sub(r"\\\g<0>", landed[file]) for file in landed.keys() - set(done)]
+    if not patterns:
+        return no_rows(spark, INPUTS[name]), sorted(landed)
+    return _on_all_cores(spark.read.schema(INPUTS[name]).parquet(*patterns), path), sorted(landed)
+
+
 def stream_input(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -7,9 +7,12 @@ takes one writer at a time.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Sequence
+from copy import copy
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,7 @@ from playlog.sources.inputs import no_rows
 
 MAX_FOLDERS = 16
 
+_FOLDER_NAME = "data-[0-9a-f]{32}"
 _SMALLEST_PARTITION_BYTES = 16 * 2**20
 _ISO_DATE_CHARACTERS = {"year": 4, "month": 7, "day": 10}
 
@@ -30,25 +34,52 @@ _ISO_DATE_CHARACTERS = {"year": 4, "month": 7, "day": 10}
 class Pointer:
     """The latest of a series of small JSON records that say what is current under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self._path = spark, path
-        latest = files.last_match(spark, f"{path}/_current/*.json")
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None) -> None:
+        self._spark, self.path = spark, path
+        number = "*" if version is None else f"{version:012d}"
+        latest = files.last_match(spark, f"{path}/_current/{number}.json")
         self.record: dict[str, Any] = json.loads(files.read_text(spark, latest)) if latest else {}
 
     def advance(self, **changes: Any) -> None:
         """Write the next record. Fails if another writer has done so since this one was read."""
         version = self.record.get("version", 0) + 1
         record = {**self.record, **changes, "version": version}
-        path = f"{self._path}/_current/{version:012d}.json"
+        path = f"{self.path}/_current/{version:012d}.json"
         files.create_text(self._spark, path, json.dumps(record))
         self.record = record
 
+    def read(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        """The rows in the given Parquet folders below ``path``."""
+        if paths := [f"{self.path}/{folder}" for folder in folders]:
+            return self._spark.read.schema(schema).parquet(*paths)
+        return no_rows(self._spark, schema)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of writes from which the record names nothing, a running one included."""
+        named = set(re.findall(_FOLDER_NAME, json.dumps(self.record)))
+        unnamed = set(files.child_names(self._spark, self.path)) - named
+        return sorted(f"{self.path}/{name}" for name in unnamed if re.fullmatch(_FOLDER_NAME, name))
+
 
 def new_folder_name() -> str:
     """A name that no earlier write, finished or not, has used."""
     return f"data-{uuid.uuid4().hex}"
 
 
+def write_partitions(
+    rows: DataFrame, root: str, folder: str, rule: str, order: Sequence[str]
+) -> dict[str, str]:
+    """Write ``rows`` to a new ``folder`` below ``root``; return the subfolder of each partition."""
+    grouped = grouped_for_writing(rows.withColumn("part", F.expr(rule)), "part")
+    in_order = grouped.sortWithinPartitions("part", *order)
+    in_order.write.partitionBy("part").parquet(f"{root}/{folder}")
+    return {
+        child.removeprefix("part="): f"{folder}/{child}"
+        for child in files.child_names(rows.sparkSession, f"{root}/{folder}")
+        if child.startswith("part=")
+    }
+
+
 @dataclass(frozen=True)
 class Layout:
     """How finely new tables are partitioned: by ``grain`` of time, or into hash ``buckets``."""
@@ -66,12 +97,16 @@ class Layout:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and key, and the column that decides a row's partition."""
+    """A table's name, columns and key, and the column that decides a row's partition.
+
+    ``stated_date`` is a column that usually, but not always, holds the date of ``partition_by``.
+    """
 
     name: str
     schema: StructType
     key: list[str]
     partition_by: str
+    stated_date: str | None = None
 
     def partition_rule(self, layout: Layout) -> str:
         """The SQL expression for the name of a row's partition."""
@@ -92,7 +127,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, layout: Layout) -> None:
         self.spark, self.path, self.spec = spark, path, spec
         self._pointer = Pointer(spark, path)
-        self._rule = self._pointer.record.get("partition_rule", spec.partition_rule(layout))
+        default_rule = spec.partition_rule(layout)
+        self.partition_rule = self._pointer.record.get("partition_rule", default_rule)
 
     @property
     def version(self) -> int:
@@ -112,14 +148,36 @@ class Table:
         """The rows of the given partitions, or of all."""
         chosen = self.folders if partitions is None else partitions
         folders = [folder for name in chosen for folder in self.folders.get(name, [])]
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not paths:
-            return no_rows(self.spark, self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).parquet(*paths)
+        return self._pointer.read(folders, self.spec.schema)
+
+    def read_dates(self, *spans: tuple[date, date]) -> DataFrame:
+        """The rows of the folders that can hold a date in any span, by time or by stated date."""
+
+        def may_hold(folder: str) -> bool:
+            first, last = self._pointer.record.get("dates", {}).get(folder, ("0", "9999-99"))
+            return any(first <= str(end) and str(start) <= last for start, end in spans)
+
+        folders = [folder for held in self.folders.values() for folder in held if may_hold(folder)]
+        return self._pointer.read(folders, self.spec.schema)
+
+    def changed_partitions(self, since_version: int) -> set[str]:
+        """The partitions that have been written or dropped since an earlier version."""
+        now, then = self.folders, self._at(since_version).folders
+        return {name for name in now.keys() | then.keys() if now.get(name) != then.get(name)}
+
+    def changes(self, since_version: int, columns: Sequence[str]) -> DataFrame:
+        """The values of ``columns`` that have appeared or disappeared since an earlier version."""
+        partitions = self.changed_partitions(since_version)
+        now, then = (
+            table.read(partitions).select(*columns, F.lit(table is self).alias("_is_now"))
+            for table in (self, self._at(since_version))
+        )
+        one_sided = (F.min("_is_now") == F.max("_is_now")).alias("_one_sided")
+        return now.union(then).groupBy(*columns).agg(one_sided).where("_one_sided").select(*columns)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in: at most one per date or per bucket."""
-        return {name for (name,) in rows.select(F.expr(self._rule)).distinct().collect()}
+        return {name for (name,) in rows.select(F.expr(self.partition_rule)).distinct().collect()}
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with any of ``rows``."""
@@ -137,7 +195,13 @@ class Table:
         folders = {name: held for name, held in self.folders.items() if name not in dropped}
         for name, folder in written.items():
             folders[name] = [*folders.get(name, []), folder]
-        self._pointer.advance(partition_rule=self._rule, folders=folders, notes=self.notes | notes)
+        dates = self._pointer.record.get("dates", {}) | self._date_ranges(written)
+        self._pointer.advance(
+            partition_rule=self.partition_rule,
+            folders=folders,
+            dates={f: dates[f] for held in folders.values() for f in held if f in dates},
+            notes=self.notes | notes,
+        )
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -160,14 +224,23 @@ class Table:
         self.update(rows, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write ``rows`` to a new folder and return the subfolder of each partition."""
-        folder = new_folder_name()
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.schema])
-        grouped = grouped_for_writing(typed.withColumn("part", F.expr(self._rule)), "part")
-        in_order = grouped.sortWithinPartitions("part", *self.spec.key)
-        in_order.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        return {
-            child.removeprefix("part="): f"{folder}/{child}"
-            for child in files.child_names(self.spark, f"{self.path}/{folder}")
-            if child.startswith("part=")
-        }
+        folder = new_folder_name()
+        return write_partitions(typed, self.path, folder, self.partition_rule, self.spec.key)
+
+    def _date_ranges(self, written: dict[str, str]) -> dict[str, list[str]]:
+        """The first and last date in each new folder, measured rather than assumed."""
+        if not self.spec.stated_date or not written:
+            return {}
+        dates = F.to_date(self.spec.partition_by), F.col(self.spec.stated_date)
+        ranges = (
+            self._pointer.read(written.values(), self.spec.schema)
+            .groupBy(F.expr(self.partition_rule))
+            .agg(F.min(F.least(*dates)).cast("string"), F.max(F.greatest(*dates)).cast("string"))
+        )
+        return {written[name]: ends for name, *ends in ranges.collect() if name in written}
+
+    def _at(self, version: int) -> "Table":
+        earlier = copy(self)
+        earlier._pointer = Pointer(self.spark, self.path, version)
+        return earlier

@@ -3,18 +3,25 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from playlog import schemas
-from playlog.schemas import LONG, PLAY_KEY, SAVED_TRACK_KEY, TIME, extended
+from playlog.schemas import LONG, PLAY_KEY, SAVED_TRACK_KEY, TEXT, TIME, extended
 from playlog.sources import files
 from playlog.sources.inputs import no_rows
 from playlog.sources.screening import REJECTS
 from playlog.sources.tables import Layout, Pointer, Table, TableSpec, new_folder_name
 
-# The extra columns say which response a row came from, so that responses may land in any order.
-# They are null for rows that were loaded some other way.
-PLAYS = TableSpec("plays", extended(schemas.PLAYS, polled_at=TIME), PLAY_KEY, "played_at_utc")
+# The extra columns say which response or file a row came from, which also lets responses land in
+# any order. They are null for rows that were loaded some other way.
+PLAYS = TableSpec(
+    "plays",
+    extended(schemas.PLAYS, polled_at=TIME, archive_path=TEXT, batch_written_at=TIME),
+    PLAY_KEY,
+    "played_at_utc",
+    stated_date="played_date_utc",
+)
 GENRES = TableSpec(
     "genres",
     extended(schemas.GENRES, first_fetched_at=TIME, first_listener_id=LONG),
@@ -48,9 +55,12 @@ class Warehouse:
         """The current rows of a table, without the bookkeeping columns of a base table."""
         return self.table(spec).read().select(*schemas.INPUTS.get(spec.name, spec.schema).names)
 
-    def quarantine(self, feed: str, rejects: DataFrame) -> None:
-        """Keep rejected input for inspection."""
-        rejects.select(*REJECTS.names).write.mode("append").parquet(self._quarantine_path(feed))
+    def quarantine(self, feed: str, rejects: DataFrame) -> int:
+        """Keep rejected input for inspection, and return how many rows that were."""
+        size = Observation()
+        counted = rejects.select(*REJECTS.names).observe(size, F.count("*").alias("rows"))
+        counted.write.mode("append").parquet(self._quarantine_path(feed))
+        return size.get["rows"]
 
     def quarantined(self, feed: str) -> DataFrame:
         """What was rejected from ``feed``, once each however often it was offered."""
@@ -75,5 +85,11 @@ class Warehouse:
         """Deliver ``rows`` as Parquet and return them as written."""
         return self.spark.read.schema(rows.schema).parquet(self.deliver(name, rows.write.parquet))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of tables and outputs that no current pointer names, for you to expire."""
+        found = files.matches(self.spark, f"{self.root}/{{*,tables/*}}/_current")
+        pointers = [Pointer(self.spark, path.removesuffix("/_current")) for path in found]
+        return [folder for pointer in pointers for folder in pointer.unused_folders()]
+
     def _quarantine_path(self, feed: str) -> str:
         return f"{self.root}/quarantine/{feed}"

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlog.operators.joins import attach
+from playlog.operators.playlists import track_order
 from playlog.plans import behaviour, dashboards, ingest, modelling, questions, transfers, upkeep
+from playlog.plans.common import read_activity
 from tests.support import NO_BROADCAST, data_folder, settings
 
 FUNNELS = "SinglePartition|Broadcast|Cartesian|Python|Pandas"
@@ -33,6 +35,13 @@ def test_a_top_list_is_filtered_at_the_scan_and_cut_before_its_shuffle(final_pla
     assert "row_number(), 20, Partial" in plan
 
 
+def test_the_years_of_the_playlists_reach_the_scan(final_plan):
+    plan = final_plan(lambda *tables: track_order(read_activity(*tables), [2010, 2011, 2022]))
+    (pushed,) = re.findall(r"/plays\.parquet.*PushedFilters: (.*)ReadSchema", plan)
+    days = re.findall(r"played_at_utc,([\d-]+)", pushed)
+    assert days == ["2009-12-31", "2012-01-01", "2021-12-31", "2023-01-01"]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -45,6 +54,7 @@ def test_a_top_list_is_filtered_at_the_scan_and_cut_before_its_shuffle(final_pla
         behaviour.listening_sessions,
         behaviour.track_transitions,
         questions.year_tracks,
+        questions.playlist_batches,
         modelling.quality_violations,
         upkeep.reconcile_totals,
         upkeep.reconcile_archive,

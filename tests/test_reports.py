@@ -2,12 +2,12 @@
 
 import json
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from playlog.jobs.deliveries import deliver_answers
 from playlog.operators import digest, models, named_queries, playlists, quality, reports, trends
-from playlog.operators.requests import answer_documents
 from playlog.operators.sessions import listening_sessions
 from playlog.operators.streaks import latest_streak, listening_streaks
 from tests.support import at, genre, play, rows_of
@@ -156,8 +156,16 @@ def test_every_request_gets_one_json_answer(spark, frame, warehouse):
     assert [row["artist_id"] for row in found["rows"]] == ["a", "b", "c"]
     assert [row["artist_genre"] for row in found["rows"]] == [None] * 3
 
-    pages = answer_documents(answers.where("request_id = 3"), rows_per_page=2)
-    assert rows_of(pages.select("page", "rows.artist_id")) == [(1, ["a", "b"]), (2, ["c"])]
+
+def test_an_answer_of_any_length_is_one_json_document(frame, warehouse):
+    artists = [f"artist{number:05}" for number in range(25_000)]
+    everyone = {"query_name": "artist_genres", "arguments": '{"artist_name_or_id": ""}'}
+    queue = frame("query_requests", {"request_id": 1, "listener_id": 1} | everyone)
+    genres = frame("genres", *[genre(artist, None) for artist in artists])
+    deliver_answers(queue, frame("plays"), genres, warehouse)
+    files = Path(warehouse.delivered("answers")).glob("part-*")
+    (line,) = [line for file in files for line in file.read_text().splitlines()]
+    assert [row["artist_id"] for row in json.loads(line)["rows"]] == artists
 
 
 WEEKLY_MESSAGE = """\
