@@ -12,18 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playlog import plans
+from playlog.execution import materialize
 from playlog.functions.times import LOCAL_ZONE
-from playlog.jobs import deliveries, loading, publishing
+from playlog.jobs import deliveries, feeds, loading, publishing
 from playlog.jobs.refresh import refresh
 from playlog.operators import quality
 from playlog.operators.models import counted_plays
+from playlog.operators.requests import PERIODS
 from playlog.session import build_session
 from playlog.sources.inputs import read_input, stream_input
 from playlog.sources.tables import Layout
-from playlog.sources.warehouse import BASE_TABLES, EXCLUDED_PLAYS, GENRES, PLAYS, Warehouse
+from playlog.sources.warehouse import EXCLUDED_PLAYS, GENRES, PLAYS, Warehouse
 from playlog.streaming import ingest, listening, monitoring
 
+# Exit statuses. A wrong call gives 2.
 CHECKS_FAILED = 1
+INPUT_REJECTED = 3
+FEED_DOWN = 4
 
 _PARAMETER_TYPES = {
     str: str,
@@ -85,18 +90,55 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load landed responses, then rebuild and check the models."""
     result = refresh(args.folder, _warehouse(spark, args), args.as_of, args.zone)
-    return CHECKS_FAILED if result.checks_passed is False else 0
+    return CHECKS_FAILED if result.checks_passed is False else _status(result.rejects)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _status(rejects: int) -> int:
+    return INPUT_REJECTED if rejects else 0
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Upsert the waiting CSV batches into the play log."""
     waiting = read_input(spark, args.folder, "batch_files", missing_ok=True)
-    loading.load_play_batches(waiting, _warehouse(spark, args))
+    return _status(loading.load_play_batches(waiting, _warehouse(spark, args)))
+
+
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Upsert the CSV files FOLDER/<listener_id>/<YYYY-MM-DDTHH-MM-SS>.csv into the play log."""
+    return _status(loading.load_csv_folders(_warehouse(spark, args), batches=args.folder))
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Add missing plays from CSV files below FOLDER/<listener_id>/."""
-    loading.backfill_folder(args.folder, _warehouse(spark, args))
+    return _status(loading.load_csv_folders(_warehouse(spark, args), archive=args.folder))
+
+
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Complete imported plays, and exclude those that repeat a polled play."""
+    warehouse = _warehouse(spark, args)
+    loading.consolidate_imports(warehouse.table(PLAYS), warehouse.table(EXCLUDED_PLAYS))
+
+
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Count the rejected input by feed and reason."""
+    report = materialize(feeds.quarantine_report(_warehouse(spark, args)))
+    lines = report.count()
+    report.orderBy("feed", "unit", "reason").show(lines, truncate=False)
+    return _status(lines)
+
+
+def _alerts(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write an alert for every listener's feed that is failing now."""
+    warehouse = _warehouse(spark, args)
+    status = feeds.watch_feeds(args.folder, warehouse)
+    print(f"{status.errors} errors, {status.warnings} warnings: {warehouse.delivered('alerts')}")
+    return FEED_DOWN if status.errors else 0
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that no table or output uses any more. Run it while no job is writing."""
+    for folder in _warehouse(spark, args).unused_folders():
+        print(folder)
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,8 +154,7 @@ def _exclude(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild and check the models."""
     warehouse = _warehouse(spark, args)
-    sources = {spec.name: warehouse.read(spec) for spec in BASE_TABLES}
-    published = publishing.publish_models(sources, warehouse, args.as_of, args.zone)
+    published = publishing.update_models(warehouse, args.as_of, args.zone)
     report = publishing.check_models(published, warehouse, args.as_of)
     report.show(report.count(), truncate=False)
     return 0 if quality.all_passed(report) else CHECKS_FAILED
@@ -122,22 +163,28 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
 def _digest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write last week's digests and their chat messages."""
     warehouse = _warehouse(spark, args)
-    plays, genres = warehouse.read(PLAYS), warehouse.read(GENRES)
-    deliveries.deliver_digest_messages(plays, genres, warehouse, args.as_of, args.zone)
+    deliveries.deliver_own_digest(warehouse, args.as_of, args.zone)
     print(warehouse.delivered("weekly_messages"))
 
 
 def _playlists(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the yearly playlists in batches that are ready to post."""
     warehouse = _warehouse(spark, args)
-    deliveries.deliver_playlists(_activity(warehouse, args), args.years, warehouse)
+    utc_spans = [(date(year - 1, 12, 31), date(year + 1, 1, 1)) for year in args.years]
+    plays = warehouse.table(PLAYS).read_dates(*utc_spans)
+    activity = counted_plays(plays, warehouse.read(EXCLUDED_PLAYS), args.zone)
+    deliveries.deliver_playlists(activity, args.years, warehouse)
     print(warehouse.delivered("playlists"))
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the folder's queue of named-query requests as JSON."""
     warehouse, queue = _warehouse(spark, args), read_input(spark, args.folder, "query_requests")
-    deliveries.deliver_answers(queue, warehouse.read(PLAYS), warehouse.read(GENRES), warehouse)
+    tables = warehouse.read(PLAYS), warehouse.read(GENRES)
+    if args.period:
+        deliveries.deliver_period_answers(queue, args.period, *tables, warehouse, args.zone)
+    else:
+        deliveries.deliver_answers(queue, *tables, warehouse)
     print(warehouse.delivered("answers"))
 
 
@@ -152,8 +199,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             return counted_plays(feed("plays"), warehouse.read(EXCLUDED_PLAYS), args.zone)
         return stream_input(spark, args.folder, name, args.files_per_batch)
 
-    start, feeds = _STREAMS[args.table]
-    start(*map(feed, feeds), warehouse, args.every).awaitTermination()
+    start, names = _STREAMS[args.table]
+    start(*map(feed, names), warehouse, args.every).awaitTermination()
 
 
 def _add_queries(parser: argparse.ArgumentParser) -> None:
@@ -190,10 +237,13 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    for run in (_import, _refresh, _load, _backfill, _replay, _exclude, _answer):
+    for run in (_import, _refresh, _load, _upsert, _backfill, _replay, _exclude, _alerts):
         job(run)
-    for run in (_publish, _digest):
+    for run in (_publish, _digest, _consolidate, _quarantine, _unused):
         job(run, takes_folder=False)
+    job(_answer).add_argument(
+        "--period", choices=PERIODS, action="append", help="use this instead of the given dates"
+    )
     job(_playlists, takes_folder=False).add_argument("years", type=int, nargs="+")
     stream = job(_stream)
     stream.add_argument("table", choices=_STREAMS)
@@ -203,7 +253,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if data checks failed."""
+    """Run one command. It exits with 1 if checks failed, 3 on rejects and 4 if a feed is down."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playlog").setLevel(logging.INFO)

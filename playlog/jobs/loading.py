@@ -1,20 +1,24 @@
-"""Jobs that bring landed responses and CSV files into the warehouse's base tables."""
+"""Jobs that bring landed responses and CSV files into the warehouse's base tables.
+
+Those that screen their input return how many rejects they put in the quarantine.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playlog.execution import cached, together
-from playlog.operators import artists, libraries, play_log
+from playlog.execution import cached, materialize, together
+from playlog.operators import artists, libraries, matching, play_log
 from playlog.operators.quality import enforce_key
-from playlog.schemas import PLAY_KEY
-from playlog.sources import csv_folders, extracts
+from playlog.schemas import IMPORT, PLAY_KEY
+from playlog.sources import csv_folders, extracts, files
 from playlog.sources.inputs import read_input
-from playlog.sources.responses import library_pages, screen_artists, screen_plays
+from playlog.sources.responses import screen_artists, screen_plays
 from playlog.sources.screening import accepted, rejected
 from playlog.sources.tables import Table
 from playlog.sources.warehouse import (
@@ -27,12 +31,20 @@ from playlog.sources.warehouse import (
 )
 
 
+class Extract(NamedTuple):
+    """The folder of a CSV batch, and how many rejects were left out of it."""
+
+    folder: str
+    rejects: int
+
+
 @contextmanager
-def screening(screened: DataFrame, warehouse: Warehouse, feed: str) -> Iterator[DataFrame]:
-    """Quarantine the bad rows of a screened input and give the good ones, parsed only once."""
+def screening(
+    screened: DataFrame, warehouse: Warehouse, feed: str
+) -> Iterator[tuple[DataFrame, int]]:
+    """Quarantine a screened input's bad rows; give the good ones and the number of the bad."""
     with cached(screened):
-        warehouse.quarantine(feed, rejected(screened))
-        yield accepted(screened)
+        yield accepted(screened), warehouse.quarantine(feed, rejected(screened))
 
 
 def replace_snapshot(rows: DataFrame, table: Table) -> None:
@@ -66,24 +78,24 @@ def merge_plays(batch: DataFrame, table: Table, **notes: Any) -> None:
     Only partitions that already hold one of its plays are rewritten. The rest of the batch is
     appended, so a batch of new plays costs no more than its own size to write.
     """
-    _, overlapping = together(
-        table.spark,
-        lambda: enforce_key(batch, PLAY_KEY),
-        lambda: table.partitions_of(table.read_near(batch).join(batch, PLAY_KEY, "left_semi")),
-    )
-    table.rewrite(overlapping, play_log.upsert_plays(table.read(overlapping), batch), **notes)
+    with cached(play_log.known_plays(table.read_near(batch), batch)) as known:
+        _, overlapping = together(
+            table.spark, lambda: enforce_key(batch, PLAY_KEY), lambda: table.partitions_of(known)
+        )
+        upserted = play_log.upsert_plays(table.read(overlapping), batch, known)
+        table.rewrite(overlapping, upserted, **notes)
 
 
 def extract_recent_plays(
     responses: DataFrame, plays: DataFrame, warehouse: Warehouse, as_of: datetime
-) -> str:
+) -> Extract:
     """Turn landed polls into the CSV batch of plays newer than each listener's cursor.
 
     The batch replaces the previous one even if it is empty, and its plays are added to the
-    archive. Returns the batch's folder.
+    archive. Of ``plays``, only the key of each listener's latest is needed.
     """
     cursors = play_log.ingest_cursor(plays, responses, as_of)
-    with screening(screen_plays(responses), warehouse, "play_responses") as polled:
+    with screening(screen_plays(responses), warehouse, "play_responses") as (polled, rejects):
         with cached(play_log.latest_polled(play_log.plays_after_cursor(polled, cursors))) as batch:
             write_batch = partial(csv_folders.write_batch_csv, batch, order_by=PLAY_KEY)
             folder, _ = together(
@@ -91,29 +103,60 @@ def extract_recent_plays(
                 lambda: warehouse.deliver("batch", write_batch),
                 lambda: csv_folders.append_archive(batch, warehouse.archive_path),
             )
-    return folder
+    return Extract(folder, rejects)
 
 
-def load_play_batches(batch_files: DataFrame, warehouse: Warehouse) -> None:
+def load_play_batches(batch_files: DataFrame, warehouse: Warehouse) -> int:
     """Upsert all sound CSV batches in the order they were written; quarantine the others."""
-    with screening(extracts.screen_batches(batch_files), warehouse, "batch_files") as records:
+    screened = extracts.screen_batches(batch_files)
+    with screening(screened, warehouse, "batch_files") as (records, rejects):
         with cached(play_log.collapse_batches(records)) as batch:
             merge_plays(batch, warehouse.table(PLAYS))
+    return rejects
 
 
 def _insert_absent(archive: DataFrame, table: Table) -> None:
     table.append(play_log.absent_plays(table.read_near(archive), archive))
 
 
-def backfill_files(archive_files: DataFrame, warehouse: Warehouse) -> None:
+def backfill_files(archive_files: DataFrame, warehouse: Warehouse) -> int:
     """Add the plays of sound archive files that the log lacks; quarantine damaged files."""
-    with screening(extracts.screen_archive(archive_files), warehouse, "archive_files") as records:
+    screened = extracts.screen_archive(archive_files)
+    with screening(screened, warehouse, "archive_files") as (records, rejects):
         _insert_absent(records, warehouse.table(PLAYS))
+    return rejects
+
 
+def load_csv_folders(
+    warehouse: Warehouse, archive: str | None = None, batches: str | None = None
+) -> int:
+    """Backfill from the ``archive`` folder, then upsert the ``batches`` folder.
 
-def backfill_folder(folder: str, warehouse: Warehouse) -> None:
-    """Backfill from listeners' own archives: CSV files anywhere below ``folder/<listener_id>/``."""
-    backfill_files(extracts.read_listener_files(warehouse.spark, folder), warehouse)
+    Each holds CSV files anywhere below ``<listener_id>/``, and may be left out or missing. Batch
+    files are named as :func:`playlog.sources.extracts.batch_file_name` names them.
+    """
+    spark, rejects = warehouse.spark, 0
+    if archive and files.exists(spark, archive):
+        rejects += backfill_files(extracts.read_listener_files(spark, archive), warehouse)
+    if batches and files.exists(spark, batches):
+        rejects += load_play_batches(extracts.read_batch_files(spark, batches), warehouse)
+    return rejects
+
+
+def consolidate_imports(plays: Table, exclusions: Table) -> DataFrame:
+    """Complete the imported plays that have only names, and flag those that repeat a polled play.
+
+    Flagged plays stay in the log, so no cursor moves. The flags are written first, so a run that
+    stops in between is finished by the next. Returns the plays that were completed.
+    """
+    logged = plays.read()
+    completed = materialize(matching.completed_imports(logged))
+    imported = logged.where(F.col("source") == IMPORT).unionByName(completed)
+    same_title = matching.cross_source_duplicates(logged).select(*PLAY_KEY)
+    flagged = matching.repeats_of_polled_tracks(imported, logged).unionByName(same_title)
+    exclusions.append(flagged.distinct().join(exclusions.read().distinct(), PLAY_KEY, "left_anti"))
+    plays.upsert(completed)
+    return completed
 
 
 def replay_archive(folder: str, warehouse: Warehouse) -> None:
@@ -122,23 +165,33 @@ def replay_archive(folder: str, warehouse: Warehouse) -> None:
         _insert_absent(archive, warehouse.table(PLAYS))
 
 
-def refresh_genres(responses: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
+def refresh_genres(responses: DataFrame, warehouse: Warehouse, as_of: datetime) -> int:
     """Add newly looked-up artists to the artist table."""
     table = warehouse.table(GENRES)
-    with screening(screen_artists(responses), warehouse, "artist_responses") as lookups:
+    with screening(screen_artists(responses), warehouse, "artist_responses") as (lookups, rejects):
         replace_snapshot(artists.merge_genres(table.read(), lookups, as_of), table)
+    return rejects
 
 
-def refresh_saved_tracks(responses: DataFrame, warehouse: Warehouse) -> None:
+def refresh_saved_tracks(responses: DataFrame, warehouse: Warehouse) -> int:
     """Replace each listener's liked tracks by their newest finished sync.
 
-    The pages of denied and incomplete syncs go to the quarantine, marked as such.
+    Only the buckets of those listeners are rewritten. The pages of denied and incomplete syncs go
+    to the quarantine, marked as such.
     """
     table = warehouse.table(SAVED_TRACKS)
-    with cached(library_pages(responses)) as pages, cached(libraries.sync_outcomes(pages)) as syncs:
-        unusable = libraries.unusable_pages(responses, syncs)
-        together(
+    with (
+        cached(libraries.screen_pages(responses)) as pages,
+        cached(libraries.sync_outcomes(pages)) as syncs,
+    ):
+
+        def switch(stored: DataFrame) -> DataFrame:
+            switched = materialize(libraries.apply_syncs(stored, pages, syncs))
+            return enforce_key(switched, table.spec.key)
+
+        rejects, _ = together(
             warehouse.spark,
-            lambda: warehouse.quarantine("library_responses", unusable),
-            lambda: replace_snapshot(libraries.apply_syncs(table.read(), pages, syncs), table),
+            lambda: warehouse.quarantine("library_responses", libraries.rejects(pages, syncs)),
+            lambda: table.update(syncs.where(F.col("outcome") != libraries.INCOMPLETE), switch),
         )
+    return rejects

@@ -1,17 +1,27 @@
-"""Rebuilding the twelve models and making them visible in the Spark catalog."""
+"""Rebuilding the twelve models and keeping them visible in the Spark catalog.
 
-from collections.abc import Callable, Mapping
+The three tables with a row per play are partitioned like the play log and sorted by time. A rebuild
+writes to a new folder, and one pointer file then names all its tables and partitions, so a run that
+stops earlier leaves the previous models in place.
+"""
+
+from collections.abc import Collection, Mapping
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playlog.execution import together
-from playlog.functions.times import LOCAL_ZONE
+from playlog.functions.times import LOCAL_ZONE, as_local
+from playlog.jobs.reporting_views import MEASURES, VIEWS
 from playlog.operators import models, quality, reports, streaks, trends
-from playlog.sources import files
-from playlog.sources.warehouse import Warehouse
+from playlog.operators.joins import attach
+from playlog.sources import catalog, files
+from playlog.sources.tables import Pointer, Table, new_folder_name, write_partitions
+from playlog.sources.warehouse import BASE_TABLES, PLAYS, Warehouse
 
 FACT = "fct_listening_activity"
 TRENDS = "fct_listening_activity_trends"
@@ -27,16 +37,16 @@ TABLE_LAYERS = {
 VIEW_LAYER = "reporting"
 
 
-def reporting_views(
-    fact: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE
+def reporting_models(
+    fact: DataFrame, activity: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE
 ) -> dict[str, DataFrame]:
-    """The five reporting models, by name."""
-    songs, artists = reports.song_stats(fact), reports.artist_stats(fact)
+    """The five reporting models without a catalog. ``activity`` is the fact without its genre."""
+    songs, artists = reports.song_stats(fact), reports.artist_stats(activity)
     return {
-        "rpt_hour_of_week": reports.hour_of_week(fact),
-        "rpt_listening_streaks": streaks.latest_streak(streaks.listening_streaks(fact)),
+        "rpt_hour_of_week": reports.hour_of_week(activity),
+        "rpt_listening_streaks": streaks.latest_streak(streaks.listening_streaks(activity)),
         "rpt_most_listened": reports.most_listened(songs, artists),
-        "rpt_new_discovers": reports.new_discoveries(fact, as_of, zone),
+        "rpt_new_discovers": reports.new_discoveries(activity, as_of, zone),
         "rpt_recently_listened": reports.recently_listened(fact),
     }
 
@@ -44,73 +54,122 @@ def reporting_views(
 def publish_models(
     sources: Mapping[str, DataFrame], warehouse: Warehouse, as_of: datetime, zone: str = LOCAL_ZONE
 ) -> dict[str, DataFrame]:
-    """Rebuild all models from the four base tables in ``sources`` and return them as published.
+    """Rebuild all models from the four base tables in ``sources`` and return them as published."""
+    _build(sources, warehouse, zone, kept_periods=[], built_from=None)
+    return attach_models(warehouse, as_of, zone)
+
+
+def update_models(
+    warehouse: Warehouse, as_of: datetime, zone: str = LOCAL_ZONE
+) -> dict[str, DataFrame]:
+    """Like :func:`publish_models` for the warehouse's own tables, at the cost of what changed.
 
-    The seven tables are written to a new folder, and the catalog is pointed at them only when all
-    are there. A run that stops earlier leaves the previous models in place.
+    A partition is rebuilt only if its plays, its exclusions or its artists' genres have changed.
     """
-    spark = warehouse.spark
+    tables = {spec.name: warehouse.table(spec) for spec in BASE_TABLES}
+    plays, last_build = tables["plays"], _models(warehouse).record
+    stale = set(plays.folders)
+    if last_build.get("built_from") and last_build["zone"] == zone:
+        stale &= _changed_periods(tables, last_build["built_from"])
+    sources = {name: table.read() for name, table in tables.items() if table is not plays}
+    versions = {name: table.version for name, table in tables.items()}
+    kept_periods = plays.folders.keys() - stale
+    _build(sources | {"plays": plays.read(stale)}, warehouse, zone, kept_periods, versions)
+    return attach_models(warehouse, as_of, zone)
 
-    def write_tables(folder: str) -> None:
-        def store(name: str, rows: DataFrame) -> DataFrame:
-            rows.write.parquet(f"{folder}/{name}")
-            return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-        _build_tables(spark, sources, store, zone)
+def _models(warehouse: Warehouse) -> Pointer:
+    return Pointer(warehouse.spark, f"{warehouse.root}/models")
 
-    warehouse.deliver("models", write_tables)
-    return attach_models(warehouse, as_of, zone)
 
+def _changed_periods(tables: Mapping[str, Table], versions: Mapping[str, int]) -> set[str]:
+    plays, flags, genres = (tables[name] for name in ("plays", "excluded_plays", "genres"))
+    changed = plays.changed_partitions(versions["plays"])
+    if flags.version != versions["excluded_plays"]:
+        changed |= plays.partitions_of(flags.changes(versions["excluded_plays"], flags.spec.key))
+    artists = genres.changes(versions["genres"], ["artist_id", "artist_genre"])
+    if genres.version != versions["genres"] and not artists.isEmpty():
+        others = plays.read(plays.folders.keys() - changed)
+        changed |= plays.partitions_of(attach(others, artists, ["artist_id"], "left_semi"))
+    return changed
 
-def _build_tables(
-    spark: SparkSession,
+
+def _build(
     sources: Mapping[str, DataFrame],
-    store: Callable[[str, DataFrame], DataFrame],
+    warehouse: Warehouse,
     zone: str,
+    kept_periods: Collection[str],
+    built_from: Mapping[str, int] | None,
 ) -> None:
-    songs, genres, _ = together(
+    spark, pointer, build = warehouse.spark, _models(warehouse), new_folder_name()
+    period_rule = warehouse.table(PLAYS).partition_rule
+    written: dict[str, dict[str, Any]] = {}
+
+    def store(name: str, rows: DataFrame) -> None:
+        rows.write.parquet(f"{pointer.path}/{build}/{name}")
+        written[name] = {"schema": rows.schema.jsonValue(), "folder": f"{build}/{name}"}
+
+    def store_periods(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Returns the rows as written, and those of the periods that were kept."""
+        by_time = ["played_at_utc", "listener_id"]
+        new = write_partitions(rows, pointer.path, f"{build}/{name}", period_rule, by_time)
+        before = pointer.record["tables"][name]["periods"] if kept_periods else {}
+        kept = {period: before[period] for period in before.keys() & kept_periods}
+        written[name] = {"schema": rows.schema.jsonValue(), "periods": kept | new}
+        return pointer.read(new.values(), rows.schema), pointer.read(kept.values(), rows.schema)
+
+    genres = models.stg_genres(sources["genres"])
+    local_genres = models.dim_genres(genres, zone)
+    counted = models.stg_songs(sources["plays"], sources["excluded_plays"])
+    (songs, kept_songs), *_ = together(
         spark,
-        lambda: store("stg_songs", models.stg_songs(sources["plays"], sources["excluded_plays"])),
-        lambda: store("stg_genres", models.stg_genres(sources["genres"])),
+        lambda: store_periods("stg_songs", counted),
+        lambda: store("stg_genres", genres),
+        lambda: store("dim_genres", local_genres),
         lambda: store("stg_saved_tracks", models.stg_saved_tracks(sources["saved_tracks"])),
     )
-    local_songs, local_genres = models.dim_songs(songs, zone), models.dim_genres(genres, zone)
+    local_songs = models.dim_songs(songs, zone)
+    all_days = models.with_calendar(models.dim_songs(songs.unionByName(kept_songs), zone))
     together(
         spark,
-        lambda: store("dim_songs", local_songs),
-        lambda: store("dim_genres", local_genres),
-        lambda: store(FACT, models.listening_activity(local_songs, local_genres)),
-        lambda: store(TRENDS, trends.listening_trends(models.with_calendar(local_songs))),
+        lambda: store_periods("dim_songs", local_songs),
+        lambda: store_periods(FACT, models.listening_activity(local_songs, local_genres)),
+        lambda: store(TRENDS, trends.listening_trends(all_days)),
     )
+    pointer.advance(folder=build, tables=written, zone=zone, built_from=built_from)
 
 
 def attach_models(
     warehouse: Warehouse, as_of: datetime, zone: str = LOCAL_ZONE
 ) -> dict[str, DataFrame]:
-    """Make the latest published models available to SQL in this session, and return them.
+    """Bring the catalog in line with the latest published models, and return them.
 
-    Tables are registered as ``<layer>.<name>``. The reporting views last for the session.
+    Tables and views are called ``<layer>.<name>`` and last as long as the catalog does.
     """
-    spark, folder = warehouse.spark, warehouse.delivered("models")
-    if folder is None:
+    spark, pointer = warehouse.spark, _models(warehouse)
+    if not pointer.record:
         raise FileNotFoundError(f"no models have been published in {warehouse.root}")
-    tables = {}
-    for name, layer in TABLE_LAYERS.items():
+    for layer in {*TABLE_LAYERS.values(), VIEW_LAYER}:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION ?", [f"{warehouse.root}/{layer}"])
-        path = files.qualified(spark, f"{folder}/{name}")
-        tables[name] = _register(spark, f"{layer}.{name}", path)
-    views = reporting_views(tables[FACT], as_of, zone)
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return tables | {name: spark.table(name) for name in views}
+    root = files.qualified(spark, pointer.path)
+
+    def register(name: str) -> DataFrame:
+        stored = pointer.record["tables"][name]
+        table, schema = f"{TABLE_LAYERS[name]}.{name}", StructType.fromJson(stored["schema"])
+        if "periods" in stored:
+            return catalog.register_periods(spark, table, schema, root, stored["periods"])
+        return catalog.register_table(spark, table, schema, f"{root}/{stored['folder']}")
 
+    def define(name: str) -> DataFrame:
+        today = f"DATE '{as_local(as_of, zone).date()}'"
+        query = VIEWS[name].format(fact=f"{TABLE_LAYERS[FACT]}.{FACT}", today=today)
+        verb = "ALTER" if spark.catalog.tableExists(f"{VIEW_LAYER}.{name}") else "CREATE"
+        spark.sql(f"{verb} VIEW {VIEW_LAYER}.{name} AS {query}")
+        return spark.table(f"{VIEW_LAYER}.{name}")
 
-def _register(spark: SparkSession, table: str, path: str) -> DataFrame:
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION ?", [path])
-    else:
-        spark.catalog.createTable(table, path, "parquet")
-    return spark.table(table)
+    tables = together(spark, *[partial(register, name) for name in TABLE_LAYERS])
+    views = together(spark, *[partial(define, name) for name in VIEWS])
+    return dict(zip([*TABLE_LAYERS, *VIEWS], tables + views))
 
 
 def check_models(
@@ -134,3 +193,14 @@ def model_inventory(published: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in published.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def view_totals(session: SparkSession) -> DataFrame:
+    """What a session that knows only the views' names sees: rows and a total per listener."""
+    totals = [
+        session.table(f"{VIEW_LAYER}.{name}")
+        .groupBy(F.lit(name).alias("view_name"), "listener_id")
+        .agg(F.count("*").alias("row_count"), F.sum(measure).cast("double").alias("total"))
+        for name, measure in MEASURES.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)

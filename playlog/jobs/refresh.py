@@ -1,8 +1,9 @@
 """The scheduled refresh: from landed responses to loaded tables, rebuilt models and checks."""
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,22 +11,16 @@ from pyspark.sql import functions as F
 from playlog.execution import cached, together
 from playlog.functions.times import LOCAL_ZONE, as_local
 from playlog.jobs import loading
-from playlog.jobs.deliveries import deliver_digest_messages
-from playlog.jobs.publishing import FACT, check_models, publish_models
+from playlog.jobs.cursors import latest_plays
+from playlog.jobs.deliveries import deliver_own_digest
+from playlog.jobs.publishing import FACT, check_models, update_models
 from playlog.operators import models, quality
 from playlog.operators.joins import attach, stack
 from playlog.schemas import PLAY_BATCH
 from playlog.sources.csv_folders import has_new_rows, read_typed_csv
-from playlog.sources.inputs import read_input
+from playlog.sources.inputs import read_input, read_new_input
 from playlog.sources.tables import Pointer
-from playlog.sources.warehouse import (
-    BASE_TABLES,
-    EXCLUDED_PLAYS,
-    GENRES,
-    PLAYS,
-    SAVED_TRACKS,
-    Warehouse,
-)
+from playlog.sources.warehouse import EXCLUDED_PLAYS, GENRES, PLAYS, SAVED_TRACKS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +29,10 @@ DIGEST_WEEKDAY, DIGEST_HOUR = 0, 9
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """What one run did. Only ``batch`` is set if there was nothing to load."""
+    """What one run did. Only ``batch`` and ``rejects`` are set if there was nothing to load."""
 
     batch: DataFrame
+    rejects: int
     models: dict[str, DataFrame] = field(default_factory=dict)
     report: DataFrame | None = None
     checks_passed: bool | None = None
@@ -54,55 +50,65 @@ def refresh(
 ) -> RefreshResult:
     """Load the responses in ``landing``, then rebuild and check the models.
 
-    Without a new play nothing is loaded or rebuilt. A stopped run is finished by the next one:
-    plays are loaded last, so until then they still count as new, and the play log is marked with
-    its batch, so a rebuild that is still owed for it can be seen.
+    A run reads only the files of polls and lookups that no earlier run has finished, and takes the
+    cursors from their own table. Without a new play nothing is loaded or rebuilt. A stopped run is
+    finished by the next one: plays are loaded last, so until then they still count as new, and the
+    play log is marked with its batch, so a rebuild that is still owed for it can be seen.
     """
-    spark = warehouse.spark
-    polls = read_input(spark, landing, "play_responses", missing_ok=True)
-    batch_path = loading.extract_recent_plays(polls, warehouse.read(PLAYS), warehouse, as_of)
+    spark, progress = warehouse.spark, Pointer(warehouse.spark, f"{warehouse.root}/refresh")
+    done = dict(progress.record.get("files", {}))
+
+    def read_new(feed: str) -> DataFrame:
+        rows, done[feed] = read_new_input(spark, landing, feed, done.get(feed, []))
+        return rows
+
+    polls, latest = read_new("play_responses"), latest_plays(warehouse)
+    batch_path, rejects = loading.extract_recent_plays(polls, latest, warehouse, as_of)
     batch = read_typed_csv(spark, batch_path, PLAY_BATCH)
     if has_new_rows(spark, batch_path):
         with cached(batch):
-            _load_side_tables(landing, batch, warehouse, as_of)
+            lookups = read_new("artist_responses")
+            rejects += _load_side_tables(landing, lookups, batch, warehouse, as_of)
             loading.merge_plays(batch, warehouse.table(PLAYS), last_batch=batch_path)
+    if rejects:
+        log.warning("%d rejects went to %s/quarantine", rejects, warehouse.root)
 
-    loaded = warehouse.table(PLAYS).notes.get("last_batch")
-    finished = Pointer(spark, f"{warehouse.root}/refresh")
-    if loaded == finished.record.get("last_batch"):
+    result, loaded = RefreshResult(batch, rejects), warehouse.table(PLAYS).notes.get("last_batch")
+    if loaded == progress.record.get("last_batch"):
         log.info("no new plays; tables and models stay as they are")
-        return RefreshResult(batch)
-    result = _rebuild(batch, warehouse, as_of, zone)
-    finished.advance(last_batch=loaded)
+    else:
+        rebuild = partial(_rebuild, result, warehouse, as_of, zone)
+        result, _ = together(spark, rebuild, lambda: latest_plays(warehouse))
+    progress.advance(last_batch=loaded, files=done)
     return result
 
 
 def _load_side_tables(
-    landing: str, batch: DataFrame, warehouse: Warehouse, as_of: datetime
-) -> None:
-    spark = warehouse.spark
-    lookups = read_input(spark, landing, "artist_responses", missing_ok=True)
-    pages = read_input(spark, landing, "library_responses", missing_ok=True)
+    landing: str, lookups: DataFrame, batch: DataFrame, warehouse: Warehouse, as_of: datetime
+) -> int:
+    # The pages of one sync can lie in old and new files, so all of an active listener's are read.
+    pages = read_input(warehouse.spark, landing, "library_responses", missing_ok=True)
     of_active = attach(pages, batch.select("listener_id").distinct(), ["listener_id"], "left_semi")
-    together(
-        spark,
+    rejects = together(
+        warehouse.spark,
         lambda: loading.refresh_genres(lookups, warehouse, as_of),
         lambda: loading.refresh_saved_tracks(of_active, warehouse),
     )
+    return sum(rejects)
 
 
-def _rebuild(batch: DataFrame, warehouse: Warehouse, as_of: datetime, zone: str) -> RefreshResult:
-    sources = {spec.name: warehouse.read(spec) for spec in BASE_TABLES}
-    published = publish_models(sources, warehouse, as_of, zone)
+def _rebuild(
+    loaded: RefreshResult, warehouse: Warehouse, as_of: datetime, zone: str
+) -> RefreshResult:
+    published = update_models(warehouse, as_of, zone)
     report = check_models(published, warehouse, as_of)
     passed = quality.all_passed(report)
     digest = None
     if not passed:
         log.warning("data checks failed; see %s", warehouse.delivered("quality_report"))
     elif is_digest_run(as_of, zone):
-        plays, genres = sources["plays"], sources["genres"]
-        digest = deliver_digest_messages(plays, genres, warehouse, as_of, zone)
-    return RefreshResult(batch, published, report, passed, digest)
+        digest = deliver_own_digest(warehouse, as_of, zone)
+    return replace(loaded, models=published, report=report, checks_passed=passed, digest=digest)
 
 
 def refresh_summary(result: RefreshResult, warehouse: Warehouse) -> DataFrame:

@@ -5,16 +5,40 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlog.functions.json_text import json_object
 from playlog.functions.times import time_literal
-from playlog.operators.joins import attach
+from playlog.operators.joins import attach, stack
 from playlog.operators.ranking import first_per_key
-from playlog.schemas import SAVED_TRACK_KEY, SAVED_TRACKS
-from playlog.sources.responses import HTTP_FORBIDDEN, flatten_saved_tracks
+from playlog.schemas import LIBRARY_PAYLOAD, SAVED_TRACK_KEY, SAVED_TRACKS
+from playlog.sources.responses import (
+    HTTP_FORBIDDEN,
+    flatten_saved_tracks,
+    parse_responses,
+    why_unusable,
+)
 from playlog.sources.screening import rejected, rejection
 
 SYNC_KEY = ["listener_id", "sync_started_at"]
 COMPLETE, DENIED, INCOMPLETE = "complete", "denied", "incomplete"
 
+_PAGE_MARK = " page "
+
+
+def screen_pages(responses: DataFrame) -> DataFrame:
+    """Every page with its parsed ``body``, and still with its payload for the quarantine."""
+    return parse_responses(responses, LIBRARY_PAYLOAD)
+
+
+def page_outlines(pages: DataFrame) -> DataFrame:
+    """What decides a sync's outcome: which pages are usable, forbidden or the last."""
+    return pages.select(
+        *SYNC_KEY,
+        "page_no",
+        F.col("body").isNotNull().alias("is_usable"),
+        (F.col("http_status") == HTTP_FORBIDDEN).alias("is_forbidden"),
+        F.col("body.next").isNull().alias("is_last"),
+    )
+
 
 def sync_outcomes(pages: DataFrame) -> DataFrame:
     """The ``outcome`` of each sync. Repeated pages count once.
@@ -22,15 +46,19 @@ def sync_outcomes(pages: DataFrame) -> DataFrame:
     A sync is denied if any page was forbidden. It is complete if its pages are all usable, run
     from 1 without gaps, and the last names no next page.
     """
+    return outcomes_of_outlines(page_outlines(pages))
+
+
+def outcomes_of_outlines(outlines: DataFrame) -> DataFrame:
+    """:func:`sync_outcomes` from :func:`page_outlines` alone."""
     whole = (
-        F.bool_and(F.col("body").isNotNull())
+        F.bool_and("is_usable")
         & (F.min("page_no") == 1)
         & (F.max("page_no") == F.count_distinct("page_no"))
-        & F.max_by(F.col("body.next").isNull(), "page_no")
+        & F.max_by("is_last", "page_no")
     )
-    denied = F.bool_or(F.col("http_status") == HTTP_FORBIDDEN)
-    outcome = F.when(denied, DENIED).when(whole, COMPLETE).otherwise(INCOMPLETE)
-    return pages.groupBy(*SYNC_KEY).agg(outcome.alias("outcome"))
+    outcome = F.when(F.bool_or("is_forbidden"), DENIED).when(whole, COMPLETE).otherwise(INCOMPLETE)
+    return outlines.groupBy(*SYNC_KEY).agg(outcome.alias("outcome"))
 
 
 def newest_syncs(syncs: DataFrame, *outcomes: str) -> DataFrame:
@@ -39,12 +67,29 @@ def newest_syncs(syncs: DataFrame, *outcomes: str) -> DataFrame:
     return chosen.groupBy("listener_id").agg(F.max("sync_started_at").alias("sync_started_at"))
 
 
-def unusable_pages(responses: DataFrame, syncs: DataFrame) -> DataFrame:
-    """The landed pages of all denied and incomplete syncs, in the shape of the quarantine."""
-    failed = attach(responses, syncs.where(F.col("outcome") != COMPLETE), SYNC_KEY)
-    origin = F.concat_ws(" page ", "sync_started_at", "page_no")
-    reason = F.concat("outcome", F.lit("_sync"))
-    return rejected(failed.select("listener_id", rejection(reason, origin, F.col("payload"))))
+def rejects(pages: DataFrame, syncs: DataFrame) -> DataFrame:
+    """What cannot be loaded of :func:`screen_pages`, in the shape of the quarantine.
+
+    That is every unusable page, every item without a track id, and all pages of a failed sync.
+    """
+    origin = F.concat_ws(_PAGE_MARK, "sync_started_at", "page_no")
+
+    def refused(rows: DataFrame, reason: Column, evidence: Column) -> DataFrame:
+        return rejected(rows.select("listener_id", rejection(reason, origin, evidence)))
+
+    failed = attach(pages, syncs.where(F.col("outcome") != COMPLETE), SYNC_KEY)
+    items = pages.select(*SYNC_KEY, "page_no", F.posexplode("body.items").alias("position", "item"))
+    no_id = F.when(F.col("item.track.id").isNull(), "missing_track_id")
+    return stack(
+        refused(pages, why_unusable(), F.col("payload")),
+        refused(items, no_id, json_object("position", "item")),
+        refused(failed, F.concat("outcome", F.lit("_sync")), F.col("payload")),
+    )
+
+
+def sync_of(origin: Column) -> Column:
+    """The part of a reject's origin that all pages of its sync share."""
+    return F.substring_index(origin, _PAGE_MARK, 1)
 
 
 def dedupe_saved_tracks(items: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ _DAY = timedelta(days=1)
 _EDITS = 2
 _SEGMENTS = _EDITS + 2
 _NAMES = ["artist", "title"]
+_TRACK_DETAILS = "song_duration_ms song_link album_art_link album_name album_id artist_id".split()
 
 
 def cross_source_duplicates(plays: DataFrame, within: timedelta = DUPLICATE_WITHIN) -> DataFrame:
@@ -71,6 +72,54 @@ def match_imported_plays(plays: DataFrame) -> DataFrame:
     )
 
 
+def completed_imports(plays: DataFrame) -> DataFrame:
+    """The imported plays that :func:`match_imported_plays` identifies, with their track id.
+
+    A missing detail takes the value that the plays of that track have most often, the smallest of
+    equals. Only positive durations count.
+    """
+    found = match_imported_plays(plays).dropna().withColumnRenamed("matched_track_id", "track_id")
+    unidentified = plays.where((F.col("source") == IMPORT) & F.col("track_id").isNull())
+    matched = materialize(unidentified.drop("track_id").join(found, PLAY_KEY))
+
+    duration = F.col("song_duration_ms")
+    versions = (
+        attach(plays, matched.select("track_id").distinct(), ["track_id"], "left_semi")
+        .withColumn("song_duration_ms", F.when(duration > 0, duration).cast("string"))
+        .groupBy("track_id", *_TRACK_DETAILS)
+        .count()
+    )
+    counts = (
+        versions.unpivot(["track_id", "count"], _TRACK_DETAILS, "detail", "value")
+        .dropna()
+        .groupBy("track_id", "detail", "value")
+        .agg(F.sum("count").alias("plays"))
+    )
+    digits = F.when(F.col("detail") == "song_duration_ms", F.length("value"))
+    usual = (
+        first_per_key(counts, ["track_id", "detail"], [F.desc("plays"), digits, "value"])
+        .groupBy("track_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("detail", "value"))).alias("usual"))
+    )
+    filled = {
+        name: F.coalesce(name, F.col("usual")[name].cast(plays.schema[name].dataType))
+        for name in _TRACK_DETAILS
+    }
+    return attach(matched, usual, ["track_id"], "left").withColumns(filled).select(*plays.columns)
+
+
+def repeats_of_polled_tracks(
+    imported: DataFrame, plays: DataFrame, within: timedelta = DUPLICATE_WITHIN
+) -> DataFrame:
+    """The keys of the ``imported`` plays whose track the listener has as a polled play close by."""
+    track = ["listener_id", "track_id"]
+    imported = imported.select(*PLAY_KEY, "track_id").dropna()
+    polled = plays.where(F.col("source") == NATIVE).select(*imported.columns)
+    polled = attach(polled, imported.select(*track).distinct(), track, "left_semi")
+    nearby = with_nearest(imported, polled, track, "played_at_utc", within)
+    return nearby.where(F.coalesce("before", "after").isNotNull()).select(*PLAY_KEY)
+
+
 def _similar_titles(wanted: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Pair titles of one artist that are within two edits, without trying all of their titles.
 

@@ -57,8 +57,12 @@ def collapse_batches(records: DataFrame) -> DataFrame:
     values = [name for name in PLAY_BATCH.names if name not in (*PLAY_KEY, *FIXED_COLUMNS)]
     return (
         records.groupBy(*PLAY_KEY)
-        .agg(first.alias("first"), F.max_by(F.struct(*values), "written_at").alias("last"))
-        .select(*PLAY_KEY, "first.played_date_utc", "last.*")
+        .agg(
+            first.alias("first"),
+            F.max_by(F.struct(*values), "written_at").alias("last"),
+            F.max("written_at").alias("batch_written_at"),
+        )
+        .select(*PLAY_KEY, "first.played_date_utc", "last.*", "batch_written_at")
     )
 
 
@@ -68,11 +72,17 @@ def conform_plays(batch: DataFrame, source: str = NATIVE) -> DataFrame:
     return batch.withColumns(typed | {"source": F.lit(source)})
 
 
-def upsert_plays(target: DataFrame, batch: DataFrame) -> DataFrame:
+def known_plays(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """The plays of ``target`` that are in ``batch``, without the values that a batch replaces."""
+    replaced = set(PLAY_BATCH.names).difference(PLAY_KEY, FIXED_COLUMNS)
+    return target.drop(*replaced).join(batch, PLAY_KEY, "left_semi")
+
+
+def upsert_plays(target: DataFrame, batch: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``target`` with the plays of ``batch``, which must hold each key once.
 
     A known play takes the batch's values, nulls included, except for the fixed columns and any
-    that the batch does not have.
+    that the batch does not have. Pass :func:`known_plays` if they have been looked up already.
     """
     incoming = conform_plays(batch)
     kept = [c for c in target.columns if c in FIXED_COLUMNS or c not in incoming.columns]
@@ -84,7 +94,7 @@ def upsert_plays(target: DataFrame, batch: DataFrame) -> DataFrame:
         when_new = F.col(name) if name in incoming.columns else None
         return F.when(stored.isNotNull(), stored[name]).otherwise(when_new).alias(name)
 
-    known = target.join(batch, PLAY_KEY, "left_semi")
+    known = known_plays(target, batch) if known is None else known
     changed = incoming.join(
         known.select(*PLAY_KEY, F.struct(*kept).alias("_stored")), PLAY_KEY, "left"
     ).select(*map(merged, target.columns))
@@ -92,16 +102,18 @@ def upsert_plays(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def absent_plays(target: DataFrame, archive: DataFrame) -> DataFrame:
-    """The archived plays that ``target`` lacks.
+    """The archived plays that ``target`` lacks, each with its ``archive_path``.
 
     Among copies the first file by path wins, then the first ``position`` in it. Where positions
     are not known, the copies' own values decide.
     """
     within_file = ["position"] if "position" in archive.columns else PLAY_BATCH.names
     first = first_per_key(archive, PLAY_KEY, ["file_path", *within_file])
-    return conform_plays(first.join(target, PLAY_KEY, "left_anti").select(*PLAY_BATCH.names))
+    absent = first.join(target, PLAY_KEY, "left_anti")
+    return conform_plays(absent.select(*PLAY_BATCH.names, F.col("file_path").alias("archive_path")))
 
 
 def backfill_plays(target: DataFrame, archive: DataFrame) -> DataFrame:
     """``target`` and the archived plays that it lacks; stored rows never change."""
-    return target.unionByName(absent_plays(target, archive), allowMissingColumns=True)
+    added = absent_plays(target, archive)
+    return target.unionByName(added, allowMissingColumns=True).select(*target.columns)

@@ -70,11 +70,15 @@ def enforce_key(rows: DataFrame, key: Sequence[str], required: Sequence[str] = (
 
 @dataclass(frozen=True)
 class ModelChecks:
-    """What must hold for one model: a non-null key, by default unique, and no failing rows."""
+    """What must hold for one model: a non-null key, by default unique, and no failing rows.
+
+    ``projections`` are models with the same rows and key, so its two key checks are theirs too.
+    """
 
     key: list[str]
     failing_rows: dict[str, Column] = field(default_factory=dict)
     unique: bool = True
+    projections: tuple[str, ...] = ()
 
 
 def model_checks(as_of: datetime) -> dict[str, ModelChecks]:
@@ -92,7 +96,9 @@ def model_checks(as_of: datetime) -> dict[str, ModelChecks]:
     return {
         "dim_songs": ModelChecks(["listener_id", "played_at_ct"], names),
         "dim_genres": ModelChecks(["artist_id"]),
-        "fct_listening_activity": ModelChecks(["listener_id", "played_at"], names | measures),
+        "fct_listening_activity": ModelChecks(
+            ["listener_id", "played_at"], names | measures, projections=("rpt_recently_listened",)
+        ),
         "fct_listening_activity_trends": ModelChecks(
             ["listener_id", "granularity", "period_start_date"]
         ),
@@ -102,20 +108,18 @@ def model_checks(as_of: datetime) -> dict[str, ModelChecks]:
         "rpt_new_discovers": ModelChecks(
             ["listener_id", "artist_id", "current_week"], unique=False
         ),
-        "rpt_recently_listened": ModelChecks(["listener_id", "played_at"]),
     }
 
 
 def quality_report(models: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
     """One row per model and check, with its number of failures. Each model is read once."""
     reports = [
-        _count_failures(models[name], checks).select(F.lit(name).alias("model"), "*")
-        for name, checks in model_checks(as_of).items()
+        _count_failures(name, models[name], checks) for name, checks in model_checks(as_of).items()
     ]
     return reduce(DataFrame.unionByName, reports).withColumn("passed", F.col("failures") == 0)
 
 
-def _count_failures(model: DataFrame, checks: ModelChecks) -> DataFrame:
+def _count_failures(model_name: str, model: DataFrame, checks: ModelChecks) -> DataFrame:
     failing = {"key_not_null": _any_null(checks.key), **checks.failing_rows}
     counts = [F.count_if(rule).alias(name) for name, rule in failing.items()]
     if checks.unique:
@@ -127,7 +131,11 @@ def _count_failures(model: DataFrame, checks: ModelChecks) -> DataFrame:
         )
     else:
         totals = model.agg(*counts)
-    return totals.unpivot([], totals.columns, "check_name", "failures")
+    concerned = F.when(
+        F.col("check_name").startswith("key_"), F.lit([model_name, *checks.projections])
+    ).otherwise(F.lit([model_name]))
+    failures = totals.unpivot([], totals.columns, "check_name", "failures")
+    return failures.select(F.explode(concerned).alias("model"), "*")
 
 
 def all_passed(report: DataFrame) -> bool:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog import schemas
+from playlog.execution import cached
 from playlog.jobs import loading, refresh
 from playlog.operators import artists, libraries, play_log
 from playlog.plans.common import AS_OF, scratch_warehouse
@@ -25,7 +26,7 @@ def extract_recent_plays(spark: SparkSession, folder: str, as_of: datetime = AS_
     polls = read_input(spark, folder, "play_responses")
     plays = read_input(spark, folder, "plays", missing_ok=True)
     batch = loading.extract_recent_plays(polls, plays, scratch_warehouse(spark, folder), as_of)
-    return read_typed_csv(spark, batch, schemas.PLAY_BATCH)
+    return read_typed_csv(spark, batch.folder, schemas.PLAY_BATCH)
 
 
 def refresh_genres(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -104,9 +105,14 @@ def dedupe_saved_tracks(spark: SparkSession, folder: str, as_of: datetime = AS_O
     return libraries.dedupe_saved_tracks(flatten_saved_tracks(spark, folder), as_of)
 
 
-def replace_snapshot(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Rebuild the liked tracks from the landed pages alone, so that all other rows disappear."""
+def replace_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the whole table of liked tracks anew from each listener's newest finished sync.
+
+    Unliked tracks disappear and a refusal empties a library. Without a finished sync it stays.
+    """
     warehouse = scratch_warehouse(spark, folder, SAVED_TRACKS)
-    fetched = dedupe_saved_tracks(spark, folder, as_of)
-    loading.replace_snapshot(fetched, warehouse.table(SAVED_TRACKS))
+    table = warehouse.table(SAVED_TRACKS)
+    with cached(responses.library_pages(read_input(spark, folder, "library_responses"))) as pages:
+        snapshot = libraries.apply_syncs(table.read(), pages, libraries.sync_outcomes(pages))
+        loading.replace_snapshot(snapshot, table)
     return warehouse.read(SAVED_TRACKS)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.execution import materialize
+from playlog.execution import materialize, scratch_folder
 from playlog.jobs import publishing
 from playlog.operators import models, quality, trends
 from playlog.plans.common import AS_OF, read_activity, scratch_warehouse
@@ -52,16 +52,34 @@ def publish_models(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     return publishing.model_inventory(published)
 
 
+def dashboard_catalog(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """What a dashboard's own session reads from the reporting views, before and after flagging.
+
+    The models are published twice, first without the exclusions, and the views read each time.
+    """
+    sources = {spec.name: read_input(spark, folder, spec.name) for spec in BASE_TABLES}
+    unflagged = sources | {"excluded_plays": sources["excluded_plays"].limit(0)}
+    warehouse, dashboard = scratch_warehouse(spark, folder), spark.newSession()
+    readings = scratch_folder(spark, "readings")
+    for build, tables in enumerate([unflagged, sources], start=1):
+        publishing.publish_models(tables, warehouse, as_of)
+        seen = publishing.view_totals(dashboard).select(F.lit(build).alias("build"), "*")
+        seen.write.mode("append").parquet(readings)
+    return spark.read.parquet(readings)
+
+
 def quality_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Rebuild the models without publishing them and count the failures of all 24 checks."""
-    unchecked = "album_art_link", "album_id", "track_id"
-    fact = materialize(listening_activity(spark, folder).drop(*unchecked))
+    unchecked = dict.fromkeys(["album_art_link", "album_id", "track_id"], F.lit(""))
+    songs = materialize(dim_songs(spark, folder).withColumns(unchecked))
+    genres, activity = dim_genres(spark, folder), models.with_calendar(songs)
+    fact = models.listening_activity(songs, genres)
     rebuilt = {
-        "dim_songs": dim_songs(spark, folder),
-        "dim_genres": dim_genres(spark, folder),
+        "dim_songs": songs,
+        "dim_genres": genres,
         publishing.FACT: fact,
-        publishing.TRENDS: trends.listening_trends(fact),
-        **publishing.reporting_views(fact, as_of),
+        publishing.TRENDS: trends.listening_trends(activity),
+        **publishing.reporting_models(fact, activity, as_of),
     }
     return quality.quality_report(rebuilt, as_of)
 

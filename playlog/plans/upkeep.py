@@ -1,13 +1,18 @@
 """Audits and repairs for those who look after the data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlog.graphs import identity
-from playlog.operators import artists, audits, libraries, matching
+from playlog.jobs import feeds, loading
+from playlog.operators import artists, audits, libraries, matching, models
+from playlog.plans.common import scratch_warehouse
 from playlog.plans.ingest import flatten_artists
 from playlog.plans.transfers import read_archive
+from playlog.schemas import PLAY_KEY
 from playlog.sources.inputs import read_input
 from playlog.sources.responses import library_pages
+from playlog.sources.warehouse import EXCLUDED_PLAYS, PLAYS
 
 
 def reconcile_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +53,30 @@ def cross_source_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return matching.cross_source_duplicates(read_input(spark, folder, "plays"))
 
 
+def consolidate_imports(spark: SparkSession, folder: str) -> DataFrame:
+    """The play log after completing imported plays and flagging those that repeat a polled one."""
+    warehouse = scratch_warehouse(spark, folder, PLAYS, EXCLUDED_PLAYS)
+    completed = loading.consolidate_imports(warehouse.table(PLAYS), warehouse.table(EXCLUDED_PLAYS))
+    return (
+        warehouse.read(PLAYS)
+        .join(completed.select(*PLAY_KEY, F.lit(True).alias("was_matched")), PLAY_KEY, "left")
+        .join(models.exclusions(warehouse.read(EXCLUDED_PLAYS)), PLAY_KEY, "left")
+        .fillna(False)
+    )
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many responses, items, syncs and files the loads reject, by feed and reason."""
+    warehouse = scratch_warehouse(spark, folder)
+    feeds.screen_feeds(folder, warehouse)
+    return feeds.quarantine_report(warehouse)
+
+
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's runs of failed responses, when they ended, and who must authorise again."""
+    return feeds.watch_feeds(folder, scratch_warehouse(spark, folder)).outages
+
+
 def song_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The track ids that are one song under reissues, new titles or shared links."""
     return identity.song_identity_groups(read_input(spark, folder, "plays"))

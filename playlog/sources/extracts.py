@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from playlog.functions import csv_text
 from playlog.functions.text import non_empty
+from playlog.functions.times import parse_time
 from playlog.schemas import PLAY_RECORD, TEXT
 from playlog.sources import files
 from playlog.sources.screening import rejection
 
 CSV_SUFFIX = ".csv"
 
+_BATCH_FILE_NAME = r"(?s)\A.*(\d{4}-\d\d-\d\d)T(\d\d)-(\d\d)-(\d\d(?:\.\d+)?)\.csv\z"
+
 # Takes a record's raw fields by name; gives the text to judge and the value read from it.
 _Reader = Callable[[Mapping[str, Column]], dict[str, tuple[Column, Column]]]
 
@@ -40,6 +43,18 @@ def read_listener_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def batch_file_name(written_at: Column) -> Column:
+    """The name of a batch file, such as ``2025-04-30T17-00-00.25.csv``."""
+    return F.concat(F.translate(written_at.cast(TEXT), " :", "T-"), F.lit(CSV_SUFFIX))
+
+
+def read_batch_files(spark: SparkSession, root: str) -> DataFrame:
+    """The batches below ``root/<listener_id>/``. A name without a time gives no ``written_at``."""
+    time = F.regexp_replace("file_path", _BATCH_FILE_NAME, "$1 $2:$3:$4")
+    found = read_listener_files(spark, root)
+    return found.withColumn("written_at", parse_time(time))
+
+
 def has_records(content: Column) -> Column:
     """Whether anything follows the header of a file."""
     return csv_text.after_header(content) != ""
@@ -93,19 +108,21 @@ def _faults() -> Column:
 def _judge_batches(batch_files: DataFrame) -> DataFrame:
     instants = F.col("records.played_at_utc")
     repeats = F.size(F.array_distinct(instants)) < F.size(instants)
-    status = _faults().when(repeats, "repeated_key").otherwise("ok")
+    undated = F.col("written_at").isNull()
+    status = _faults().when(undated, "undated").when(repeats, "repeated_key").otherwise("ok")
     return _with_records(batch_files, _as_batch).withColumn("status", status)
 
 
 def _screen(judged: DataFrame, origin: str) -> DataFrame:
     status = F.col("status")
     reason = F.when(~status.isin("ok", "empty"), status)
+    found_at = "file_path" if "file_path" in judged.columns else origin
     return (
         judged.select(
             "listener_id",
             origin,
             F.when(status == "ok", F.col("records")).alias("records"),
-            rejection(reason, F.col(origin), F.col("content")),
+            rejection(reason, F.col(found_at), F.col("content")),
         )
         .select("*", F.posexplode_outer("records").alias("position", "record"))
         .where(F.col("position").isNotNull() | F.col("rejection").isNotNull())

@@ -10,6 +10,7 @@ from playlog.schemas import ARTIST_PAYLOAD, LIBRARY_PAYLOAD, POLL_OUTLINE, POLL_
 from playlog.sources.screening import accepted, rejection
 
 HTTP_OK = 200
+HTTP_UNAUTHORIZED = 401
 HTTP_FORBIDDEN = 403
 
 
@@ -38,7 +39,8 @@ def album_artist_name(item: Column) -> Column:
     return F.get(item["track"]["album"]["artists"], 0)["name"]
 
 
-def _why_unusable() -> Column:
+def why_unusable() -> Column:
+    """What is wrong with a parsed response; null if nothing is."""
     status = F.col("http_status")
     return F.when(status != HTTP_OK, F.format_string("http_%d", status)).when(
         F.col("body").isNull(), "malformed_body"
@@ -58,7 +60,7 @@ def screen_plays(responses: DataFrame) -> DataFrame:
             "listener_id",
             "fetched_at",
             "body.items",
-            rejection(_why_unusable(), F.col("fetched_at"), F.col("payload")),
+            rejection(why_unusable(), F.col("fetched_at"), F.col("payload")),
         )
         .select("*", F.posexplode_outer("items").alias("position", "item"))
         .where(F.col("position").isNotNull() | F.col("rejection").isNotNull())
@@ -117,7 +119,7 @@ def polled_artists(responses: DataFrame) -> DataFrame:
 
 def screen_artists(responses: DataFrame) -> DataFrame:
     """Id, name and first genre from each artist lookup. A body without an id is rejected."""
-    reason = _why_unusable().when(F.col("body.id").isNull(), "missing_id")
+    reason = why_unusable().when(F.col("body.id").isNull(), "missing_id")
     return parse_responses(responses, ARTIST_PAYLOAD).select(
         "listener_id",
         "fetched_at",

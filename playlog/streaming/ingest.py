@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlog.execution import cached, together
-from playlog.jobs.loading import merge_plays
+from playlog.execution import cached, materialize, together
 from playlog.operators import artists, libraries, play_log
-from playlog.operators.joins import attach
-from playlog.schemas import INT, LIBRARY_PAYLOAD, LONG, PLAY_KEY, TIME, record
+from playlog.operators.joins import attach, stack
+from playlog.schemas import BOOLEAN, INT, LIBRARY_PAYLOAD, LONG, PLAY_KEY, TIME, extended, record
 from playlog.sources.csv_folders import append_archive
 from playlog.sources.responses import library_pages, screen_artists, screen_plays
 from playlog.sources.screening import accepted, rejected
@@ -19,12 +18,15 @@ from playlog.sources.tables import TableSpec
 from playlog.sources.warehouse import GENRES, PLAYS, SAVED_TRACKS, Warehouse
 from playlog.streaming.runner import start
 
-LIBRARY_PAGES = TableSpec(
-    "library_pages",
-    record(
-        listener_id=LONG, sync_started_at=TIME, page_no=INT, http_status=INT, body=LIBRARY_PAYLOAD
-    ),
-    [*libraries.SYNC_KEY, "page_no"],
+_PAGE = record(listener_id=LONG, sync_started_at=TIME, page_no=INT)
+
+PAGE_BODIES = TableSpec(
+    "library_page_bodies", extended(_PAGE, body=LIBRARY_PAYLOAD), _PAGE.names, "sync_started_at"
+)
+PAGE_OUTLINES = TableSpec(
+    "library_page_outlines",
+    extended(_PAGE, is_usable=BOOLEAN, is_forbidden=BOOLEAN, is_last=BOOLEAN),
+    _PAGE.names,
     "listener_id",
 )
 SAVED_BEFORE_STREAM = replace(SAVED_TRACKS, name="saved_tracks_before_stream")
@@ -40,15 +42,16 @@ def ingest_stream(
 
     def upsert(polled: DataFrame) -> None:
         table = warehouse.table(PLAYS)
-        logged = table.read_near(polled).where(F.col("polled_at").isNotNull())
         fetched_at = F.col("last_updated_datetime_utc")
-        newer = (
-            polled.join(logged.select(*PLAY_KEY, "polled_at"), PLAY_KEY, "left")
-            .where(F.col("polled_at").isNull() | (F.col("polled_at") < fetched_at))
-            .withColumn("polled_at", fetched_at)
-        )
-        with cached(newer):
-            merge_plays(newer, table)
+        with cached(play_log.known_plays(table.read_near(polled), polled)) as known:
+            logged = known.select(*PLAY_KEY, "polled_at", F.lit(True).alias("is_known"))
+            newer = (
+                polled.join(logged, PLAY_KEY, "left")
+                .where(F.col("polled_at").isNull() | (F.col("polled_at") < fetched_at))
+                .withColumn("polled_at", fetched_at)
+            )
+            changed = table.partitions_of(newer.where("is_known"))
+            table.rewrite(changed, play_log.upsert_plays(table.read(changed), newer, known))
 
     def handle(screened: DataFrame, _: int) -> None:
         warehouse.quarantine("play_responses", rejected(screened))
@@ -80,23 +83,38 @@ def stream_saved_tracks(
     """Collect library pages and switch a listener's liked tracks once a sync is whole.
 
     A late page can show that a sync was not whole after all. The listener then falls back to an
-    earlier sync or to the library they had before the stream began, so both are kept.
+    earlier sync or to the library they had before the stream began, so both are kept. Syncs are
+    judged by the outlines of their pages, and bodies are read only for a sync that takes over.
     """
     original = warehouse.table(SAVED_BEFORE_STREAM)
     if not original.version:
         original.replace(warehouse.read(SAVED_TRACKS))
 
+    def of_listeners(rows: DataFrame, others: DataFrame, how: str = "left_semi") -> DataFrame:
+        return attach(rows, others.select("listener_id").distinct(), ["listener_id"], how)
+
+    def deciding_syncs(outlines: DataFrame) -> DataFrame:
+        syncs = libraries.outcomes_of_outlines(outlines)
+        is_finished = F.col("outcome") != libraries.INCOMPLETE
+        newest = F.max(F.when(is_finished, F.struct("sync_started_at", "outcome"))).alias("sync")
+        return syncs.groupBy("listener_id").agg(newest).select("listener_id", "sync.*")
+
+    def switch(stored: DataFrame, syncs: DataFrame) -> DataFrame:
+        complete = syncs.where(F.col("outcome") == libraries.COMPLETE)
+        undecided = syncs.where(F.col("outcome").isNull())
+        return stack(
+            of_listeners(stored, syncs, "left_anti"),
+            of_listeners(original.read_near(undecided), undecided),
+            libraries.fetched_libraries(warehouse.table(PAGE_BODIES).read_near(complete), complete),
+        )
+
     def handle(landed: DataFrame, _: int) -> None:
-        def of_listeners(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-            return attach(rows, landed.select("listener_id").distinct(), ["listener_id"], how)
-
-        pages = warehouse.table(LIBRARY_PAGES)
-        pages.append(landed)
-        history, before = (of_listeners(table.read_near(landed)) for table in (pages, original))
-        with cached(libraries.sync_outcomes(history)) as syncs:
-            switched = libraries.apply_syncs(before, history, syncs)
-            warehouse.table(SAVED_TRACKS).update(
-                landed, lambda stored: of_listeners(stored, "left_anti").unionByName(switched)
-            )
+        warehouse.table(PAGE_BODIES).append(landed.where(F.col("body").isNotNull()))
+        outlines, new = warehouse.table(PAGE_OUTLINES), libraries.page_outlines(landed)
+        known = of_listeners(outlines.read_near(landed), landed)
+        changed = materialize(deciding_syncs(known.union(new)).subtract(deciding_syncs(known)))
+        warehouse.table(SAVED_TRACKS).update(changed, partial(switch, syncs=changed))
+        # Last of all, so that a batch which is repeated after a stop finds the same changes.
+        outlines.append(new)
 
     return start(library_pages(responses), warehouse, SAVED_TRACKS.name, handle, every)

@@ -2,21 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlog.execution import cached, materialize
 from playlog.functions.times import interval, slot_start, time_slot
 from playlog.operators.artists import LOOKUP_DELAY, match_lookups
 from playlog.operators.audits import POLL_KEY, poll_health
+from playlog.operators.joins import attach
 from playlog.schemas import LONG, TEXT, TIME, record
 from playlog.sources.responses import answered_lookups, polled_artists
-from playlog.sources.tables import TableSpec
+from playlog.sources.tables import Table, TableSpec
 from playlog.sources.warehouse import Warehouse
 from playlog.streaming.runner import keep_current, start
 
 _HOUR = timedelta(hours=1)
 _POLLED_ARTIST = [*POLL_KEY, "artist_id"]
+_ASKED_FOR = ["listener_id", "artist_id"]
 
 FEED_HEALTH = TableSpec(
     "feed_health",
@@ -62,22 +65,29 @@ def stream_lookup_match(
     """Pair the artists of each poll with the lookups that follow it, whichever lands first.
 
     An artist is listed as unanswered at once and amended when a lookup turns up. An outer join
-    of the two streams could show it only after a watermark had given up on late lookups.
+    of the two streams could show it only after a watermark had given up on late lookups. Only
+    the listeners and artists of a batch are matched again, and only real changes are written.
     """
     at, delay = F.col("fetched_at"), interval(LOOKUP_DELAY)
 
     def handle(events: DataFrame, _: int) -> None:
         landed = warehouse.table(LOOKUPS)
         landed.append(events.where("is_lookup"))
+        keys = events.select(*_ASKED_FOR).distinct()
 
-        def rematch(stored: DataFrame) -> DataFrame:
+        def affected(table: Table, times: DataFrame, other_end: Column) -> DataFrame:
+            ends = times.select(F.explode(F.array(at, other_end)).alias("fetched_at"))
+            return attach(table.read_near(ends), keys, _ASKED_FOR, "left_semi")
+
+        matches = warehouse.table(LOOKUP_MATCHES)
+        with cached(affected(matches, events, at - delay)) as stored:
             new = events.where(~F.col("is_lookup")).select(*_POLLED_ARTIST)
             polled = stored.select(*_POLLED_ARTIST).unionByName(new)
-            answer_times = polled.select(F.explode(F.array(at, at + delay)).alias("fetched_at"))
-            return match_lookups(polled.distinct(), landed.read_near(answer_times))
-
-        poll_times = events.select(F.explode(F.array(at, at - delay)).alias("fetched_at"))
-        warehouse.table(LOOKUP_MATCHES).update(poll_times, rematch)
+            rematched = match_lookups(polled.distinct(), affected(landed, polled, at + delay))
+            changed = materialize(rematched.subtract(stored))
+            amended = matches.partitions_of(changed.join(stored, _POLLED_ARTIST, "left_semi"))
+        others = matches.read(amended).join(changed, _POLLED_ARTIST, "left_anti")
+        matches.rewrite(amended, others.unionByName(changed))
 
     both_feeds = (
         answered_lookups(lookups)

@@ -32,6 +32,8 @@ def settings(spark, values):
 
 
 def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -120,6 +122,13 @@ def write_inputs(folder, **tables):
     return str(folder)
 
 
+def land(folder, feed, rows):
+    """Add one more file to an input table."""
+    target = Path(folder, f"{feed}.parquet")
+    target.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(feed, rows), target / f"{len(list(target.iterdir()))}.parquet")
+
+
 def run_sql(folder, sql):
     with duckdb.connect() as connection:
         for name in INPUTS:

@@ -12,27 +12,27 @@ from tests import awkward
 from tests.support import assert_same_rows, data_folder, run_sql, write_inputs
 
 QUERIES = ready_made_queries()
-USE_THE_CATALOG = {"hourly_refresh", "publish_models"}
+USE_THE_CATALOG = {"dashboard_catalog", "hourly_refresh", "publish_models"}
 UNDEFINED = sorted(set(QUERIES) - set(defined_names()))
 
 
 @pytest.fixture(scope="module")
-def folders(tmp_path_factory):
-    return {
-        "realistic": data_folder("sf0.01"),
+def folder_of(tmp_path_factory):
+    made_up = {
         "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
         "empty": write_inputs(tmp_path_factory.mktemp("empty")),
     }
+    return lambda tables: made_up.get(tables) or data_folder("sf0.01")
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, folder_of):
     """Runs the selected queries side by side, since each on its own leaves most cores idle."""
     catalog = Lock()
 
     def run(name, tables):
         with catalog if name in USE_THE_CATALOG else nullcontext():
-            return QUERIES[name](spark, folders[tables]).toArrow()
+            return QUERIES[name](spark, folder_of(tables)).toArrow()
 
     tests = [test for test in request.session.items if test.module is request.module]
     selected = [test.callspec.params for test in tests]
@@ -43,8 +43,8 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
 @pytest.mark.parametrize("name", defined_names())
-def test_query_matches_its_definition(results, folders, name, tables):
-    assert_same_rows(results[name, tables].result(), run_sql(folders[tables], definition(name)))
+def test_query_matches_its_definition(results, folder_of, name, tables):
+    assert_same_rows(results[name, tables].result(), run_sql(folder_of(tables), definition(name)))
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])

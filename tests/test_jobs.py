@@ -58,7 +58,7 @@ def versions(warehouse):
 def test_a_refresh_survives_stops_and_a_rerun_changes_nothing(
     spark, landing, warehouse, monkeypatch
 ):
-    for module, step in [(loading, "merge_plays"), (refresh, "publish_models")]:
+    for module, step in [(loading, "merge_plays"), (refresh, "update_models")]:
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(module, step, stop)
             refresh.refresh(landing, warehouse, MONDAY_AT_NINE)
@@ -67,7 +67,7 @@ def test_a_refresh_survives_stops_and_a_rerun_changes_nothing(
     assert (len(finished.models), finished.report.count(), finished.checks_passed) == (12, 24, True)
     assert rows_of(finished.digest, "week_start", "total_plays") == [(date(2025, 4, 21), 1)]
     assert rows_of(spark.table("analytical.fct_listening_activity"), "artist_genre") == [("pop",)]
-    assert spark.table("rpt_new_discovers").count() == 1
+    assert spark.table("reporting.rpt_new_discovers").count() == 1
     assert rows_of(warehouse.read(SAVED_TRACKS), "listener_id", "track_id") == [(1, "t1")]
     assert rows_of(warehouse.quarantined("play_responses"), "reason") == [
         ("http_429",),
@@ -222,6 +222,7 @@ def test_only_a_finished_sync_replaces_a_library(frame, warehouse):
     ]
     assert rows_of(warehouse.quarantined("library_responses"), "listener_id", "reason") == [
         (2, "denied_sync"),
+        (2, "http_403"),
         (3, "incomplete_sync"),
     ]
 

@@ -2,9 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,9 +16,9 @@ from playlog.streaming import ingest, listening, monitoring, runner
 from tests import awkward
 from tests.support import (
     NO_BROADCAST,
-    arrow_table,
     assert_same_rows,
     item,
+    land,
     page,
     poll,
     rows_of,
@@ -44,12 +42,6 @@ STREAMS = {
 DELIVERIES = 3
 
 
-def land(folder, feed, rows):
-    target = Path(folder, f"{feed}.parquet")
-    target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(feed, rows), target / f"{len(list(target.iterdir()))}.parquet")
-
-
 @pytest.fixture(scope="module")
 def dying_once():
     """The warehouses whose next batch is written but then dies before Spark records it."""
