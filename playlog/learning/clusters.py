@@ -55,7 +55,8 @@ def taste_clusters(activity: DataFrame, genres: DataFrame, clusters: int = CLUST
             if stray.squared > _ROUNDING:
                 members, sizes = _restart_empty_cluster(placed, sizes, stray.profile, stray.cluster)
                 continue
-        if misplaced <= MAX_MISPLACED * sum(sizes) and sum(sizes) >= sum(sizes_next):
+        all_are_members = sum(sizes) >= sum(sizes_next)
+        if all_are_members and misplaced <= MAX_MISPLACED * sum(sizes):
             distance = F.sqrt(F.greatest(F.round("squared", 14), F.lit(0.0))).alias("distance")
             return placed.select("listener_id", "top_genre", "cluster", distance)
         members, sizes = placed.select("listener_id", F.col("nearest").alias("cluster")), sizes_next
