@@ -16,6 +16,7 @@ from playlog.streaming import ingest, listening, monitoring, runner
 from tests import awkward
 from tests.support import (
     NO_BROADCAST,
+    arrow_table,
     assert_same_rows,
     item,
     land,
