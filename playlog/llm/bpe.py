@@ -6,12 +6,14 @@ little-endian unsigned 32-bit integers, which Spark moves without touching each
 """
 
 import json
+import re
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +21,9 @@ from tokenizers import Tokenizer
 from playlog.llm.kernels import column_function, text_or_empty
 from playlog.llm.vocabulary import Memo, WordwiseEncoder, byte_level_bytes
 
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_LATIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+
 
 def encode(docs: DataFrame, tokenizer: str | Path, text: str = "text") -> DataFrame:
     """Add the ``ids`` of each whole text, as the tokenizers library gives them.
@@ -47,7 +52,7 @@ def id_count(ids: str = "ids") -> Column:
 
 
 class Encoder(WordwiseEncoder):
-    """Merges the symbols of each word. The library only normalises and splits unseen words."""
+    """Merges the symbols of each word. The library only says how to normalise and split it."""
 
     def __init__(self, definition: str):
         super().__init__(Tokenizer.from_str(definition), "I")
@@ -61,16 +66,28 @@ class Encoder(WordwiseEncoder):
         self._ranks = {merge[:2]: rank for rank, merge in enumerate(self._merges)}
         self._normalizer, self._splitter = self.library.normalizer, self.library.pre_tokenizer
         self._pieces = Memo(self._encode_piece)
+        self._spelling = self._latin_spelling()
         self.check_against_library()
 
-    def encode_all(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text."""
-        return pa.array(list(map(self.encode, texts.to_pylist())), pa.binary())
-
     def encode_word(self, word: str) -> bytes:
+        if self._spelling and _LATIN_WORD.fullmatch(word):
+            return self._pieces[word.translate(self._spelling)]
+        return b"".join(map(self._pieces.__getitem__, self._split(word)))
+
+    def _latin_spelling(self) -> dict[int, str] | None:
+        """The symbols for each Latin letter and for a space before one, to spare library calls.
+
+        None unless a run of such letters is one piece that is spelt letter by letter.
+        """
+        spelling = {ord(letter): "".join(self._split(letter)) for letter in _LATIN_LETTERS}
+        spelling[ord(" ")] = self._split(" a")[-1].removesuffix("a")
+        run = f" {_LATIN_LETTERS}{_LATIN_LETTERS}"
+        return spelling if self._split(run) == [run.translate(spelling)] else None
+
+    def _split(self, word: str) -> list[str]:
         if self._normalizer:
             word = self._normalizer.normalize_str(word)
-        return b"".join([self._pieces[piece] for piece, _ in self._splitter.pre_tokenize_str(word)])
+        return [piece for piece, _ in self._splitter.pre_tokenize_str(word)]
 
     def _encode_piece(self, piece: str) -> bytes:
         letters = [*piece[:-1], piece[-1:] + self._word_end]
@@ -116,14 +133,21 @@ class Decoder:
             self._separator, strings = b"", byte_level_bytes(vocabulary)
         else:
             raise ValueError(f"the decoder {tokenizer['decoder']['type']} is not supported")
-        self._strings = dict(zip(vocabulary.values(), strings))
-        self._strings |= {t["id"]: t["content"].encode() for t in tokenizer["added_tokens"]}
+        by_id = dict(zip(vocabulary.values(), strings))
+        by_id |= {token["id"]: token["content"].encode() for token in tokenizer["added_tokens"]}
+        self._strings = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
 
     def decode_all(self, encoded: pa.Array) -> pa.Array:
-        """The text of each value of ids."""
-        return pa.array(list(map(self.decode, encoded.to_pylist())), pa.string())
+        """The text of each value of ids. Bytes that are not UTF-8 become U+FFFD."""
+        values = encoded.to_pylist()
+        ids = np.frombuffer(b"".join(values), "<u4")
+        strings = self._strings.take(np.minimum(ids, len(self._strings) - 1))
+        bounds = np.cumsum([0, *map(len, values)]) // ids.itemsize
+        bounds -= np.searchsorted(np.flatnonzero(strings.is_null()), bounds)
+        known = pa.ListArray.from_arrays(bounds, strings.drop_null())
+        texts = pc.binary_join(known, self._separator).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def decode(self, ids: bytes) -> str:
-        """The text of one value of ids. Bytes that are not UTF-8 become U+FFFD."""
-        strings = map(self._strings.get, np.frombuffer(ids, "<u4").tolist())
-        return self._separator.join(filter(None, strings)).decode(errors="replace")
+        """The text of one value of ids."""
+        return self.decode_all(pa.array([ids]))[0].as_py()

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def pack(
         raise ValueError("the window must be positive and no weight negative")
     encoder = DocumentEncoder(Path(tokenizer).read_text(encoding="utf-8"), end_id)
     id_type = np.dtype(encoder.typecode)
-    to_ids = column_function(docs.sparkSession, encoder.encode_all, "binary")
+    to_ids = column_function(docs.sparkSession, encoder.encode_documents, "binary")
     encoded, size = materialize_measured(
         docs.select(
             F.col("doc_id").cast("long"),
@@ -194,9 +195,9 @@ class DocumentEncoder(WordwiseEncoder):
         self._end = self.pack([end_id])
         self.check_against_library()
 
-    def encode_all(self, texts: pa.Array) -> pa.Array:
+    def encode_documents(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, followed by the end id."""
-        return pa.array([self.encode(text) + self._end for text in texts.to_pylist()], pa.binary())
+        return pc.binary_join_element_wise(self.encode_all(texts), self._end, b"")
 
     def encode_word(self, word: str) -> bytes:
         if len(word) < _LONG_WORD and (word.isascii() or max(word) < _END_OF_LATIN):

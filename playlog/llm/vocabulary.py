@@ -2,12 +2,16 @@
 
 import os
 import re
+import string
 from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Callable, Iterable
 from pathlib import Path
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MEMO_WORDS = 500_000
@@ -16,7 +20,8 @@ MEMO_WORD_LENGTH = 48
 # A tokenizer file is accepted only if its library treats this text as we do.
 PROBE = " It's  12,345 Grüße —\n\n  x\ty \n ΟΔΟΣ 漢字🙂 é ﬁ <s> <|endoftext|> a_b\r\n   7 "
 
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+# The first bytes of the characters in UTF-8 that cannot be white space.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0x100)}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -56,6 +61,31 @@ class Memo(dict):
         return value
 
 
+def map_words(
+    texts: pa.Array, word_starts: Callable[[np.ndarray], np.ndarray], memo: Memo, kind: pa.DataType
+) -> pa.ListArray:
+    """For each text, the list of what ``memo`` gives for its words.
+
+    ``word_starts`` finds them in the bytes of all texts at once, and the words are views of those
+    bytes. Only the distinct ones become Python strings.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+    is_cut = np.append(word_starts(data), True)
+    # A cut before a text's last byte could rest on a look into the next text.
+    is_cut[bounds - bounds[0] - 1] = False
+    is_cut[bounds - bounds[0]] = True
+    cuts = np.flatnonzero(is_cut) + bounds[0]
+
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    words = words.dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    values = pa.array(list(map(memo.__getitem__, distinct)), kind).take(words.indices)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), values)
+
+
 class WordwiseEncoder(ABC):
     """Encodes texts for a ``tokenizer.json`` in which no token reaches into the next word.
 
@@ -66,30 +96,38 @@ class WordwiseEncoder(ABC):
         library.no_truncation()
         library.no_padding()
         self.library, self.typecode = library, typecode
-        self.added = {t.content: n for n, t in library.get_added_tokens_decoder().items()}
-        longest_first = sorted(self.added, key=len, reverse=True)
+        self._added = {t.content: n for n, t in library.get_added_tokens_decoder().items()}
+        longest_first = sorted(self._added, key=len, reverse=True)
         self._added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._after_space = Memo(self._encode_after_space)
+        self._words = Memo(self._encode_with_added_tokens)
+
+        in_added = set("".join(self._added).encode())
+        if in_added & set(string.whitespace.encode()):
+            raise ValueError("added tokens with white space are not supported")
+        self._is_letter, self._is_mark, self._is_opening = (
+            np.isin(np.arange(256), list(members))
+            for members in (
+                string.ascii_letters.encode(),
+                set(f"{string.punctuation}\n".encode()) - {ord("'")} - in_added,
+                _VISIBLE - {token.encode()[0] for token in self._added},
+            )
+        )
 
     @abstractmethod
     def encode_word(self, word: str) -> bytes:
-        """The ids of one word, with the punctuation and white space around it."""
+        """The ids of a stretch of text without added tokens, which is usually one word."""
 
     def pack(self, ids: Iterable[int]) -> bytes:
         """The bytes of ``ids``."""
         return array(self.typecode, ids).tobytes()
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of each whole text. The string of an added token becomes that token."""
+        return pc.binary_join(map_words(texts, self._word_starts, self._words, pa.binary()), b"")
+
     def encode(self, text: str) -> bytes:
-        """The ids of a whole text. The string of an added token becomes that token."""
-        ids = []
-        for position, part in enumerate(self._added_token.split(text)):
-            if position % 2:
-                ids.append(self.pack([self.added[part]]))
-            else:
-                words = iter(_SPACE_BEFORE_WORD.split(part))
-                ids.append(self.encode_word(next(words)))
-                ids.extend(map(self._after_space.__getitem__, words))
-        return b"".join(ids)
+        """The ids of one text."""
+        return self.encode_all(pa.array([text]))[0].as_py()
 
     def encode_by_library(self, text: str) -> bytes:
         """The ids that the tokenizers library itself gives."""
@@ -100,5 +138,19 @@ class WordwiseEncoder(ABC):
         if self.encode(PROBE) != self.encode_by_library(PROBE):
             raise ValueError("this kind of tokenizer is not supported")
 
-    def _encode_after_space(self, word: str) -> bytes:
-        return self.encode_word(" " + word)
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Cut at a space before a word, at a mark after a letter, and after a lone line feed."""
+        is_mark, is_opening = self._is_mark.take(data), self._is_opening.take(data)
+        starts = np.zeros(len(data), bool)
+        starts[:-1] = (data[:-1] == ord(" ")) & is_opening[1:]
+        starts[1:] |= self._is_letter.take(data[:-1]) & is_mark[1:]
+        starts[2:] |= is_opening[:-2] & (data[1:-1] == ord("\n")) & is_opening[2:]
+        return starts
+
+    def _encode_with_added_tokens(self, word: str) -> bytes:
+        parts = self._added_token.split(word)
+        if len(parts) == 1:
+            return self.encode_word(word)
+        parts[::2] = map(self.encode_word, parts[::2])
+        parts[1::2] = [self.pack([self._added[token]]) for token in parts[1::2]]
+        return b"".join(parts)

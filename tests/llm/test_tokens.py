@@ -4,8 +4,10 @@ import hashlib
 import json
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -75,6 +77,13 @@ def test_every_latin_character_splits_as_in_the_library(document_encoder):
     assert document_encoder.encode(text) == document_encoder.encode_by_library(text)
 
 
+@MANY_EXAMPLES
+@given(st.lists(st.text("abeinrstTHÉßÿµº .,!_'\n\u0301\xa0", max_size=40), min_size=1))
+def test_texts_in_a_slice_of_a_batch_are_cut_as_by_the_library(codec, texts):
+    encoded = codec[0].encode_all(pa.array(["before", *texts, "after"])[1:-1])
+    assert encoded.to_pylist() == list(map(codec[0].encode_by_library, texts))
+
+
 def test_the_round_trip_query_gives_the_digests_of_the_library(spark, corpus):
     folder, texts = corpus
     library = Tokenizer.from_file(str(tokenizer_file(WORD)))
