@@ -40,8 +40,8 @@ def _slices(values: pa.Array) -> Iterator[pa.Array]:
 
 
 def text_or_empty(name: str = "text") -> Column:
-    """A text column with nulls read as empty texts."""
-    return F.coalesce(F.col(name), F.lit(""))
+    """A text column with nulls read as empty texts, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(name), F.lit(""))
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

@@ -2,14 +2,16 @@
 
 import random
 import string
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playlog.execution import materialize
 from playlog.llm.corpus import read_table
-from tests.llm.samples import given_rows, write_corpus
-from tests.support import rows_of
+from tests.llm.samples import DOCUMENTS, ODD_TEXTS, given_rows, write_corpus
+from tests.support import data_folder, rows_of
 
 NULL, DIGITS, NOISE, SPAM, ORIGINAL, NEAR_COPY, BORROWER = range(5000, 5007)
 
@@ -52,5 +54,26 @@ def test_each_stage_catches_its_cases_and_keeps_clean_documents(spark, tmp_path)
     assert {doc for (doc,) in rows_of(pieces, "doc_id")} == set(distinct)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_odd_rows_that_no_earlier_stage_has_removed(documents, name):
+    clean = given_rows("documents", "sf0.001")[:20]
+    odd = [{"doc_id": -1 - n, "text": text} for n, text in enumerate(ODD_TEXTS)]
+    docs = documents(*clean, *clean, *odd, dict.fromkeys(DOCUMENTS.names))
+    docs = docs.withColumns(dict.fromkeys(["score", "key", "ids", "offset"], F.lit("mine")))
+    result = dict(corpus_pipeline.STAGES)[name](docs.sparkSession, docs, data_folder("sf0.001"))
+    given, kept = (Counter(doc for (doc,) in rows_of(rows, "doc_id")) for rows in (docs, result))
+
+    if name == "packing":
+        assert set(kept) == set(given)
+        return
+    assert result.dtypes == docs.dtypes and kept and kept <= given
+    if name == "language_id":
+        assert not {None, -1, -2, -3, -4} & set(kept) and kept[clean[0]["doc_id"]] == 2
+    elif name == "line_dedup":
+        assert kept == given
+    elif name == "simhash_near_dedup":
+        assert set(kept.values()) == {1} and {None, -1, -2, -3, -4} & set(kept) == {-4}
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()

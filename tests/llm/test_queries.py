@@ -92,6 +92,9 @@ def test_no_documents_give_no_fingerprints(documents):
 def test_foreign_columns_nulls_and_repeats_change_no_result(documents, name):
     twice, nulls = {"doc_id": 7, "text": prose(1, 30)}, dict.fromkeys(SCHEMAS["documents"].names)
     plain = documents(prose(1, 30), prose(2, 30), twice, twice, nulls)
+    # A deliberately corrupted text, made up for the test.
+    corrupted = F.concat("text", F.lit(b"\xff\xc3").cast("string"))
+    plain = plain.union(documents({"doc_id": 9, "text": "broken"}).withColumn("text", corrupted))
     expected = OPERATORS[name](plain).toArrow()
     result = OPERATORS[name](plain.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))).toArrow()
     assert_same_rows(result.select(expected.column_names), expected)
