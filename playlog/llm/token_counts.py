@@ -1,20 +1,17 @@
 """Counting the tokens of a SentencePiece BPE model without producing any of them."""
 
-import re
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 from operator import add
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from playlog.llm.kernels import column_function, text_or_empty
-from playlog.llm.vocabulary import PROBE, Memo
-
-# A normalised text has "▁" for each space, and no piece has one after another character.
-_WORD = re.compile("▁*[^▁]+|▁+")
+from playlog.llm.vocabulary import PROBE, Memo, map_words
 
 
 def count_tokens(docs: DataFrame, model: str | Path, text: str = "text") -> DataFrame:
@@ -39,30 +36,33 @@ class TokenCounter:
             for number in range(library.vocab_size())
             if not any(test(number) for test in reserved)
         }
-        self._joinable = {pair for piece in self._ranks for pair in map(add, piece, piece[1:])}
-        self._words, self._runs = Memo(self._count_word), Memo(self._count_run)
-        within_words = all(map(_WORD.fullmatch, self._ranks))
-        if not within_words or self.count(PROBE) != len(library.encode(PROBE)):
-            raise ValueError("a BPE model with byte fallback and pieces within words is needed")
+        # No merge crosses the start of a character unless some piece has the two bytes around it.
+        self._is_border = np.ones((256, 256), bool)
+        self._is_border[:, 0x80:0xC0] = False
+        for pair in {pair for piece in self._ranks for pair in pairwise(piece.encode())}:
+            self._is_border[pair] = False
+        self._runs = Memo(self._count_run)
+        if self.count(PROBE) != len(library.encode(PROBE)):
+            raise ValueError("a BPE model with byte fallback is needed")
 
     def count_all(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
-        return pa.array(list(map(self.count, texts.to_pylist())), pa.int64())
+        normalised = pa.array(list(map(self._library.normalize, texts.to_pylist())), pa.string())
+        runs = map_words(normalised, self._run_starts, self._runs, pa.int64())
+        totals = np.append(0, np.cumsum(runs.values))
+        return pa.array(np.diff(totals[runs.offsets]))
 
     def count(self, text: str) -> int:
         """The number of tokens in one text."""
-        return sum(map(self._words.__getitem__, _WORD.findall(self._library.normalize(text))))
+        return self.count_all(pa.array([text]))[0].as_py()
 
-    def _count_word(self, word: str) -> int:
-        """Count the runs between neighbours that no piece joins, such as a letter and a comma."""
-        pairs = enumerate(map(add, word, word[1:]), start=1)
-        cuts = [cut for cut, pair in pairs if pair not in self._joinable]
-        return sum([self._runs[word[start:end]] for start, end in pairwise([0, *cuts, len(word)])])
+    def _run_starts(self, data: np.ndarray) -> np.ndarray:
+        return self._is_border[np.roll(data, 1), data]
 
     def _count_run(self, run: str) -> int:
-        if len(run) == 1 and run not in self._ranks:
-            return len(run.encode())
-        return len(run) - self._merges(run)
+        """A character outside the vocabulary starts as one symbol for each of its bytes."""
+        unknown = "".join(filterfalse(self._ranks.__contains__, run))
+        return len(run) - len(unknown) + len(unknown.encode()) - self._merges(run)
 
     def _merges(self, run: str) -> int:
         """How often the adjacent pair of lowest rank, the leftmost of equals, can be merged.
