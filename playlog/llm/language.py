@@ -100,26 +100,30 @@ def train(
 ) -> LanguageModel:
     """Learn every ``lang`` that is not null and has a ``text`` with a letter.
 
-    The model is fitted on a bounded sample: ``sample_documents`` rows of each language, chosen by
-    hash, and ``excerpt_chars`` characters of each, from a place chosen by hash. Copies count
-    once. More than ``max_languages`` languages raise an error, which bounds the model's size.
+    The model is fitted on a bounded sample: up to ``sample_documents`` rows of each language,
+    chosen by hash, and ``excerpt_chars`` characters of each, from a place chosen by hash. Copies
+    count once. More than ``max_languages`` languages raise an error, which bounds the model's size.
     """
-    text = F.col("text")
+    sizes = docs.groupBy("lang").count().dropna().take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"the documents have more than {max_languages} languages")
+    if not sizes:
+        return LanguageModel({})
+
+    # Thinning by each language's size first leaves only a few rows to rank, whatever the corpus.
+    rates = [value for name, size in sizes for value in (name, 2 * sample_documents / size)]
+    draw, text = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52, text_or_empty()
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - excerpt_chars, F.lit(1))) + 1
-    excerpts = docs.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}")).select(
-        "lang",
-        F.xxhash64("doc_id").alias("draw"),
-        text.substr(start, F.lit(excerpt_chars)).alias("excerpt"),
+    is_drawn = draw < F.create_map(*map(F.lit, rates))[F.col("lang")]
+    excerpts = docs.where(is_drawn & text.rlike(r"\p{L}")).select(
+        "lang", draw.alias("draw"), text.substr(start, F.lit(excerpt_chars)).alias("excerpt")
     )
-    references = (
+    references = sorted(
         top_n(excerpts, ["lang"], ["draw", "excerpt"], sample_documents)
         .groupBy("lang")
         .agg(F.array_sort(F.collect_set("excerpt")))
-        .orderBy("lang")
-        .take(max_languages + 1)
+        .collect()
     )
-    if len(references) > max_languages:
-        raise ValueError(f"the documents have more than {max_languages} languages")
     return LanguageModel(
         {name: SuffixAutomaton(b"\n".join(_letters(pa.array(own)))) for name, own in references}
     )
