@@ -24,3 +24,8 @@ def held_out() -> Column:
     """Whether a document is in the quarter that no model learns from. A null id is."""
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
     return F.coalesce(fold == HELD_OUT_FOLD, F.lit(True))
+
+
+def hashed_draw() -> Column:
+    """A number from 0 to 1 for each document, which makes samples repeatable."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.llm.corpus import hashed_draw
 from playlog.llm.kernels import column_function, text_or_empty, utf8, with_fields
 from playlog.llm.suffix_automaton import PADDING, SuffixAutomaton
 from playlog.operators.ranking import top_n
@@ -23,6 +24,8 @@ SAMPLE_DOCUMENTS = 400
 EXCERPT_CHARS = 160
 MAX_LANGUAGES = 300
 MIN_SCORE = 0.1
+# The score of a shorter text rests on too few phrases to be held against it.
+MIN_BYTES_TO_JUDGE = 64
 
 # Texts are parsed side by side in blocks of this size. A phrase ends with its block.
 BLOCK_BYTES = 256
@@ -55,11 +58,13 @@ class LanguageModel:
     ) -> DataFrame:
         """The rows in one of ``languages``, by default any learned one, with ``min_score``.
 
-        The default score rejects what no language explains, such as random letters.
+        The default score rejects what no language explains, such as random letters. A very short
+        text needs no score.
         """
         wanted = list(self.automata) if languages is None else languages
         rows = self.identify(docs.select("text", F.struct("*").alias("row")))
-        accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
+        is_short = F.octet_length("row.text") < MIN_BYTES_TO_JUDGE
+        accepted = F.col("lang_pred").isin(wanted) & ((F.col("score") >= min_score) | is_short)
         return rows.where(accepted).select("row.*")
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -112,7 +117,7 @@ def train(
 
     # Thinning by each language's size first leaves only a few rows to rank, whatever the corpus.
     rates = [value for name, size in sizes for value in (name, 2 * sample_documents / size)]
-    draw, text = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52, text_or_empty()
+    draw, text = hashed_draw(), text_or_empty()
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - excerpt_chars, F.lit(1))) + 1
     is_drawn = draw < F.create_map(*map(F.lit, rates))[F.col("lang")]
     excerpts = docs.where(is_drawn & text.rlike(r"\p{L}")).select(

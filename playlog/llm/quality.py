@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm import boosting
+from playlog.llm.corpus import hashed_draw
 from playlog.llm.kernels import column_function, text_or_empty, utf8
 
 SAMPLE_ROWS = 20_000
@@ -69,13 +70,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     broadcast, so no text is shuffled, and only their statistics are collected. Other labels and
     null ids are ignored. Without any label, every score is 0.5.
     """
-    draw = F.xxhash64("doc_id")
-    sample = (
-        labels.select("doc_id", F.col("quality").cast("int"))
-        .where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-        .orderBy(draw, "quality")
-        .limit(sample_rows)
+    usable = labels.select("doc_id", F.col("quality").cast("int")).where(
+        F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)
     )
+    draw = hashed_draw()
+    thinned = usable.where(draw * usable.count() < 2 * sample_rows)
+    sample = thinned.orderBy(draw, "quality").limit(sample_rows)
     describe = column_function(docs.sparkSession, _statistics_as_lists, "array<double>")
     examples = (
         docs.select("doc_id", "text")

@@ -77,6 +77,7 @@ def test_texts_in_no_wanted_language_are_rejected(documents, invented_languages)
     docs = documents(*[prose(77, 50, SYLLABLES[name]) for name in ("kati", "кира")], noise, None)
     assert rows_of(invented_languages.keep(docs), "doc_id") == [(0,), (1,)]
     assert rows_of(invented_languages.keep(docs, ["кира"]), "doc_id") == [(1,)]
+    assert rows_of(invented_languages.keep(documents("A.", "1.")), "text") == [("A.",)]
 
 
 def test_without_examples_every_language_is_undetermined(documents):
