@@ -3,6 +3,7 @@
 Those that screen their input return how many rejects they put in the quarantine.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -30,6 +31,8 @@ from playlog.sources.warehouse import (
     Warehouse,
 )
 
+log = logging.getLogger(__name__)
+
 
 class Extract(NamedTuple):
     """The folder of a CSV batch, and how many rejects were left out of it."""
@@ -135,11 +138,15 @@ def load_csv_folders(
     Each holds CSV files anywhere below ``<listener_id>/``, and may be left out or missing. Batch
     files are named as :func:`playlog.sources.extracts.batch_file_name` names them.
     """
-    spark, rejects = warehouse.spark, 0
-    if archive and files.exists(spark, archive):
-        rejects += backfill_files(extracts.read_listener_files(spark, archive), warehouse)
-    if batches and files.exists(spark, batches):
-        rejects += load_play_batches(extracts.read_batch_files(spark, batches), warehouse)
+    rejects = 0
+    for folder, read, load in [
+        (archive, extracts.read_listener_files, backfill_files),
+        (batches, extracts.read_batch_files, load_play_batches),
+    ]:
+        if folder and files.exists(warehouse.spark, folder):
+            rejects += load(read(warehouse.spark, folder), warehouse)
+        elif folder:
+            log.warning("skipping %s, which does not exist", folder)
     return rejects
 
 
