@@ -7,6 +7,7 @@ little-endian unsigned 32-bit integers, which Spark moves without touching each
 
 import json
 import re
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playlog.llm.kernels import column_function, text_or_empty
+from playlog.llm.kernels import column_function, text_or_empty, with_fields
 from playlog.llm.vocabulary import Memo, WordwiseEncoder, byte_level_bytes
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
@@ -46,6 +47,14 @@ def decode(rows: DataFrame, tokenizer: str | Path, ids: str = "ids") -> DataFram
     return rows.withColumn("decoded", to_text(F.coalesce(F.col(ids), F.lit(b""))))
 
 
+def round_trip(docs: DataFrame, tokenizer: str | Path, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    definition = Path(tokenizer).read_text(encoding="utf-8")
+    kernel = partial(_encode_and_decode, Encoder(definition), Decoder(definition))
+    both = column_function(docs.sparkSession, kernel, "ids binary, decoded string")
+    return with_fields(docs, both(text_or_empty(text)), "ids", "decoded")
+
+
 def id_count(ids: str = "ids") -> Column:
     """The number of ids in a binary value."""
     return F.shiftright(F.octet_length(ids), 2).cast("long")
@@ -151,3 +160,8 @@ class Decoder:
     def decode(self, ids: bytes) -> str:
         """The text of one value of ids."""
         return self.decode_all(pa.array([ids]))[0].as_py()
+
+
+def _encode_and_decode(encoder: Encoder, decoder: Decoder, texts: pa.Array) -> pa.Array:
+    ids = encoder.encode_all(texts)
+    return pa.StructArray.from_arrays([ids, decoder.decode_all(ids)], ["ids", "decoded"])

@@ -24,8 +24,7 @@ NEIGHBOURS = 5
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoded text."""
     tokenizer = tokenizer_file(ENCODING_TOKENIZER, tokenizers)
-    encoded = bpe.encode(read_documents(spark, folder), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(read_documents(spark, folder), tokenizer).select(
         "doc_id",
         bpe.id_count().alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
