@@ -36,6 +36,7 @@ _SEGMENTS_PER_BLOCK = 4096
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _END_OF_LATIN = "ɐ"
 _LONG_WORD = 200
+_MEMO_WORDS = 1_200_000
 
 
 def pack(
@@ -184,7 +185,7 @@ class DocumentEncoder(WordwiseEncoder):
     def __init__(self, definition: str, end_id: int):
         library = Tokenizer.from_str(definition)
         largest_id = max(end_id, *library.get_vocab().values())
-        super().__init__(library, "H" if largest_id < 2**16 else "I")
+        super().__init__(library, "H" if largest_id < 2**16 else "I", _MEMO_WORDS)
         if library.normalizer or type(library.pre_tokenizer).__name__ != "ByteLevel":
             raise ValueError("a plain byte-level BPE tokenizer is needed")
         vocabulary = library.get_vocab(with_added_tokens=False)

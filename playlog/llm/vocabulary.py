@@ -92,14 +92,14 @@ class WordwiseEncoder(ABC):
     Ids are returned as the bytes of an array with the given ``typecode``.
     """
 
-    def __init__(self, library: Tokenizer, typecode: str):
+    def __init__(self, library: Tokenizer, typecode: str, memo_words: int = MEMO_WORDS):
         library.no_truncation()
         library.no_padding()
         self.library, self.typecode = library, typecode
         self._added = {t.content: n for n, t in library.get_added_tokens_decoder().items()}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._words = Memo(self._encode_with_added_tokens)
+        self._words = Memo(self._encode_with_added_tokens, memo_words)
 
         in_added = set("".join(self._added).encode())
         if in_added & set(string.whitespace.encode()):
