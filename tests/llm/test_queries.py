@@ -41,6 +41,11 @@ def quality_model(docs):
     return quality.train(docs, docs.select("doc_id", F.lit(1).alias("quality"), "text"))
 
 
+def with_raw_text(rows):
+    raw = {name: F.col(name).cast("binary") for name in rows.columns if name == "text"}
+    return rows.withColumns(raw).toArrow()
+
+
 OPERATORS = {
     "bpe": encode_and_decode,
     "counts": lambda docs: count_tokens(docs, tokenizer_file(queries.COUNTING_TOKENIZER)),
@@ -95,8 +100,8 @@ def test_foreign_columns_nulls_and_repeats_change_no_result(documents, name):
     # A deliberately corrupted text, made up for the test.
     corrupted = F.concat("text", F.lit(b"\xff\xc3").cast("string"))
     plain = plain.union(documents({"doc_id": 9, "text": "broken"}).withColumn("text", corrupted))
-    expected = OPERATORS[name](plain).toArrow()
-    result = OPERATORS[name](plain.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))).toArrow()
+    crowded = plain.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
+    expected, result = (with_raw_text(OPERATORS[name](docs)) for docs in (plain, crowded))
     assert_same_rows(result.select(expected.column_names), expected)
     if "text" in expected.column_names:
         untouched = [column for column in CLASHING if column not in expected.column_names]
