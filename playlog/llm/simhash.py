@@ -67,18 +67,13 @@ def drop_near_duplicates(
 
     All columns stay as they are. A row that is repeated with the same id and text stays once.
     """
-    version = unused_name(docs, "version")
-    versions = docs.withColumn(version, F.xxhash64(text_or_empty()))
-    prints = fingerprint(versions.select("doc_id", version, "text"), shingle_words).drop("text")
+    key = unused_name(docs, "key")
+    keyed = docs.withColumn(key, F.concat_ws(" ", "doc_id", F.xxhash64(text_or_empty())))
+    prints = fingerprint(keyed.select("doc_id", key, "text"), shingle_words).drop("text")
     groups = group_fingerprints(materialize(prints), max_distance)
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-
-    # As one struct, the key matches null ids, and the join and the deduplication share a shuffle.
-    key = F.struct(F.col("doc_id").alias("id"), F.col(version).alias("version"))
-    kept = versions.withColumn(version, key).join(
-        leaders.select(key.alias(version)), version, "left_semi"
-    )
-    return kept.dropDuplicates([version]).drop(version)
+    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
+    # With one key that is never null, the join and the deduplication share the texts' shuffle.
+    return keyed.join(leaders.distinct(), key).dropDuplicates([key]).drop(key)
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -1,6 +1,7 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -73,3 +74,9 @@ def test_one_row_of_each_group_stays_whatever_the_ids(documents):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == [rows[1], (5, None), (7, other), (None, nameless)]
+
+
+def test_texts_are_shuffled_only_once_to_drop_the_copies(spark, documents, capsys):
+    with settings(spark, NO_BROADCAST):
+        simhash.drop_near_duplicates(documents("a", "a", "b")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:lang|first)#", capsys.readouterr().out)) == 1
