@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REGULARIZATION = 1e-3
-MAX_ITERATIONS = 100
+REWEIGHTING_PASSES = 15
+MAX_ITERATIONS = 500
 TOLERANCE = 1e-2
 
 
@@ -34,11 +36,16 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
         return F.lit((positive + 1) / (total + 2))
     # With so few features, reweighted least squares needs far fewer passes than a gradient method.
     estimator = GeneralizedLinearRegression(
-        family="binomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        family="binomial", regParam=REGULARIZATION, maxIter=REWEIGHTING_PASSES, tol=TOLERANCE
     )
-    model = estimator.fit(_training_set(examples, features, label))
-    if model.summary.numIterations >= MAX_ITERATIONS:
-        raise ArithmeticError(f"the regression did not converge in {MAX_ITERATIONS} iterations")
+    training_set = _training_set(examples, features, label)
+    model = estimator.fit(training_set)
+    if model.summary.numIterations >= REWEIGHTING_PASSES:
+        # Its penalty fades when the labels are separable. That of the gradient method does not.
+        estimator = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
+        model = estimator.fit(training_set.select("features", "label"))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise ArithmeticError(f"the regression did not converge in {MAX_ITERATIONS} iterations")
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
 

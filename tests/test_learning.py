@@ -111,6 +111,11 @@ def test_the_forecast_learns_from_few_examples_and_from_years_ago(frame):
     assert with_old_plays != pytest.approx(forecast)
 
 
+def test_the_fit_converges_on_the_few_flags_of_a_tiny_log(spark):
+    scores = rows_of(predictions.predict_excluded_plays(spark, data_folder("sf0.001")), "score")
+    assert scores and all(0 <= score <= 1 for (score,) in scores)
+
+
 def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
     examples = spark.range(100)
