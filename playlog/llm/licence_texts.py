@@ -178,3 +178,39 @@ the original software.
 3. This notice may not be removed or altered from any source distribution.
 """,
 }
+
+# The canonical digests of the long licences: of the whole text and then, where instructions for
+# applying the licence follow, of its terms alone. They depend on SPELLINGS and the canonical form.
+DIGESTS = {
+    "Apache-2.0": [
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+    ],
+    "Artistic-1.0-Perl": ["072bf4c90ccc93c1f11a7e3286c57d8cf392ea99942ddb3816c299cfebbc6100"],
+    "CC0-1.0": ["b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a"],
+    "GFDL-1.2": ["3d074c6c8e2f369d3f76adca4b955ded488a039b8448ffbd9778b39fc723eab7"],
+    "GFDL-1.3": ["9c5a14797ad700db9a0dcd430a89033e09dc625543647c65871614f970a2a8d3"],
+    "GPL-1.0": [
+        "995b42dfa1e62becb0dc9a8aa2ce3c17f5d2f52ada70f3596f0d630bede83466",
+        "c68fc9ba69cfe5f2fbbe750dff1e44f42a959bb9ba9cc02029d1d93cb260f317",
+    ],
+    "GPL-2.0": [
+        "f162144200ab310a8a1a7f50c11c2a8c36f1044ad175677ca81b5ac41dee92bc",
+        "2a11f3c702bf3c671da9265de1409820da83b9d75424efe64a27cf55b5a23cc2",
+    ],
+    "GPL-3.0": [
+        "b1cc2b79e1d4dbf5e2c8778ef53cf4789a0b761799bcc508b4100d80615c43db",
+        "526a01de97784f2b49c167dfefbec19a7f2ee390c39ec90e226afb0de5c369d0",
+    ],
+    "LGPL-2.0": [
+        "ca620048f9000d75508c5feb3c50c2f78c56b26951b985a9b35c7eaf311693ac",
+        "d8cff56dd89207baf11140eb411994d37fa8b78d3d80297eb71d8da8b7e867bc",
+    ],
+    "LGPL-2.1": [
+        "071adf8c00b03cde5a7b85197bdf2f62da1c5171bb3ccf7876a08d1de08bcf9f",
+        "f1a17f49391f81a345d7b732a3fd42883522eabdf4d27701a0baf4ff968cda76",
+    ],
+    "LGPL-3.0": ["b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59"],
+    "MPL-1.1": ["c202efd34f0ebad544d7f6488dd4d2419fb80f218fc3004e2f80f2976442138c"],
+    "MPL-2.0": ["e9af5613d12178ca32b91b2ade7529235ddbb410b0f44d3d1f6d47044bf9c363"],
+}

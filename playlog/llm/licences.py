@@ -32,18 +32,15 @@ def scan(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     ``licence`` is the one that the entire text is, if any. ``licences`` lists in order that one
     and those that an entire paragraph or line is, which is how a text carries a notice. A licence
     that is merely mentioned in a sentence is not found. ``catalogue`` has a ``licence`` and a
-    ``text`` for each wording and defaults to :func:`built_in_catalogue`. Where two licences have
-    the same canonical form, the first name stands for both.
+    ``digest`` for each wording, as :func:`catalogue_of` gives them, and defaults to
+    :func:`built_in_catalogue`. Where two licences share a digest, the first name stands for both.
 
     A null text is empty, and a text without words matches nothing. Rows with the same id, null
     included, and the same canonical form give one row. Other columns are ignored.
     """
     catalogue = built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue
     digests, size = materialize_measured(
-        catalogue.select("licence", _unbroken(canonical_lines(text_or_empty())).alias("form"))
-        .where(F.col("licence").isNotNull() & (F.col("form") != ""))
-        .groupBy(_digest(F.col("form")).alias("part"))
-        .agg(F.min("licence").alias("found")),
+        catalogue.groupBy(F.col("digest").alias("part")).agg(F.min("licence").alias("found")),
         bytes=F.sum(F.octet_length("part") + F.octet_length("found")),
     )
     if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES:
@@ -83,6 +80,13 @@ def canonical_lines(text: Column) -> Column:
     return F.array_join(F.transform(F.split(kept, "\n"), canonical), "\n")
 
 
+def catalogue_of(wordings: DataFrame) -> DataFrame:
+    """The ``licence`` and canonical ``digest`` of each named row with words in its ``text``."""
+    forms = wordings.select("licence", _unbroken(canonical_lines(text_or_empty())).alias("form"))
+    usable = forms.where(F.col("licence").isNotNull() & (F.col("form") != ""))
+    return usable.select("licence", _digest(F.col("form")).alias("digest"))
+
+
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
     """Common licence texts and headers, with and without a title, and one-sentence notices."""
     rows = list(known.WORDINGS.items())
@@ -93,14 +97,19 @@ def built_in_catalogue(spark: SparkSession) -> DataFrame:
             if wording := known.WORDINGS.get(licence):
                 rows += [(licence, f"{article} {name}\n{wording}") for article in ("", "The")]
         rows.append((licence, f"SPDX-License-Identifier: {licence}"))
-    return spark.createDataFrame(pa.table(list(zip(*rows)), names=["licence", "text"]))
+    long_texts = [(licence, digest) for licence, own in known.DIGESTS.items() for digest in own]
+
+    def table(pairs: list[tuple[str, str]], column: str) -> DataFrame:
+        return spark.createDataFrame(pa.table(list(zip(*pairs)), names=["licence", column]))
+
+    return catalogue_of(table(rows, "text")).union(table(long_texts, "digest"))
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue from a folder with one ``<licence>.txt`` each, as the SPDX list has."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return texts.select(name.alias("licence"), F.col("value").alias("text"))
+    return catalogue_of(texts.select(name.alias("licence"), F.col("value").alias("text")))
 
 
 def _names() -> Iterator[tuple[str, str]]:

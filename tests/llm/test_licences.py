@@ -1,12 +1,16 @@
 """Licence scans. The copyright holders are made up for the tests."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from playlog.llm import licences, queries
-from playlog.llm.licence_texts import WORDINGS
+from playlog.llm.licence_texts import DIGESTS, WORDINGS
 from tests.llm.samples import ODD_TEXTS, given_rows, prose
 from tests.support import NO_BROADCAST, data_folder, rows_of, settings
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -36,6 +40,22 @@ def test_layout_holder_and_spelling_do_not_matter_but_wording_does(documents):
     assert whole == [*same.values(), None, None, None]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs the licence files of Debian")
+def test_long_licences_are_known_by_their_digests(documents):
+    def wording(licence):
+        names = licence, licence.removesuffix(".0"), licence.partition("-")[0]
+        return next(filter(Path.exists, map(SYSTEM_LICENCES.joinpath, names))).read_text()
+
+    apache, gpl = wording("Apache-2.0"), wording("GPL-3.0")
+    expected = {wording(licence): licence for licence in DIGESTS} | {
+        apache.replace("[yyyy] [name of copyright owner]", "2024 Example Ltd"): "Apache-2.0",
+        "".join(apache.partition("END OF TERMS AND CONDITIONS")[:2]): "Apache-2.0",
+        textwrap.indent(gpl.replace("https:", "http:"), " * "): "GPL-3.0",
+        gpl.replace("royalty-free", "paid"): None,
+    }
+    assert [licence for licence, _ in found(documents(*expected))] == list(expected.values())
+
+
 def test_a_notice_counts_only_as_an_entire_line_or_paragraph(documents):
     carrying = [f"{prose(1)}\n{notice}\n{prose(2)}" for notice in NOTICES]
     wrapped = f"{prose(1)}\n{WORDINGS['MPL-2.0']}\nReleased under CC0\n{prose(2)}"
