@@ -22,6 +22,7 @@ from playlog.execution import materialize, materialize_measured
 from playlog.llm.kernels import column_function, text_or_empty
 from playlog.llm.round_robin import DeficitRoundRobin
 from playlog.llm.vocabulary import WordwiseEncoder, byte_level_bytes
+from playlog.operators.joins import attach
 
 WINDOW = 2048
 MIN_TURN = 16
@@ -59,7 +60,8 @@ def pack(
     corpus; sources that would get under ``MIN_TURN`` tokens of each share one queue.
 
     A null text is empty and so has one id. A null source goes with the shared queue. Every row is
-    a document of its own, even if it is repeated or its id is null. Other columns are ignored.
+    a document of its own, even if its id is null or it is repeated, however often. Other columns
+    are ignored.
     """
     if window < 1 or min((mixture or {}).values(), default=0) < 0:
         raise ValueError("the window must be positive and no weight negative")
@@ -82,8 +84,10 @@ def pack(
     rounds = DeficitRoundRobin(tokens, weights, window)
 
     segments = F.lit([max(1, math.ceil(queued / segment_tokens)) for queued in tokens])
-    queued = encoded.withColumn("queue", _queue_of(list(named))).withColumn(
-        "segment", F.pmod("draw", segments[F.col("queue")])
+    queued = (
+        _with_repeats_scattered(encoded, segment_tokens)
+        .withColumn("queue", _queue_of(list(named)))
+        .withColumn("segment", F.pmod("draw", segments[F.col("queue")]))
     )
 
     def cut(segment: pa.Table, place: pa.Table) -> pa.Table:
@@ -109,6 +113,31 @@ def sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame
     return joined.withColumn("ids", F.rpad("ids", (4 * size).cast("int"), padding))
 
 
+def _with_repeats_scattered(encoded: DataFrame, segment_tokens: int) -> DataFrame:
+    """Give each copy a draw of its own, for the rows whose copies would overfill a segment.
+
+    Nothing tells such copies apart, so they are counted, and made anew by number in several tasks.
+    """
+    in_copies = F.sum("tokens") - F.max("tokens")
+    heavy = encoded.groupBy("draw").agg((in_copies > segment_tokens).alias("heavy")).where("heavy")
+    heavy, found = materialize_measured(heavy, rows=F.count("*"))
+    if not found["rows"]:
+        return encoded
+
+    per_task, first = F.ceil(segment_tokens / F.col("tokens")), F.col("first")
+    copies = (
+        attach(encoded, heavy, ["draw"], "left_semi")
+        .groupBy(*encoded.columns)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "count", per_task)))
+        .repartition(encoded.sparkSession.sparkContext.defaultParallelism, "draw", "first")
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + per_task - 1, "count"))))
+        .withColumn("draw", F.xxhash64("draw", "source", "copy"))
+    )
+    others = attach(encoded, heavy, ["draw"], "left_anti")
+    return materialize(others.unionByName(copies.select(*encoded.columns)))
+
+
 def _own_queues(
     encoded: DataFrame, mixture: Mapping[str, float] | None, min_tokens: float
 ) -> dict[str, int]:

@@ -128,3 +128,21 @@ def test_repeated_rows_and_null_ids_are_packed_too(documents, tokenizer):
     pieces = packing.pack(docs, tokenizer, end_id=70_000)
     ids = np.array([64, 70_000], "<u4").tobytes()
     assert rows_of(pieces, "doc_id", "ids") == [(1, ids), (1, ids), (None, ids)]
+
+
+def test_the_copies_of_one_row_do_not_meet_in_one_task(documents, tokenizer, monkeypatch):
+    def positions_and_sizes(queued):
+        sizes.extend(size for *_, size in rows_of(queued.groupBy("queue", "segment").sum("tokens")))
+        return positions(queued)
+
+    positions, sizes = packing._segment_positions, []
+    monkeypatch.setattr(packing, "_segment_positions", positions_and_sizes)
+    docs = documents(*[" b" * 9] * 600, *[{"doc_id": None, "text": " a" * 9}] * 307)
+    pieces, again = (
+        packing.pack(rows, tokenizer, 1, window=100, segment_tokens=200).toArrow()
+        for rows in map(docs.repartition, (1, 5))
+    )
+    assert max(sizes) < 500
+    assert rows_of(pieces) == rows_of(again)
+    assert rows_of(pieces, "doc_id", "length") == [(n, 10) for n in [*range(600), *[None] * 307]]
+    assert rows_of(pieces, "sequence_id", "offset") == [divmod(10 * n, 100) for n in range(907)]
