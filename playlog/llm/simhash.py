@@ -85,7 +85,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), rows=F.count("*")
     )
     tasks = math.ceil((size["rows"] + 1) * len(_flips(max_distance)) / _VARIANTS_PER_TASK)
-    links = spanning_links(distinct.repartition(tasks, "fingerprint"), max_distance)
+    links = spanning_links(distinct, max_distance, tasks)
     components = connected_components(links).toDF("fingerprint", "component")
 
     leaders = (
@@ -98,17 +98,23 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     return attach(prints, names, ["fingerprint"])
 
 
-def spanning_links(distinct: DataFrame, max_distance: int) -> DataFrame:
+def spanning_links(distinct: DataFrame, max_distance: int, tasks: int = 1) -> DataFrame:
     """Verified links between distinct fingerprints, enough to connect all that are in reach.
 
     Of two fingerprints in reach, one is within half the radius, rounded down, of a variant that
     they share. That one reaches everything else at the variant, so it is enough to link all to the
     closest. A variant gets no more rows than a fingerprint has variants, so none can be hot. A
     link may be found at more than one variant; finding the components deduplicates them.
+
+    The variants far outnumber the fingerprints, so they are made in ``tasks`` tasks and sorted in
+    at least as many, whatever the session's number of shuffle partitions.
     """
-    variants = distinct.select("fingerprint", F.explode(F.lit(_flips(max_distance))).alias("flip"))
-    variants = variants.select(
-        F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"), "flip"
+    usual_tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = (
+        distinct.repartition(tasks, "fingerprint")
+        .select("fingerprint", F.explode(F.lit(_flips(max_distance))).alias("flip"))
+        .select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"), "flip")
+        .repartition(max(tasks, usual_tasks), "variant")
     )
     closest = F.first("flip").over(
         Window.partitionBy("variant")
