@@ -68,10 +68,13 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
 
     The model is fitted on a bounded sample of ``sample_rows`` labels, chosen by hash. They are
     broadcast, so no text is shuffled, and only their statistics are collected. Other labels and
-    null ids are ignored. Without any label, every score is 0.5.
+    null ids are ignored, and a repeated row of either table counts once. Without any label, every
+    score is 0.5.
     """
-    usable = labels.select("doc_id", F.col("quality").cast("int")).where(
-        F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)
+    usable = (
+        labels.select("doc_id", F.col("quality").cast("int"))
+        .where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
+        .distinct()
     )
     draw = hashed_draw()
     thinned = usable.where(draw * usable.count() < 2 * sample_rows)
@@ -81,6 +84,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select(draw.alias("draw"), "quality", describe(text_or_empty()).alias("statistics"))
+        .distinct()
         .orderBy("draw", "quality", "statistics")
         .take(sample_rows)
     )

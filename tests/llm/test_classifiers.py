@@ -145,6 +145,17 @@ def test_quality_is_learned_from_odd_labels_and_scores_odd_texts(spark, document
     assert scores[0] == scores[1] and scores[5] == scores[6]
 
 
+def test_repeated_rows_do_not_crowd_others_out_of_the_sample(spark, documents):
+    def scores(rows, marks):
+        labels = spark.createDataFrame(marks, "doc_id long, quality int")
+        return quality.train(documents(*rows), labels, sample_rows=80).predict(pa.array(texts))
+
+    texts = [prose(n) if n % 3 else "BUY!! NOW!! " * (20 + n) for n in range(60)]
+    rows = [{"doc_id": n, "text": text} for n, text in enumerate(texts)]
+    marks = [(n, int(n % 3 > 0)) for n in range(60)]
+    assert scores(rows + rows[:2] * 100, marks + marks[2:4] * 100) == scores(rows, marks)
+
+
 def test_without_labels_every_score_is_a_half(spark, documents):
     model = quality.train(documents("a"), spark.createDataFrame([], "doc_id long, quality int"))
     assert rows_of(model.score(documents("a")), "score") == [(0.5,)]
