@@ -5,8 +5,9 @@ blocks by the size of their audience, and each task multiplies one *tile* of two
 only each artist's best few partners. Pairs of artists are only ever counted inside a task.
 
 Neighbouring blocks go first, which gives every artist a score to beat. No similarity exceeds the
-ratio of the two audiences, so an artist joins a distant tile only if that ratio could still matter
-to them or to someone in the other block.
+ratio of the two audiences, so a listener takes an artist to a distant tile only if that ratio could
+still matter to the artist, or to one of the listener's own artists in the other block. A pair that
+could place thus keeps all its listeners. Any other may be undercounted, and cannot place either way.
 """
 
 import math
@@ -121,17 +122,15 @@ def _tiles(placed: DataFrame, wanted: Column, reach_per_shard: int) -> DataFrame
     A tile of two widely played blocks is split into shards by listener, whose counts are added up
     afterwards. Its size is estimated from how many listeners each of its blocks reaches.
     """
-    others = materialize(
-        placed.groupBy(F.col("block").alias("other")).agg(
-            F.count_distinct("listener_id").cast("double").alias("other_reach"),
-            F.min("audience").alias("other_smallest"),
-            F.max("audience").alias("other_largest"),
-            F.min("to_beat").alias("other_to_beat"),
-        )
+    reach = materialize(
+        placed.groupBy("block").agg(F.count_distinct("listener_id").cast("double").alias("reach"))
     )
-    touched = placed.select("listener_id", F.col("block").alias("other")).distinct()
-    reach = others.select("other", "other_reach").toDF("block", "reach")
-    partners = attach(touched, others, ["other"])
+    touched = placed.groupBy("listener_id", F.col("block").alias("other")).agg(
+        F.min("audience").alias("other_smallest"),
+        F.max("audience").alias("other_largest"),
+        F.min("to_beat").alias("other_to_beat"),
+    )
+    partners = attach(touched, reach.toDF("other", "other_reach"), ["other"])
     shards = F.ceil(F.col("reach") * F.col("other_reach") / reach_per_shard)
     copies = attach(attach(placed, reach, ["block"]), partners, ["listener_id"]).where(wanted)
     return copies.select(

@@ -65,17 +65,36 @@ def test_rows_with_a_common_prefix_are_numbered_across_ranges(spark):
     assert numbered == [(place, 500 - place) for place in range(1, 501)]
 
 
-def test_artists_stay_out_of_tiles_in_which_they_cannot_place(spark, monkeypatch):
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows sent to the tiles of neighbouring blocks, and to those of distant ones."""
+    tiles, sizes = similar_artists._tiles, []
+
     def tiles_and_count(*arguments):
-        sizes.append(tiles(*arguments).count())
-        return tiles(*arguments)
+        rows = tiles(*arguments)
+        sizes.append(rows.count())
+        return rows
 
-    tiles, sizes = similar_artists._tiles, []
     monkeypatch.setattr(similar_artists, "_tiles", tiles_and_count)
-    # Everyone plays three artists each with an audience of 4, of 32 and of all 256.
+    return sizes
+
+
+@pytest.fixture
+def layered_tastes(spark):
+    """Everyone plays three artists each with an audience of 4, of 32 and of all 256."""
     listener, slot = F.floor(F.col("id") / 9), F.col("id") % 9
     artist = F.concat_ws("-", slot, F.floor(listener / (4 * F.pow(8, slot % 3))))
-    plays = spark.range(256 * 9).select(listener.alias("listener_id"), artist.alias("artist_id"))
-    found = rows_of(similar_artists.similar_artists(plays, limit=2), "similarity")
+    return spark.range(256 * 9).select(listener.alias("listener_id"), artist.alias("artist_id"))
+
+
+def test_artists_stay_out_of_tiles_in_which_they_cannot_place(layered_tastes, tile_rows):
+    found = rows_of(similar_artists.similar_artists(layered_tastes, limit=2), "similarity")
     assert found == [(1,)] * 2 * 3 * (64 + 8 + 1)
-    assert sizes[0] > 0 == sizes[1]
+    assert tile_rows[0] > 0 == tile_rows[1]
+
+
+def test_an_artist_without_neighbours_costs_only_their_listeners(spark, layered_tastes, tile_rows):
+    plays = layered_tastes.union(spark.range(0, 256, 100).select("id", F.lit("loner")))
+    found = similar_artists.similar_artists(plays, limit=2).where("artist_id = 'loner'")
+    assert rows_of(found, "similar_artist_id", "similarity") == [("2-0", 3 / 256), ("5-0", 3 / 256)]
+    assert 0 < tile_rows[1] <= 3 * 10
