@@ -2,7 +2,7 @@
 
 They give the rows of the like-named operators in :mod:`playlog.operators.reports` and
 :mod:`playlog.operators.streaks`. ``{fact}`` is the fact table, and ``{today}`` the local date of
-the rebuild.
+the rebuild. A ``utc_period`` is the start of a date in ISO form, whatever the table's grain.
 """
 
 VIEWS = {
@@ -54,25 +54,25 @@ VIEWS = {
                    count(artist_id) AS plays, max(played_at) AS last_played_at
             FROM {fact}
             WHERE played_date BETWEEN trunc({today}, 'month') AND last_day({today})
+              AND utc_period >= left(string(trunc({today}, 'month') - 1), length(utc_period))
             GROUP BY listener_id, artist_name, artist_id
         ), known AS (
             SELECT DISTINCT listener_id, artist_id
             FROM {fact}
             WHERE played_date < trunc({today}, 'month')
         ), totals AS (
-            SELECT listener_id, artist_id,
-                   sum(plays) AS times_listened, max(last_played_at) AS last_listened_time
+            SELECT listener_id, artist_name, artist_id,
+                   sum(plays) OVER all_names AS times_listened,
+                   max(last_played_at) OVER all_names AS last_listened_time
             FROM names
-            GROUP BY listener_id, artist_id
+            WINDOW all_names AS (PARTITION BY listener_id, artist_id)
         )
-        SELECT n.listener_id, artist_name, n.artist_id, times_listened, last_listened_time,
+        SELECT listener_id, artist_name, artist_id, times_listened, last_listened_time,
                CASE WHEN to_date(last_listened_time) >= trunc({today}, 'week')
                     THEN last_listened_time
                     ELSE cast(trunc(to_date(last_listened_time), 'week') + 6 AS timestamp_ntz)
                END AS current_week
-        FROM names n
-        JOIN (SELECT * FROM totals ANTI JOIN known USING (listener_id, artist_id)) t
-            ON n.listener_id <=> t.listener_id AND n.artist_id <=> t.artist_id
+        FROM totals ANTI JOIN known USING (listener_id, artist_id)
     """,
     "rpt_recently_listened": """
         SELECT listener_id, played_at, song_name, artist_name, album_name, artist_genre,

@@ -3,7 +3,7 @@
 from calendar import monthrange
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.numbers import minutes
@@ -88,12 +88,16 @@ def month_artists(activity: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE)
     today = as_local(as_of, zone).date()
     _, last_day = monthrange(today.year, today.month)
     month = on_local_dates(activity, today.replace(day=1), today.replace(day=last_day))
-    totals = month.groupBy(*_ARTIST).agg(
-        F.count("artist_id").alias("times_listened"),
-        F.max("played_at").alias("last_listened_time"),
+    name, all_names = ["listener_id", "artist_name", "artist_id"], Window.partitionBy(*_ARTIST)
+    return (
+        month.groupBy(*name)
+        .agg(F.count("artist_id").alias("plays"), F.max("played_at").alias("last_played_at"))
+        .select(
+            *name,
+            F.sum("plays").over(all_names).alias("times_listened"),
+            F.max("last_played_at").over(all_names).alias("last_listened_time"),
+        )
     )
-    names = month.select("listener_id", "artist_name", "artist_id").distinct()
-    return attach(names, totals, _ARTIST)
 
 
 def new_discoveries(activity: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) -> DataFrame:

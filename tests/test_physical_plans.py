@@ -47,6 +47,7 @@ def test_the_years_of_the_playlists_reach_the_scan(final_plan):
     [
         dashboards.listening_trends,
         dashboards.latest_streak,
+        dashboards.month_artists,
         dashboards.year_in_review,
         dashboards.headline_metrics,
         dashboards.listening_rollup,
@@ -69,6 +70,7 @@ def test_the_play_log_is_read_once_and_nothing_is_funnelled(final_plan, query):
 @pytest.mark.parametrize("query", [dashboards.new_discoveries, dashboards.most_listened])
 def test_reports_that_join_two_tallies_read_the_names_only_once(final_plan, query):
     plan = final_plan(query)
+    assert len(re.findall(r"FileScan.*/plays\.parquet", plan)) == 2
     assert len(re.findall(r"FileScan.*artist_name.*/plays\.parquet", plan)) == 1
     assert not re.search(FUNNELS, plan)
 
