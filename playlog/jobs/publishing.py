@@ -109,10 +109,10 @@ def _build(
         rows.write.parquet(f"{pointer.path}/{build}/{name}")
         written[name] = {"schema": rows.schema.jsonValue(), "folder": f"{build}/{name}"}
 
-    def store_periods(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def store_periods(name: str, rows: DataFrame, regroup: bool = True) -> tuple[DataFrame, ...]:
         """Returns the rows as written, and those of the periods that were kept."""
         by_time = ["played_at_utc", "listener_id"]
-        new = write_partitions(rows, pointer.path, f"{build}/{name}", period_rule, by_time)
+        new = write_partitions(rows, pointer.path, f"{build}/{name}", period_rule, by_time, regroup)
         before = pointer.record["tables"][name]["periods"] if kept_periods else {}
         kept = {period: before[period] for period in before.keys() & kept_periods}
         written[name] = {"schema": rows.schema.jsonValue(), "periods": kept | new}
@@ -132,7 +132,7 @@ def _build(
     all_days = models.with_calendar(models.dim_songs(songs.unionByName(kept_songs), zone))
     together(
         spark,
-        lambda: store_periods("dim_songs", local_songs),
+        lambda: store_periods("dim_songs", local_songs, regroup=False),
         lambda: store_periods(FACT, models.listening_activity(local_songs, local_genres)),
         lambda: store(TRENDS, trends.listening_trends(all_days)),
     )

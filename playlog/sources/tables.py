@@ -67,10 +67,14 @@ def new_folder_name() -> str:
 
 
 def write_partitions(
-    rows: DataFrame, root: str, folder: str, rule: str, order: Sequence[str]
+    rows: DataFrame, root: str, folder: str, rule: str, order: Sequence[str], regroup: bool = True
 ) -> dict[str, str]:
-    """Write ``rows`` to a new ``folder`` below ``root``; return the subfolder of each partition."""
-    grouped = grouped_for_writing(rows.withColumn("part", F.expr(rule)), "part")
+    """Write ``rows`` to a new ``folder`` below ``root``; return the subfolder of each partition.
+
+    Rows that come straight from files partitioned by the same ``rule`` need no ``regroup``.
+    """
+    rows = rows.withColumn("part", F.expr(rule))
+    grouped = grouped_for_writing(rows, "part") if regroup else rows
     in_order = grouped.sortWithinPartitions("part", *order)
     in_order.write.partitionBy("part").parquet(f"{root}/{folder}")
     return {
