@@ -4,7 +4,9 @@ import json
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from playlog.jobs.deliveries import deliver_answers
 from playlog.operators import digest, models, named_queries, playlists, quality, reports, trends
@@ -210,3 +212,33 @@ def test_the_weekly_message_has_aligned_tables_and_trends(frame):
     lines = digest.weekly_digest(plays, frame("genres"), as_of=at("2025-04-28 14:00"))
     messages = digest.digest_messages(lines, plays, date(2025, 4, 21))
     assert rows_of(messages, "listener_id", "message") == [(1, WEEKLY_MESSAGE)]
+
+
+def test_every_check_counts_the_fault_that_is_planted_for_it(spark):
+    now = at("2025-04-30 17:00")
+    sound = {
+        "song_name": "Song",
+        "artist_name": "Artist",
+        "song_duration_ms": 1,
+        "source": "native",
+        "played_at_utc": now,
+    }
+    faults = {
+        "song_name_not_null": {"song_name": None},
+        "artist_name_not_null": {"artist_name": None},
+        "duration_not_null": {"song_duration_ms": None},
+        "duration_positive": {"song_duration_ms": 0},
+        "not_future": {"played_at_utc": now + timedelta(microseconds=1)},
+    }
+
+    def faulty(checks):
+        changes = [{}, {"listener_id": 0}] if "listener_id" in checks.key else [{}, {}]
+        changes += [{checks.key[-1]: None}, *[faults[name] for name in checks.failing_rows]]
+        usual = dict.fromkeys(checks.key, "same") | sound
+        rows = [usual | {"listener_id": n} | change for n, change in enumerate(changes)]
+        table = pa.Table.from_pylist(rows)
+        return spark.createDataFrame(table, from_arrow_schema(table.schema, True))
+
+    planted = {name: faulty(checks) for name, checks in quality.model_checks(now).items()}
+    report = quality.quality_report(planted, now)
+    assert rows_of(report, "failures", "passed") == [(1, False)] * 24
