@@ -24,7 +24,8 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # As on a cluster, a failed task is tried again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.leafNodeDefaultParallelism": "2",
