@@ -5,10 +5,12 @@ import string
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playlog.execution import materialize
+from playlog.llm import kernels
 from playlog.llm.corpus import read_table
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, given_rows, write_corpus
 from tests.support import data_folder, rows_of
@@ -75,5 +77,21 @@ def test_a_stage_takes_odd_rows_that_no_earlier_stage_has_removed(documents, nam
         assert set(kept.values()) == {1} and {None, -1, -2, -3, -4} & set(kept) == {-4}
 
 
+def test_tasks_that_fail_halfway_and_run_again_change_nothing(spark, tmp_path, monkeypatch):
+    def halves(values):
+        task, middle = TaskContext.get(), (len(values) + 1) // 2
+        yield values[:middle]
+        if task.attemptNumber() == 0:
+            (tmp_path / f"stage-{task.stageId()}").touch()
+            raise OSError("a failure made up for the test")
+        if middle < len(values):
+            yield values[middle:]
+
+    undisturbed = rows_of(corpus_pipeline.run(spark, data_folder("sf0.001")))
+    monkeypatch.setattr(kernels, "_slices", halves)
+    assert rows_of(corpus_pipeline.run(spark, data_folder("sf0.001"))) == undisturbed
+    assert undisturbed and len(list(tmp_path.iterdir())) >= len(corpus_pipeline.STAGES)
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
