@@ -103,7 +103,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        # Spark keeps the running query's id in the local properties, and each wrapper has one copy
+        # of those. Steps that shared a wrapper would overwrite and clear each other's ids.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
