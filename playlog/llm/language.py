@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playlog.llm.corpus import hashed_draw
 from playlog.llm.kernels import column_function, text_or_empty, utf8, with_fields
-from playlog.llm.suffix_automaton import PADDING, SuffixAutomaton
+from playlog.llm.suffix_automaton import Blocks, SuffixAutomaton
 from playlog.operators.ranking import top_n
 
 UNDETERMINED = "und"
@@ -27,9 +27,6 @@ MIN_SCORE = 0.1
 # The score of a shorter text rests on too few phrases to be held against it.
 MIN_BYTES_TO_JUDGE = 64
 
-# Texts are parsed side by side in blocks of this size. A phrase ends with its block.
-BLOCK_BYTES = 256
-
 _BYTE_VALUES = 256
 _NOT_LETTERS = r"[^\pL\pM]{2,}|[^\pL\pM ]"
 _FIELDS = ("lang_pred", "score", "margin")
@@ -59,9 +56,9 @@ class LanguageModel:
         """The rows in one of ``languages``, by default any learned one, with ``min_score``.
 
         The default score rejects what no language explains, such as random letters. A very short
-        text needs no score.
+        text needs no score. ``und`` is kept only on request, even if it was among the labels.
         """
-        wanted = list(self.automata) if languages is None else languages
+        wanted = sorted(self.automata.keys() - {UNDETERMINED}) if languages is None else languages
         rows = self.identify(docs.select("text", F.struct("*").alias("row")))
         is_short = F.octet_length("row.text") < MIN_BYTES_TO_JUDGE
         accepted = F.col("lang_pred").isin(wanted) & ((F.col("score") >= min_score) | is_short)
@@ -84,17 +81,12 @@ class LanguageModel:
 
     def entropies(self, texts: pa.Array) -> np.ndarray:
         """The estimated bits per byte of each text (row) in each language (column)."""
-        letters = _letters(texts)
-        sizes = np.array([len(text) for text in letters], np.int64)
-        padded = b"".join(text + bytes([PADDING]) * (-len(text) % BLOCK_BYTES) for text in letters)
-        blocks = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES).T.copy()
-        owners = np.repeat(np.arange(len(texts)), -(-sizes // BLOCK_BYTES))
-
+        blocks = Blocks(_letters(texts))
         bits = np.empty((len(texts), len(self.automata)))
         for column, automaton in enumerate(self.automata.values()):
-            phrases = np.bincount(owners, automaton.count_phrases(blocks), len(texts))
-            bits[:, column] = phrases * math.log2(automaton.size + _BYTE_VALUES)
-        return bits / np.maximum(sizes, 1)[:, None]
+            phrase_bits = math.log2(automaton.size + _BYTE_VALUES)
+            bits[:, column] = automaton.count_phrases(blocks) * phrase_bits
+        return bits / np.maximum(blocks.sizes, 1)[:, None]
 
 
 def train(
@@ -109,7 +101,9 @@ def train(
     chosen by hash, and ``excerpt_chars`` characters of each, from a place chosen by hash. Copies
     count once. More than ``max_languages`` languages raise an error, which bounds the model's size.
     """
-    sizes = docs.groupBy("lang").count().dropna().take(max_languages + 1)
+    draw, text = hashed_draw(), text_or_empty()
+    examples = docs.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
+    sizes = examples.groupBy("lang").count().take(max_languages + 1)
     if len(sizes) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
     if not sizes:
@@ -117,10 +111,9 @@ def train(
 
     # Thinning by each language's size first leaves only a few rows to rank, whatever the corpus.
     rates = [value for name, size in sizes for value in (name, 2 * sample_documents / size)]
-    draw, text = hashed_draw(), text_or_empty()
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - excerpt_chars, F.lit(1))) + 1
     is_drawn = draw < F.create_map(*map(F.lit, rates))[F.col("lang")]
-    excerpts = docs.where(is_drawn & text.rlike(r"\p{L}")).select(
+    excerpts = examples.where(is_drawn).select(
         "lang", draw.alias("draw"), text.substr(start, F.lit(excerpt_chars)).alias("excerpt")
     )
     references = sorted(

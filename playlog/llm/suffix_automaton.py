@@ -1,8 +1,27 @@
 """A suffix automaton, and the greedy parse of other texts into substrings of its own."""
 
+from collections.abc import Callable, Iterable, Sequence
+
 import numpy as np
 
-PADDING = 0
+BLOCK_BYTES = 256
+
+_PADDING = 0
+_RUN_UP_BYTES = 32
+
+
+class Blocks:
+    """Texts without NUL bytes, cut into ``columns`` of one size that can be parsed side by side.
+
+    ``owners`` gives the text of each column, and ``follows`` whether it continues the one before.
+    """
+
+    def __init__(self, texts: Sequence[bytes], block_bytes: int = BLOCK_BYTES):
+        padded = b"".join(text + bytes([_PADDING]) * (-len(text) % block_bytes) for text in texts)
+        self.sizes = np.array([len(text) for text in texts], np.int64)
+        self.columns = np.frombuffer(padded, np.uint8).reshape(-1, block_bytes).T.copy()
+        self.owners = np.repeat(np.arange(len(texts)), -(-self.sizes // block_bytes))
+        self.follows = np.diff(self.owners, prepend=-1) == 0
 
 
 class SuffixAutomaton:
@@ -13,24 +32,43 @@ class SuffixAutomaton:
         alphabet = sorted(set(reference))
         # Symbol 0 is the padding and symbol 1 any byte that the reference lacks.
         self._symbols = np.ones(256, np.int32)
-        self._symbols[PADDING] = 0
+        self._symbols[_PADDING] = 0
         self._symbols[alphabet] = np.arange(2, len(alphabet) + 2)
         moves = _transitions(reference)
         self._shape = len(moves), len(alphabet) + 2
         edges = [(state, *edge) for state, own in enumerate(moves) for edge in own.items()]
         self._edges = np.array(edges, np.int32).reshape(-1, 3).T
 
-    def count_phrases(self, blocks: np.ndarray) -> np.ndarray:
-        """Into how many longest matches each column of bytes splits. An unknown byte is one.
+    def count_phrases(self, blocks: Blocks) -> np.ndarray:
+        """Into how many longest matches each whole text splits. An unknown byte is one.
 
-        All columns advance together, by one table lookup per byte.
+        All columns advance together, by one table lookup per byte. Parses that start at different
+        places soon fall into step, so a short run-up guesses the state in which a column begins.
+        Wrong guesses are then corrected, so the size of the blocks does not change the count.
         """
-        table = self._table()
-        entries, phrases = np.zeros((2, blocks.shape[1]), np.int32)
-        for row in blocks:
-            entries = table.take((entries >> 1) + self._symbols.take(row))
-            phrases += entries & 1
-        return phrases
+        table, columns, follows = self._table(), blocks.columns, blocks.follows
+
+        def side_by_side(rows: np.ndarray, states: np.ndarray | int) -> tuple:
+            return _advance(table.take, map(self._symbols.take, rows), states)
+
+        def misguessed() -> np.ndarray:
+            return np.flatnonzero(follows & (starts != np.roll(ends, 1)))
+
+        guesses, _ = side_by_side(columns[-_RUN_UP_BYTES:], 0)
+        starts = np.roll(guesses, 1) * follows
+        ends, phrases = side_by_side(columns, starts)
+        again = misguessed()
+        starts[again] = ends[again - 1]
+        ends[again], phrases[again] = side_by_side(columns[:, again], starts[again])
+
+        # The parses of a periodic text never fall into step, so it is followed from end to end.
+        for column in misguessed():
+            while column < len(ends) and follows[column] and starts[column] != ends[column - 1]:
+                starts[column] = state = ends.item(column - 1)
+                symbols = self._symbols[columns[:, column]].tolist()
+                ends[column], phrases[column] = _advance(table.item, symbols, state)
+                column += 1
+        return np.bincount(blocks.owners, phrases, len(blocks.sizes)).astype(np.int64)
 
     def _table(self) -> np.ndarray:
         """For each state and symbol: where the next state's row starts, and a new-phrase bit.
@@ -47,6 +85,16 @@ class SuffixAutomaton:
         return table.ravel()
 
 
+def _advance(look_up: Callable, symbols: Iterable, state: np.ndarray | int) -> tuple:
+    """The state after ``symbols`` and the phrases begun, for one parse or an array of them."""
+    phrases = 0
+    for symbol in symbols:
+        entry = look_up(state + symbol)
+        state = entry >> 1
+        phrases += entry & 1
+    return state, phrases
+
+
 def _transitions(reference: bytes) -> list[dict[int, int]]:
     """Build the automaton byte by byte (Blumer et al., 1985). State 0 is the start."""
     moves, links, depths, last = [{}], [-1], [0], 0

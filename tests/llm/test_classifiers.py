@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from playlog.llm import boosting, language, quality, queries
-from playlog.llm.suffix_automaton import SuffixAutomaton
+from playlog.llm.suffix_automaton import Blocks, SuffixAutomaton
 from tests.llm.samples import MANY_EXAMPLES, ODD_TEXTS, given_rows, prose, write_corpus
 from tests.support import data_folder, rows_of
 
@@ -40,17 +40,42 @@ def invented_languages(documents):
     return language.train(documents(*rows))
 
 
+def plain_phrases(reference, text):
+    phrases = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in reference:
+            end += 1
+        phrases, start = phrases + 1, end
+    return phrases
+
+
 @MANY_EXAMPLES
-@given(FEW_LETTERS, st.lists(FEW_LETTERS, min_size=1, max_size=4))
-def test_the_automaton_parses_into_longest_matches(reference, texts):
-    def phrases(text):
-        if not text:
-            return 0
-        longest = max(size for size in range(len(text) + 1) if text[:size] in reference)
-        return 1 + phrases(text[max(longest, 1) :])
-
-    blocks = np.array([list(text.ljust(40, b"\0")) for text in texts], np.uint8).T
-    assert SuffixAutomaton(reference).count_phrases(blocks).tolist() == list(map(phrases, texts))
+@given(FEW_LETTERS, st.lists(FEW_LETTERS, min_size=1, max_size=4), st.integers(1, 40))
+def test_the_automaton_parses_into_longest_matches(reference, texts, block_bytes):
+    counted = SuffixAutomaton(reference).count_phrases(Blocks(texts, block_bytes))
+    assert counted.tolist() == [plain_phrases(reference, text) for text in texts]
+
+
+def test_phrases_run_on_from_block_to_block():
+    known = prose(1, 2_000).encode()
+    reference = known + b"x" * 7 + b"yz" * 300
+    texts = [known, b"", prose(2, 3_000).encode(), b"x" * 200_001, b"yz" * 5_000, b"?" * 700]
+    counted = SuffixAutomaton(reference).count_phrases(Blocks(texts)).tolist()
+    assert counted == [plain_phrases(reference, text) for text in texts] and counted[0] == 1
+    assert SuffixAutomaton(reference).count_phrases(Blocks([])).tolist() == []
+
+
+def test_a_language_is_learned_however_many_of_its_texts_have_no_letter(documents):
+    blank = [{"text": text, "lang": "kati"} for text in (None, "", "12")] * 2_000
+    model = language.train(documents(*blank, {"text": prose(1), "lang": "kati"}), 5)
+    assert list(model.automata) == ["kati"]
+
+
+def test_a_label_named_undetermined_lets_no_text_without_a_letter_through(documents):
+    labelled = [{"text": prose(1), "lang": "kati"}, {"text": "zzz", "lang": "und"}]
+    kept = language.train(documents(*labelled)).keep(documents("Kati.", "1.", ""))
+    assert rows_of(kept, "text") == [("Kati.",)]
 
 
 def test_languages_are_told_apart_whatever_the_size_of_their_sample(documents, invented_languages):
