@@ -65,15 +65,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of :func:`near_duplicate_groups`: that with the smallest id.
 
-    All columns stay as they are. A row that is repeated with the same id and text stays once.
+    Null ids come last, and a hash of the text decides between equal ids. A row that is repeated
+    with the same id and text stays once. All columns stay as they are.
     """
     key = unused_name(docs, "key")
     keyed = docs.withColumn(key, F.concat_ws(" ", "doc_id", F.xxhash64(text_or_empty())))
-    prints = fingerprint(keyed.select("doc_id", key, "text"), shingle_words).drop("text")
-    groups = group_fingerprints(materialize(prints), max_distance)
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
-    # With one key that is never null, the join and the deduplication share the texts' shuffle.
-    return keyed.join(leaders.distinct(), key).dropDuplicates([key]).drop(key)
+    precedence = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", key)
+    prints = fingerprint(keyed.select(precedence.alias("doc_id"), "text"), shingle_words)
+    groups = group_fingerprints(materialize(prints.drop("text")), max_distance)
+    first_rows = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*")
+    leaders, found = materialize_measured(
+        first_rows.groupBy(key).count(), repeats=F.count_if(F.col("count") > 1)
+    )
+    if found["repeats"]:
+        # Each task reduces its own copies first, and the join then shares this shuffle.
+        keyed = keyed.dropDuplicates([key])
+    return keyed.join(leaders.select(key), key, "left_semi").drop(key)
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:

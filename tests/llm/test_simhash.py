@@ -80,3 +80,21 @@ def test_texts_are_shuffled_only_once_to_drop_the_copies(spark, documents, capsy
     with settings(spark, NO_BROADCAST):
         simhash.drop_near_duplicates(documents("a", "a", "b")).explain("formatted")
     assert len(re.findall(r"\) Exchange\nInput .*\b(?:lang|first)#", capsys.readouterr().out)) == 1
+
+
+def test_one_row_of_a_group_stays_even_if_ids_tie_or_are_null(documents):
+    rows = [(1, prose(1)), (1, prose(1).upper()), (1, prose(2))]
+    rows += [(None, prose(3)), (None, prose(3).upper()), (None, prose(4)), (7, prose(4).upper())]
+    docs = documents(*[{"doc_id": doc_id, "text": text} for doc_id, text in rows])
+    kept = rows_of(simhash.drop_near_duplicates(docs), "doc_id", "text")
+    groups = [(doc_id, prose(seed).lower()) for seed, doc_id in enumerate([1, 1, None, 7], 1)]
+    assert len(kept) == 4 and {(doc_id, text.lower()) for doc_id, text in kept} == set(groups)
+    assert rows_of(simhash.drop_near_duplicates(docs.repartition(3)), "doc_id", "text") == kept
+
+
+def test_a_repeated_row_is_reduced_before_the_texts_are_shuffled(spark, documents):
+    with settings(spark, NO_BROADCAST):
+        kept = simhash.drop_near_duplicates(documents(*[{"doc_id": 1, "text": "a b"}] * 3_000))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(kept, "doc_id", "text") == [(1, "a b")]
+    assert plan.index("Join") < plan.index("Exchange") < plan.index("partial_first")
