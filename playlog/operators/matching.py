@@ -136,8 +136,11 @@ def _similar_titles(wanted: DataFrame, catalogue: DataFrame) -> DataFrame:
         if _is_reachable(first, second, *move)
     ]
     known = _with_signatures(catalogue, [(*pair, 0, 0, 0) for pair in pairs])
+    # Spark sizes both sides as they were before each title became many rows, and would broadcast
+    # a table dozens of times larger than it expects.
     return (
         _with_signatures(wanted, placements)
+        .hint("merge")
         .join(known.withColumnRenamed("title", "known_title"), ["artist", "signature"])
         .withColumn("edits", F.levenshtein("title", "known_title", _EDITS))
         .where(F.col("edits") >= 0)
