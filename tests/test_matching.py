@@ -28,3 +28,10 @@ def test_completing_imports_never_broadcasts_title_signatures(plays, monkeypatch
     monkeypatch.setattr(matching, "materialize", explain_and_store)
     assert rows_of(matching.completed_imports(plays), "track_id") == [("t1",)]
     assert signature_joins(capsys.readouterr().out) == {"SortMergeJoin"}
+
+
+def test_matching_keeps_signatures_distributed_once_sizes_are_known(plays, capsys):
+    found = matching.match_imported_plays(plays)
+    assert [(row.matched_track_id, row.edits) for row in found.collect()] == [("t1", 1)]
+    found.explain()
+    assert signature_joins(capsys.readouterr().out) == {"SortMergeJoin"}
