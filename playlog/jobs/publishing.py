@@ -3,6 +3,9 @@
 The three tables with a row per play are partitioned like the play log and sorted by time. A rebuild
 writes to a new folder, and one pointer file then names all its tables and partitions, so a run that
 stops earlier leaves the previous models in place.
+
+The plays are shuffled once. Exclusions and genres are brought to them there, and the files of
+``stg_songs`` hand the genres on to the fact table in a column that the catalog does not list.
 """
 
 from collections.abc import Collection, Mapping
@@ -19,7 +22,9 @@ from playlog.functions.times import LOCAL_ZONE, as_local
 from playlog.jobs.reporting_views import MEASURES, VIEWS
 from playlog.operators import models, quality, reports, streaks, trends
 from playlog.operators.joins import attach
+from playlog.session import session_with
 from playlog.sources import catalog, files
+from playlog.sources.slices import Slices
 from playlog.sources.tables import Pointer, Table, new_folder_name, write_partitions
 from playlog.sources.warehouse import BASE_TABLES, PLAYS, Warehouse
 
@@ -36,6 +41,9 @@ TABLE_LAYERS = {
 }
 VIEW_LAYER = "reporting"
 
+# A task sorts all the staged plays it reads, and in memory they take many times their stored size.
+_SORTABLE_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 def reporting_models(
     fact: DataFrame, activity: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE
@@ -103,37 +111,45 @@ def _build(
 ) -> None:
     spark, pointer, build = warehouse.spark, _models(warehouse), new_folder_name()
     period_rule = warehouse.table(PLAYS).partition_rule
+    reader = Pointer(session_with(spark, _SORTABLE_SPLITS), pointer.path)
     written: dict[str, dict[str, Any]] = {}
 
     def store(name: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{pointer.path}/{build}/{name}")
         written[name] = {"schema": rows.schema.jsonValue(), "folder": f"{build}/{name}"}
 
-    def store_periods(name: str, rows: DataFrame, regroup: bool = True) -> tuple[DataFrame, ...]:
-        """Returns the rows as written, and those of the periods that were kept."""
-        by_time = ["played_at_utc", "listener_id"]
-        new = write_partitions(rows, pointer.path, f"{build}/{name}", period_rule, by_time, regroup)
+    def store_periods(name: str, rows: DataFrame) -> Collection[str]:
+        """Returns the new folders, without those of the periods that were kept."""
+        folder, by_time = f"{build}/{name}", ["played_at_utc", "listener_id"]
+        new = write_partitions(rows, pointer.path, folder, period_rule, by_time, regroup=False)
         before = pointer.record["tables"][name]["periods"] if kept_periods else {}
         kept = {period: before[period] for period in before.keys() & kept_periods}
-        written[name] = {"schema": rows.schema.jsonValue(), "periods": kept | new}
-        return pointer.read(new.values(), rows.schema), pointer.read(kept.values(), rows.schema)
+        schema = rows.drop(models.FOUND_GENRES).schema
+        written[name] = {"schema": schema.jsonValue(), "periods": kept | new}
+        return new.values()
+
+    def stage_songs() -> DataFrame:
+        slices = Slices(sources["plays"], period_rule, PLAYS.key, alike_by="artist_id")
+        counted = models.stg_songs(sources["plays"], sources["excluded_plays"], slices)
+        staged = models.carry_genres(counted, local_genres, slices)
+        return reader.read(store_periods("stg_songs", staged), staged.schema)
 
     genres = models.stg_genres(sources["genres"])
     local_genres = models.dim_genres(genres, zone)
-    counted = models.stg_songs(sources["plays"], sources["excluded_plays"])
-    (songs, kept_songs), *_ = together(
+    songs, *_ = together(
         spark,
-        lambda: store_periods("stg_songs", counted),
+        stage_songs,
         lambda: store("stg_genres", genres),
         lambda: store("dim_genres", local_genres),
         lambda: store("stg_saved_tracks", models.stg_saved_tracks(sources["saved_tracks"])),
     )
     local_songs = models.dim_songs(songs, zone)
-    all_days = models.with_calendar(models.dim_songs(songs.unionByName(kept_songs), zone))
+    all_songs = pointer.read(written["stg_songs"]["periods"].values(), songs.schema)
+    all_days = models.with_calendar(models.dim_songs(all_songs, zone))
     together(
         spark,
-        lambda: store_periods("dim_songs", local_songs, regroup=False),
-        lambda: store_periods(FACT, models.listening_activity(local_songs, local_genres)),
+        lambda: store_periods("dim_songs", local_songs.drop(models.FOUND_GENRES)),
+        lambda: store_periods(FACT, models.listening_activity(local_songs)),
         lambda: store(TRENDS, trends.listening_trends(all_days)),
     )
     pointer.advance(folder=build, tables=written, zone=zone, built_from=built_from)

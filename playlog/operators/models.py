@@ -25,6 +25,9 @@ from playlog.functions.times import (
 )
 from playlog.operators.joins import attach
 from playlog.schemas import GENRES, PLAY_KEY, PLAYS, SAVED_TRACKS
+from playlog.sources.slices import SLICE, Slices
+
+FOUND_GENRES = "_found_genres"
 
 _MAX_TIME_RANGES = 32
 _LINKS_AND_IDS = ["song_link", "album_art_link", "album_name", "album_id", "artist_id", "track_id"]
@@ -35,11 +38,29 @@ def exclusions(excluded_plays: DataFrame) -> DataFrame:
     return excluded_plays.select(*PLAY_KEY).distinct().withColumn("is_excluded", F.lit(True))
 
 
-def stg_songs(plays: DataFrame, excluded_plays: DataFrame) -> DataFrame:
-    """The plays that count. Excluded ones stay in the log, so that no cursor moves back."""
+def stg_songs(
+    plays: DataFrame, excluded_plays: DataFrame, slices: Slices | None = None
+) -> DataFrame:
+    """The plays that count. Excluded ones stay in the log, so that no cursor moves back.
+
+    Given the ``slices`` of ``plays``, the result is dealt into them.
+    """
+    if slices:
+        return slices.deal_without(plays.select(*PLAYS.names), exclusions(excluded_plays))
     return plays.join(exclusions(excluded_plays), PLAY_KEY, "left_anti").select(*PLAYS.names)
 
 
+def carry_genres(songs: DataFrame, genres: DataFrame, slices: Slices) -> DataFrame:
+    """Let staged plays in ``slices`` carry their genres, so that the fact table needs no join."""
+    found = F.collect_list(F.struct("artist_genre")).alias(FOUND_GENRES)
+    carrying = slices.look_up(songs, genres.groupBy("artist_id").agg(found), "artist_id")
+    return carrying.select(*songs.columns, FOUND_GENRES).drop(SLICE)
+
+
+def _carried(songs: DataFrame) -> list[str]:
+    return [FOUND_GENRES] if FOUND_GENRES in songs.columns else []
+
+
 def stg_genres(genres: DataFrame) -> DataFrame:
     """The declared columns of the artist table."""
     return genres.select(*GENRES.names)
@@ -62,6 +83,7 @@ def dim_songs(songs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         *_LINKS_AND_IDS,
         to_local("last_updated_datetime_utc", zone).alias("last_updated_datetime_ct"),
         "source",
+        *_carried(songs),
     )
 
 
@@ -77,11 +99,16 @@ def with_genre(rows: DataFrame, genres: DataFrame) -> DataFrame:
     return attach(rows, known, ["artist_id"], "left")
 
 
-def listening_activity(songs: DataFrame, genres: DataFrame) -> DataFrame:
-    """The fact table: each row of :func:`dim_songs` with calendar columns, minutes and genre."""
+def listening_activity(songs: DataFrame, genres: DataFrame | None = None) -> DataFrame:
+    """The fact table: each row of :func:`dim_songs` with calendar columns, minutes and genre.
+
+    Without ``genres``, the songs must bring theirs from :func:`carry_genres`.
+    """
     activity = with_calendar(songs)
-    columns = list(activity.columns)
+    columns = [name for name in activity.columns if name != FOUND_GENRES]
     columns.insert(columns.index("artist_name") + 1, "artist_genre")
+    if genres is None:
+        return activity.select("*", F.inline_outer(FOUND_GENRES)).select(*columns)
     return with_genre(activity, genres).select(*columns)
 
 
@@ -110,6 +137,7 @@ def with_calendar(songs: DataFrame) -> DataFrame:
         *_LINKS_AND_IDS,
         F.col("last_updated_datetime_ct").alias("last_updated_datetime"),
         "source",
+        *_carried(songs),
     )
 
 

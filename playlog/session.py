@@ -31,6 +31,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that concurrent jobs are not affected."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     master = spark.sparkContext.master
