@@ -30,6 +30,8 @@ VIEWS = {
         )
         SELECT *, datediff(streak_end, streak_start) + 1L AS streak_length FROM latest
     """,
+    # Every song finds its artist. As an outer join on a unique key, Spark leaves the join out for
+    # readers that do not ask for the artist's count.
     "rpt_most_listened": """
         WITH songs AS (
             SELECT listener_id, song_name, artist_name, min(album_name) AS album_name,
@@ -38,14 +40,14 @@ VIEWS = {
             FROM {fact}
             GROUP BY listener_id, song_name, artist_name, song_link
         ), artists AS (
-            SELECT listener_id, artist_id, count(*) AS times_artist_listened
+            SELECT struct(listener_id, artist_id) AS heard, count(*) AS times_artist_listened
             FROM {fact}
-            GROUP BY listener_id, artist_id
+            GROUP BY struct(listener_id, artist_id)
         )
         SELECT s.listener_id, song_name, artist_name, album_name, artist_genre, song_link,
                times_song_listened, times_artist_listened, song_last_listened_date
         FROM songs s
-        JOIN artists a ON s.listener_id <=> a.listener_id AND s.artist_id <=> a.artist_id
+        LEFT JOIN artists ON heard = struct(s.listener_id, s.artist_id)
         WHERE s.artist_id IS NOT NULL
     """,
     "rpt_new_discovers": """

@@ -58,3 +58,12 @@ def test_one_listeners_heavy_day_is_spread_over_slices(frame, warehouse, monkeyp
     dealt = shares.deal_without(plays, frame("plays", play("2024-01-01")))
     sizes = [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 799 and max(sizes) < 150
+
+
+def test_song_counts_are_checked_without_joining_the_artist_counts(frame, warehouse, capsys):
+    plays = play("2024-01-01"), play("2024-01-02", track="t2"), play("2024-01-03", artist=None)
+    warehouse.table(PLAYS).replace(frame("plays", *plays))
+    songs = publishing.update_models(warehouse, NOW)["rpt_most_listened"]
+    assert rows_of(songs, "song_name", "times_artist_listened") == [("Song t1", 2), ("Song t2", 2)]
+    songs.drop("times_artist_listened").explain()
+    assert "Join" not in capsys.readouterr().out
