@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.execution import materialize
+from playlog.execution import materialize, materialize_measured
+from playlog.functions.numbers import or_zero
 from playlog.graphs.edges import undirected
 from playlog.operators.joins import attach
 from playlog.operators.sessions import transitions
@@ -13,6 +14,7 @@ from playlog.operators.sessions import transitions
 DIMENSIONS = 32
 MIN_PLAYS = 5
 SMOOTHING_STEPS = 3
+LINKS_PER_BLOCK = 2_500_000
 _OWN_WEIGHT = 0.5
 
 
@@ -24,33 +26,78 @@ def track_embeddings(
     This is iterated random projection. Each track starts at a pseudo-random point and is then
     repeatedly averaged with the tracks played next to it. The vectors stay in a table throughout,
     whereas word2vec would have to hold those of the whole catalogue on one machine.
+
+    Tracks are averaged in blocks, one to a task. A vector is sent once to each block that holds a
+    neighbour of its track, not once to each neighbour.
     """
-    played = activity.select(F.col("track_id").alias("source")).dropna()
-    tracks = materialize(played.groupBy("source").agg(F.count("*").alias("play_count")))
-    links = materialize(_links(tracks, materialize(undirected(transitions(activity, "track_id")))))
+    played = activity.select("track_id").dropna()
+    counts = played.groupBy("track_id").agg(F.count("*").alias("play_count"))
+    tracks = materialize(counts.withColumn("source", F.monotonically_increasing_id()))
+    timeline = activity.select("listener_id", "played_at_utc", "track_id")
+    numbered = attach(timeline, tracks.drop("play_count"), ["track_id"], "left")
+    edges, size = materialize_measured(
+        undirected(transitions(numbered, "source")), links=F.count("*")
+    )
+    cores = activity.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, (size["links"] + tracks.count()) // LINKS_PER_BLOCK + 1)
+    senders, widest = materialize_measured(
+        _senders(tracks, edges, blocks), degree=or_zero(F.max("degree"))
+    )
+    links = edges.union(senders.select("source", "source", _OWN_WEIGHT * F.col("strength")))
+    # All links to one track lie in one block, and only a sort can spill if they are too many.
+    strategy = "shuffle_hash" if widest["degree"] <= LINKS_PER_BLOCK else "merge"
 
     def vector(coordinate: Callable[[int], Column]) -> Column:
         return F.array(*map(coordinate, range(dimensions))).alias("vector")
 
-    start = vector(lambda axis: F.xxhash64("source", F.lit(axis)).cast("double"))
-    mixed = vector(lambda axis: F.sum(F.col("vector")[axis] * F.col("pull")))
-    vectors = _to_unit_length(tracks.select("source", start))
-    for _ in range(SMOOTHING_STEPS):
-        neighbours = attach(links, materialize(vectors), ["source"])
-        vectors = _to_unit_length(neighbours.groupBy(F.col("target").alias("source")).agg(mixed))
+    def in_blocks(rows: DataFrame, track: str) -> DataFrame:
+        placed = rows.withColumn("block", _block_of(track, blocks))
+        return placed.repartitionById(blocks, "block").hint(strategy)
+
+    def send(rows: DataFrame, content: str) -> DataFrame:
+        copies = rows.select(F.explode("blocks").alias("block"), "source", "strength", content)
+        return copies.repartitionById(blocks, "block")
+
+    def smooth(received: DataFrame, wanted: DataFrame) -> DataFrame:
+        # Hits pull less on each neighbour. The neighbour's own strength cancels at unit length.
+        pull = (F.col("weight") / F.sqrt("strength")).alias("pull")
+        mixed = vector(lambda axis: F.sum(F.col("vector")[axis] * F.col("pull")))
+        return _to_unit_length(
+            received.join(in_blocks(links, "target"), ["block", "source"])
+            .select("block", F.col("target").alias("source"), "vector", pull)
+            .groupBy("block", "source")
+            .agg(mixed)
+            .join(in_blocks(wanted, "source"), ["block", "source"])
+        )
+
+    # A starting point follows from the track's id, so it is worked out where it is needed.
+    start = vector(lambda axis: F.xxhash64("track_id", F.lit(axis)).cast("double"))
+    received = _to_unit_length(send(senders, "track_id").select("*", start))
+    for _ in range(SMOOTHING_STEPS - 1):
+        received = send(smooth(received, senders), "vector")
 
     frequent = tracks.where(F.col("play_count") >= min_plays)
-    return frequent.join(vectors, "source").withColumnRenamed("source", "track_id")
+    return smooth(received, frequent).select("track_id", "play_count", "vector")
+
+
+def _block_of(track: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(track), F.lit(blocks)).cast("int")
 
 
-def _links(tracks: DataFrame, edges: DataFrame) -> DataFrame:
-    """How strongly each track pulls on its neighbours and on itself. Hits pull less on each."""
-    strengths = edges.groupBy("source").agg(F.sqrt(F.sum("weight")))
-    weighed = attach(edges, strengths.toDF("source", "of_source"), ["source"])
-    weighed = attach(weighed, strengths.toDF("target", "of_target"), ["target"])
-    pull = F.col("weight") / (F.col("of_source") * F.col("of_target"))
-    own = tracks.select("source", F.col("source").alias("target"), F.lit(_OWN_WEIGHT).alias("pull"))
-    return weighed.select("source", "target", pull.alias("pull")).unionByName(own)
+def _senders(tracks: DataFrame, edges: DataFrame, blocks: int) -> DataFrame:
+    """Each track with the total ``strength`` of its edges and the ``blocks`` it pulls on."""
+    reach = edges.groupBy("source").agg(
+        F.count("*").alias("degree"),
+        F.sum("weight").alias("strength"),
+        F.collect_set(_block_of("target", blocks)).alias("blocks"),
+    )
+    home = F.array(_block_of("source", blocks))
+    return tracks.join(reach, "source", "left").withColumns(
+        {
+            "strength": F.coalesce("strength", F.lit(1)),
+            "blocks": F.coalesce(F.array_union("blocks", home), home),
+        }
+    )
 
 
 def _to_unit_length(vectors: DataFrame) -> DataFrame:
