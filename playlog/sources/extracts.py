@@ -15,11 +15,14 @@ from playlog.functions import csv_text
 from playlog.functions.text import non_empty
 from playlog.functions.times import parse_time
 from playlog.schemas import PLAY_RECORD, TEXT
+from playlog.session import session_with
 from playlog.sources import files
 from playlog.sources.screening import rejection
 
 CSV_SUFFIX = ".csv"
 
+_FILE_OPEN_COST = "64k"
+_LISTING_TASKS_PER_CORE = 2
 _BATCH_FILE_NAME = r"(?s)\A.*(\d{4}-\d\d-\d\d)T(\d\d)-(\d\d)-(\d\d(?:\.\d+)?)\.csv\z"
 
 # Takes a record's raw fields by name; gives the text to judge and the value read from it.
@@ -31,9 +34,15 @@ def read_listener_files(spark: SparkSession, root: str) -> DataFrame:
 
     A file outside such a folder gets a null ``listener_id``.
     """
-    found = spark.read.format("binaryFile").load(
-        root, recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}"
-    )
+    # Extracts are many and small. Left alone, Spark spends a task on each folder that it lists and
+    # on every 32 files that it reads, and starting those tasks takes longer than their work.
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    small_files = {
+        "spark.sql.files.openCostInBytes": _FILE_OPEN_COST,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    reader = session_with(spark, small_files).read.format("binaryFile")
+    found = reader.load(root, recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
     below_root = F.substr("path", F.lit(len(files.qualified(spark, root).rstrip("/")) + 2))
     listener_folder = r"\A(\d+)/"
     return found.select(
