@@ -85,8 +85,10 @@ def merge_plays(batch: DataFrame, table: Table, **notes: Any) -> None:
         _, overlapping = together(
             table.spark, lambda: enforce_key(batch, PLAY_KEY), lambda: table.partitions_of(known)
         )
-        upserted = play_log.upsert_plays(table.read(overlapping), batch, known)
-        table.rewrite(overlapping, upserted, **notes)
+        stored = table.read(overlapping)
+        slices = table.slices(stored, batch) if overlapping else None
+        upserted = play_log.upsert_plays(stored, batch, known, slices)
+        table.rewrite(overlapping, upserted, regroup=not slices, **notes)
 
 
 def extract_recent_plays(

@@ -9,6 +9,7 @@ from playlog.functions.times import epoch_seconds, time_literal
 from playlog.operators.joins import attach
 from playlog.operators.ranking import first_per_key
 from playlog.schemas import NATIVE, PLAY_BATCH, PLAY_KEY
+from playlog.sources.slices import SLICE, Slices
 
 LOOKBACK_DAYS = 90
 
@@ -78,11 +79,17 @@ def known_plays(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.drop(*replaced).join(batch, PLAY_KEY, "left_semi")
 
 
-def upsert_plays(target: DataFrame, batch: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def upsert_plays(
+    target: DataFrame,
+    batch: DataFrame,
+    known: DataFrame | None = None,
+    slices: Slices | None = None,
+) -> DataFrame:
     """``target`` with the plays of ``batch``, which must hold each key once.
 
     A known play takes the batch's values, nulls included, except for the fixed columns and any
     that the batch does not have. Pass :func:`known_plays` if they have been looked up already.
+    Given ``slices`` for the keys of both, the result is dealt into them.
     """
     incoming = conform_plays(batch)
     kept = [c for c in target.columns if c in FIXED_COLUMNS or c not in incoming.columns]
@@ -98,6 +105,8 @@ def upsert_plays(target: DataFrame, batch: DataFrame, known: DataFrame | None =
     changed = incoming.join(
         known.select(*PLAY_KEY, F.struct(*kept).alias("_stored")), PLAY_KEY, "left"
     ).select(*map(merged, target.columns))
+    if slices:
+        return slices.deal_without(target, batch, plus=changed).drop(SLICE)
     return target.join(batch, PLAY_KEY, "left_anti").unionByName(changed)
 
 

@@ -13,6 +13,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from copy import copy
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from playlog.execution import grouped_for_writing
 from playlog.schemas import DATE, TIME
 from playlog.sources import files
 from playlog.sources.inputs import no_rows
+from playlog.sources.slices import Slices
 
 MAX_FOLDERS = 16
 
@@ -71,7 +73,7 @@ def write_partitions(
 ) -> dict[str, str]:
     """Write ``rows`` to a new ``folder`` below ``root``; return the subfolder of each partition.
 
-    Rows that come straight from files partitioned by the same ``rule`` need no ``regroup``.
+    Rows that come straight from files or slices of the same ``rule`` need no ``regroup``.
     """
     rows = rows.withColumn("part", F.expr(rule))
     grouped = grouped_for_writing(rows, "part") if regroup else rows
@@ -104,6 +106,7 @@ class TableSpec:
     """A table's name, columns and key, and the column that decides a row's partition.
 
     ``stated_date`` is a column that usually, but not always, holds the date of ``partition_by``.
+    Rows with the same value of ``alike_by`` share other values too, and compress well together.
     """
 
     name: str
@@ -111,6 +114,7 @@ class TableSpec:
     key: list[str]
     partition_by: str
     stated_date: str | None = None
+    alike_by: str | None = None
 
     def partition_rule(self, layout: Layout) -> str:
         """The SQL expression for the name of a row's partition."""
@@ -183,18 +187,29 @@ class Table:
         """The partitions that ``rows`` fall in: at most one per date or per bucket."""
         return {name for (name,) in rows.select(F.expr(self.partition_rule)).distinct().collect()}
 
+    def slices(self, *sources: DataFrame) -> Slices:
+        """Slices for writing the rows of ``sources`` to this table."""
+        alike_by = self.spec.alike_by or self.spec.key[0]
+        deciding = {self.spec.partition_by, alike_by}
+        rows = reduce(DataFrame.unionByName, [source.select(*deciding) for source in sources])
+        return Slices(rows, self.partition_rule, self.spec.key, alike_by)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with any of ``rows``."""
         return self.read(self.partitions_of(rows) if self.folders else [])
 
-    def rewrite(self, partitions: Collection[str], rows: DataFrame, **notes: Any) -> None:
+    def rewrite(
+        self, partitions: Collection[str], rows: DataFrame, regroup: bool = True, **notes: Any
+    ) -> None:
         """Drop the given partitions and add ``rows``, in one step. Missing columns are null.
 
         Partitions that appends have scattered over many folders are gathered into one as well.
+        Rows that are dealt into this table's :meth:`slices` need no ``regroup``.
         """
         scattered = {name for name, held in self.folders.items() if len(held) >= MAX_FOLDERS}
         carried = self.read(scattered.difference(partitions))
-        written = self._write(carried.unionByName(rows, allowMissingColumns=True))
+        regroup = regroup or not scattered.issubset(partitions)
+        written = self._write(carried.unionByName(rows, allowMissingColumns=True), regroup)
         dropped = scattered.union(partitions)
         folders = {name: held for name, held in self.folders.items() if name not in dropped}
         for name, folder in written.items():
@@ -209,7 +224,10 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self.rewrite(self.folders, rows)
+        if self.spec.alike_by in rows.columns:
+            self.rewrite(self.folders, self.slices(rows).deal(rows), regroup=False)
+        else:
+            self.rewrite(self.folders, rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and keep all that are stored."""
@@ -224,13 +242,15 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, in place of the stored rows with the same key."""
-        key = self.spec.key
-        self.update(rows, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows))
+        if partitions := self.partitions_of(rows):
+            stored = self.read(partitions)
+            upserted = self.slices(stored, rows).deal_without(stored, rows, plus=rows)
+            self.rewrite(partitions, upserted, regroup=False)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, regroup: bool) -> dict[str, str]:
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.schema])
-        folder = new_folder_name()
-        return write_partitions(typed, self.path, folder, self.partition_rule, self.spec.key)
+        folder, rule = new_folder_name(), self.partition_rule
+        return write_partitions(typed, self.path, folder, rule, self.spec.key, regroup)
 
     def _date_ranges(self, written: dict[str, str]) -> dict[str, list[str]]:
         """The first and last date in each new folder, measured rather than assumed."""

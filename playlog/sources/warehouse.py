@@ -21,6 +21,7 @@ PLAYS = TableSpec(
     PLAY_KEY,
     "played_at_utc",
     stated_date="played_date_utc",
+    alike_by="artist_id",
 )
 GENRES = TableSpec(
     "genres",

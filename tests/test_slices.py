@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from playlog.jobs import publishing
+from playlog.jobs import loading, publishing
 from playlog.sources import slices, tables
 from playlog.sources.warehouse import PLAYS
 from tests.support import NO_BROADCAST, at, genre, play, rows_of, settings
@@ -67,3 +67,13 @@ def test_song_counts_are_checked_without_joining_the_artist_counts(frame, wareho
     assert rows_of(songs, "song_name", "times_artist_listened") == [("Song t1", 2), ("Song t2", 2)]
     songs.drop("times_artist_listened").explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_a_batch_that_changes_stored_plays_shuffles_them_once(frame, warehouse, writes):
+    warehouse.table(PLAYS).replace(frame("plays", play("2024-01-01"), play("2024-01-01", 2)))
+    writes.clear()
+    batch = frame("plays", play("2024-01-01", 2, artist="a2"), play("2024-01-02", 3, artist="a3"))
+    loading.merge_plays(batch, warehouse.table(PLAYS))
+    stored = rows_of(warehouse.read(PLAYS), "listener_id", "artist_id")
+    assert stored == [(1, "a1"), (2, "a2"), (3, "a3")]
+    assert shuffles(writes, "tables/plays") == 1
