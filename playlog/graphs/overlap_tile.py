@@ -1,69 +1,95 @@
 """The array work inside one task of :func:`playlog.graphs.similar_artists.similar_artists`."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Ship this module with the task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCHEMA = "artist_id string, similar_artist_id string, shared_listeners long, both_audiences long"
+TERMS_PER_STRIP = 250_000
 
 
-def shared_listeners(tile: pd.DataFrame, min_shared: int, limit: int | None) -> pd.DataFrame:
+def shared_listeners(
+    tile: pa.Table, min_shared: int, limit: int | None
+) -> Iterator[pa.RecordBatch]:
     """Count the listeners that the artists of a tile's two blocks share, in both directions.
 
     Only overlaps of at least ``min_shared`` are returned, and only each artist's ``limit`` best.
     """
-    artist, ids = pd.factorize(tile["artist_id"], sort=True)
-    listener, _ = pd.factorize(tile["listener_id"])
+    ids = tile["artist_id"].unique().sort()
+    artist = pc.index_in(tile["artist_id"], ids).to_numpy().astype(np.int64)
+    listener = pc.index_in(tile["listener_id"], tile["listener_id"].unique()).to_numpy()
     audience = np.zeros(len(ids), np.int64)
-    audience[artist] = tile["audience"]
-    in_rows, in_columns = (tile["block"].eq(tile[side]).to_numpy() for side in ("row", "column"))
-
-    first, second, shared = _sparse_product(listener, artist, in_rows, in_columns, min_shared)
-    if not in_rows.all():
-        first, second, shared = np.r_[first, second], np.r_[second, first], np.r_[shared, shared]
-    both = audience[first] + audience[second]
-    keep = np.lexsort((second, -shared / (both - shared), first))
-    if limit is not None:
-        keep = keep[np.arange(len(keep)) - np.searchsorted(first[keep], first[keep]) < limit]
-    return pd.DataFrame(
-        {
-            "artist_id": ids[first[keep]],
-            "similar_artist_id": ids[second[keep]],
-            "shared_listeners": shared[keep],
-            "both_audiences": both[keep],
-        }
-    )
+    audience[artist] = tile["audience"].to_numpy()
+    in_rows, in_columns = (pc.equal(tile["block"], tile[s]).to_numpy() for s in ("row", "column"))
+    diagonal = in_rows.all()
+
+    def named(cells: np.ndarray) -> pa.RecordBatch:
+        first, second, shared = cells
+        return pa.record_batch(
+            {
+                "artist_id": ids.take(first),
+                "similar_artist_id": ids.take(second),
+                "shared_listeners": shared,
+                "both_audiences": audience[first] + audience[second],
+            }
+        )
+
+    def best(parts: list[np.ndarray]) -> np.ndarray:
+        first, second, shared = cells = np.hstack(parts)
+        order = np.lexsort((second, -shared / (audience[first] + audience[second] - shared), first))
+        place = np.arange(len(order)) - np.searchsorted(first[order], first[order])
+        return cells[:, order[place < limit]]
+
+    held = []
+    for cells in _sparse_product(listener, artist, in_rows, in_columns, min_shared):
+        both_ways = cells if diagonal else np.hstack([cells, cells[[1, 0, 2]]])
+        if limit is None:
+            yield named(both_ways)
+            continue
+        held.append(both_ways)
+        if sum(part.shape[1] for part in held) > 2 * limit * len(ids):
+            held = [best(held)]
+    if held:
+        yield named(best(held))
 
 
 def _sparse_product(
     listener: np.ndarray, artist: np.ndarray, left: np.ndarray, right: np.ndarray, min_shared: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> Iterator[np.ndarray]:
     """The cells of at least ``min_shared`` in the product of two 0/1 matrices, off the diagonal.
 
     Such a cell cannot be made up of fewer than ``min_shared`` listeners. So the widest ones, whose
     cost would be quadratic, stay out of the product and are only looked up for its cells.
+
+    The cells come as row, column and count, for one strip of whole rows at a time. So memory does
+    not grow with the number of terms in the product.
     """
     listeners, artists = listener.max() + 1, artist.max() + 1
     width = np.bincount(listener[right], minlength=listeners)
     cost = width * np.bincount(listener[left], minlength=listeners)
     widest = np.argsort(-cost)[: min_shared - 1]
+    set_aside = [np.bincount(artist[listener == wide], minlength=artists) > 0 for wide in widest]
+
+    partners, ends = artist[right][np.argsort(listener[right], kind="stable")], np.cumsum(width)
+    multiplied = np.flatnonzero(left & ~np.isin(listener, widest))
+    multiplied = multiplied[np.argsort(artist[multiplied])]
+    terms_by_artist = np.bincount(artist[multiplied], width[listener[multiplied]], artists)
+    strip = (np.cumsum(terms_by_artist) // TERMS_PER_STRIP)[artist[multiplied]]
 
-    partners = artist[right][np.argsort(listener[right], kind="stable")]
-    multiplied = left & ~np.isin(listener, widest)
-    lengths, ends = width[listener[multiplied]], np.cumsum(width)[listener[multiplied]]
-    positions = np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
-    terms = np.repeat(artist[multiplied], lengths) * artists + partners[positions]
-    cells, shared = np.unique(terms, return_counts=True)
-    first, second = np.divmod(cells, artists)
-
-    for wide in widest:
-        plays = np.zeros(artists, bool)
-        plays[artist[listener == wide]] = True
-        shared += plays[first] & plays[second]
-    enough = (shared >= min_shared) & (first != second)
-    return first[enough], second[enough], shared[enough]
+    for rows in np.split(multiplied, np.flatnonzero(np.diff(strip)) + 1):
+        lengths, last = width[listener[rows]], ends[listener[rows]]
+        positions = np.arange(lengths.sum()) + np.repeat(last - np.cumsum(lengths), lengths)
+        terms = np.repeat(artist[rows], lengths) * artists + partners[positions]
+        cells, shared = np.unique(terms, return_counts=True)
+        first, second = np.divmod(cells, artists)
+        for plays in set_aside:
+            shared += plays[first] & plays[second]
+        enough = (shared >= min_shared) & (first != second)
+        yield np.stack([first[enough], second[enough], shared[enough]])

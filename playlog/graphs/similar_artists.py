@@ -11,9 +11,10 @@ could place thus keeps all its listeners. Any other may be undercounted, and can
 """
 
 import math
+from collections.abc import Iterator
 from itertools import accumulate
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,8 +75,9 @@ def similar_artists(
 
 
 def _overlaps(tiles: DataFrame, blocks: int, min_shared: int, limit: int) -> DataFrame:
-    def multiply(tile: pd.DataFrame) -> pd.DataFrame:
-        if tile["shards"].iat[0] > 1:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        if tile["shards"][0].as_py() > 1:
             return overlap_tile.shared_listeners(tile, min_shared=1, limit=None)
         return overlap_tile.shared_listeners(tile, min_shared, limit)
 
@@ -86,7 +88,7 @@ def _overlaps(tiles: DataFrame, blocks: int, min_shared: int, limit: int) -> Dat
         tiles.withColumn("task", tile_number + F.col("shard"))
         .repartitionById(blocks * (blocks + 1) // 2, "task")
         .groupBy("task", "shard")
-        .applyInPandas(multiply, overlap_tile.SCHEMA)
+        .applyInArrow(multiply, overlap_tile.SCHEMA)
         .groupBy("artist_id", "similar_artist_id", "both_audiences")
         .agg(F.sum(shared).alias("shared_listeners"))
         .where(shared >= min_shared)
