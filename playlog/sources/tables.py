@@ -31,6 +31,8 @@ MAX_FOLDERS = 16
 _FOLDER_NAME = "data-[0-9a-f]{32}"
 _SMALLEST_PARTITION_BYTES = 16 * 2**20
 _ISO_DATE_CHARACTERS = {"year": 4, "month": 7, "day": 10}
+# Names, links and ids repeat all through a file, and outgrow the usual dictionary of 1 MB.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": str(16 * 2**20)}
 
 
 class Pointer:
@@ -78,7 +80,7 @@ def write_partitions(
     rows = rows.withColumn("part", F.expr(rule))
     grouped = grouped_for_writing(rows, "part") if regroup else rows
     in_order = grouped.sortWithinPartitions("part", *order)
-    in_order.write.partitionBy("part").parquet(f"{root}/{folder}")
+    in_order.write.options(**_FILE_OPTIONS).partitionBy("part").parquet(f"{root}/{folder}")
     return {
         child.removeprefix("part="): f"{folder}/{child}"
         for child in files.child_names(rows.sparkSession, f"{root}/{folder}")

@@ -2,7 +2,9 @@
 
 import re
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +79,11 @@ def test_a_batch_that_changes_stored_plays_shuffles_them_once(frame, warehouse,
     stored = rows_of(warehouse.read(PLAYS), "listener_id", "artist_id")
     assert stored == [(1, "a1"), (2, "a2"), (3, "a3")]
     assert shuffles(writes, "tables/plays") == 1
+
+
+def test_the_models_with_a_row_per_play_are_stored_with_zstd(frame, warehouse):
+    warehouse.table(PLAYS).replace(frame("plays", play("2024-01-01")))
+    publishing.update_models(warehouse, NOW)
+    files = Path(warehouse.root).glob("models/*/*/part=*/*.parquet")
+    codecs = [pq.read_metadata(file).row_group(0).column(0).compression for file in files]
+    assert codecs == ["ZSTD"] * 3
