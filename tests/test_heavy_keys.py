@@ -58,6 +58,31 @@ def test_a_heavy_askers_searches_meet_names_and_not_plays(frame, joined_rows):
     assert sum(joined_rows) == 5 * 200
 
 
+def test_a_heavy_askers_charts_are_summed_where_they_are_joined(frame, monkeypatch, capsys):
+    chart_entries, tasks = requests._chart_entries, []
+
+    def entries_and_plan(*tables):
+        entries = chart_entries(*tables)
+        entries.explain()
+        tasks.append(entries.select(F.spark_partition_id()).distinct().count())
+        return entries
+
+    monkeypatch.setattr(requests, "_chart_entries", entries_and_plan)
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 10)
+    plays = [
+        play(at("2024-01-01") + timedelta(weeks=week, minutes=n), track=f"t{n}")
+        for n in range(20)
+        for week in range(n)
+    ]
+    request = {"request_id": 1, "listener_id": 1, "query_name": "top_songs"}
+    request |= {"asked_at": at("2025-02-01"), "arguments": '{"limit": 3}'}
+    queue = frame("query_requests", request).withColumn("period", F.lit("last_year"))
+    answers = requests.answer_period_requests(queue, frame("plays", *plays), frame("genres"))
+    chart = rows_of(answers, "position", "track_id", "play_count")
+    assert chart == [(1, "t19", 19), (2, "t18", 18), (3, "t17", 17)]
+    assert tasks[0] > 1 and "Exchange" not in capsys.readouterr().out.split("Join")[0]
+
+
 def test_rows_with_a_common_prefix_are_numbered_across_ranges(spark):
     rows = spark.range(500).select(F.format_string("same-%04d", "id").alias("name"), "id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
