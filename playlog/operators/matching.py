@@ -67,7 +67,8 @@ def match_imported_plays(plays: DataFrame) -> DataFrame:
     catalogue = first_per_key(entries, _NAMES, most_first("plays", "track_id"))
     candidates = _similar_titles(unmatched.select(*_NAMES).dropna().distinct(), catalogue)
     best = first_per_key(candidates, _NAMES, ["edits", *most_first("plays", "track_id")])
-    return attach(unmatched, best, _NAMES, "left").select(
+    # Both sides grow with the log, so neither is gathered in one process for a broadcast.
+    return attach(unmatched, best.hint("merge"), _NAMES, "left").select(
         *PLAY_KEY, F.col("track_id").alias("matched_track_id"), "edits"
     )
 

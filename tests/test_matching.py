@@ -35,3 +35,12 @@ def test_matching_keeps_signatures_distributed_once_sizes_are_known(plays, capsy
     assert [(row.matched_track_id, row.edits) for row in found.collect()] == [("t1", 1)]
     found.explain()
     assert signature_joins(capsys.readouterr().out) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("only_matched", [False, True])
+def test_matching_broadcasts_neither_the_plays_nor_their_matches(plays, capsys, only_matched):
+    found = matching.match_imported_plays(plays)
+    found = found.dropna() if only_matched else found
+    assert [(row.matched_track_id, row.edits) for row in found.collect()] == [("t1", 1)]
+    found.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
